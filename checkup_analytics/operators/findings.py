@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from checkup_analytics.functions.arrays import combinations
 from checkup_analytics.functions.rules import COHORT_INDICATORS, Indicator
 from checkup_analytics.functions.text import finding_terms, split_findings
 from checkup_analytics.operators.lookups import checked_broadcast
@@ -116,27 +117,6 @@ def visit_terms(findings: DataFrame) -> DataFrame:
     return pairs.groupBy("vid").agg(F.array_sort(F.collect_list("term")).alias("terms"))
 
 
-def _combinations(terms: Column, k: int) -> Column:
-    """All k-element combinations of an array, each in array order, as arrays of terms.
-
-    Built from index arrays with higher-order functions, so it runs in the
-    JVM: start from single indexes and extend each partial combination with
-    every larger index, k - 1 times.
-    """
-    n = F.size(terms)
-    empty = F.array().cast("array<int>")
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(empty)
-    combos = F.transform(F.when(n >= k, idx).otherwise(empty), lambda i: F.array(i))
-    for _ in range(k - 1):
-        combos = F.flatten(
-            F.transform(
-                combos,
-                lambda p: F.transform(F.filter(idx, lambda j: j > F.element_at(p, -1)), lambda j: F.concat(p, F.array(j))),
-            )
-        )
-    return F.transform(combos, lambda p: F.transform(p, lambda i: F.element_at(terms, i + 1)))
-
-
 def finding_cooccurrence(findings: DataFrame, k: int = 3) -> DataFrame:
     """Visits per set of k distinct findings that occur together.
 
@@ -144,10 +124,8 @@ def finding_cooccurrence(findings: DataFrame, k: int = 3) -> DataFrame:
     (within its own row, no join), then counted with map-side partial
     aggregation. Every visit counts in full.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
     per_visit = visit_terms(findings)
-    combos = per_visit.select(F.explode(_combinations(F.col("terms"), k)).alias("combo"))
+    combos = per_visit.select(F.explode(combinations(F.col("terms"), k)).alias("combo"))
     return combos.groupBy(F.concat_ws(",", "combo").alias("combination")).agg(
         F.count(F.lit(1)).alias("n_visits")
     )

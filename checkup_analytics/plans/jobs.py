@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from checkup_analytics.operators import cleaning, diagnosis, findings, panels
+from checkup_analytics.operators import cleaning, diagnosis, estimates, findings, linking, panels, quality, reports
 from checkup_analytics.sources.tables import Tables
 
 # A fixed load time for reproducible registration rows when none is given.
@@ -170,3 +170,128 @@ def diagnosis_rows(t: Tables) -> DataFrame:
 def diagnosis_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seven diagnosis families in one table."""
     return diagnosis_rows(Tables(spark, data_dir))
+
+
+# Reports over diagnoses, panels and findings
+
+
+def customer_visit_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits, booking span and diagnosis rows per customer."""
+    t = Tables(spark, data_dir)
+    return reports.customer_visit_history(t.bookings, diagnosis_rows(t))
+
+
+def diagnosis_prevalence_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnosis rows and visits per month and label."""
+    return reports.diagnosis_prevalence_by_period(diagnosis_rows(Tables(spark, data_dir)))
+
+
+def diagnosis_prevalence_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each employer's visits carrying each diagnosis."""
+    t = Tables(spark, data_dir)
+    return reports.diagnosis_prevalence_by_company(t.bookings, diagnosis_rows(t))
+
+
+def bmi_by_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BMI labels per ten-year age band."""
+    t = Tables(spark, data_dir)
+    return reports.bmi_by_age_band(t.bookings, diagnosis.diagnose_bmi(t.exam_results, rule_tables(t)))
+
+
+def serology_positive_rate_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each employer's hepatitis B panels that are flagged."""
+    t = Tables(spark, data_dir)
+    return reports.serology_positive_rate_by_company(t.bookings, panels.hepatitis_b_panel(t.lab_results))
+
+
+def diagnosis_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits per pair of different diagnosis labels."""
+    return reports.diagnosis_cooccurrence(diagnosis_rows(Tables(spark, data_dir)))
+
+
+def top_findings_per_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five most frequent findings per employer."""
+    t = Tables(spark, data_dir)
+    return reports.top_findings_per_company(t.bookings, t.findings)
+
+
+def latest_diagnoses_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest period and visit count per customer and label."""
+    t = Tables(spark, data_dir)
+    return reports.latest_diagnoses_per_customer(t.bookings, diagnosis_rows(t))
+
+
+def diagnosis_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New customers per month and label."""
+    t = Tables(spark, data_dir)
+    return reports.diagnosis_incidence(t.bookings, diagnosis_rows(t))
+
+
+def approx_distinct_customers_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct customers per label."""
+    t = Tables(spark, data_dir)
+    return reports.approx_distinct_customers_by_diagnosis(t.bookings, diagnosis_rows(t))
+
+
+# Data quality
+
+
+def unmapped_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw item names the cleaner cannot map."""
+    return quality.unmapped_item_report(clean_lab_results(spark, data_dir))
+
+
+def dictionary_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary keys listed more than once."""
+    t = Tables(spark, data_dir)
+    return quality.dictionary_duplicate_keys(t.code_dict, t.diagnose_classify, t.diagnose_dict)
+
+
+def orphan_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings and findings whose visit has no booking."""
+    t = Tables(spark, data_dir)
+    return quality.orphan_readings(t.bookings, t.frames("raw_results", "lab_results", "exam_results", "findings"))
+
+
+def registration_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registration defects per shop."""
+    return quality.registration_quality_report(Tables(spark, data_dir).bookings)
+
+
+def out_of_range_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric lab readings outside their reference range."""
+    return quality.out_of_range_readings(Tables(spark, data_dir).lab_results)
+
+
+def multi_period_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits whose readings span more than one period."""
+    t = Tables(spark, data_dir)
+    return quality.multi_period_visits(t.lab_results, t.exam_results)
+
+
+def text_max_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exam groups where text and numeric maxima differ."""
+    return quality.text_max_disagreements(Tables(spark, data_dir).exam_results)
+
+
+# Estimates, samples and linking
+
+
+def approx_reading_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 90th percentile of numeric readings per item."""
+    return estimates.approx_reading_percentiles(Tables(spark, data_dir).lab_results)
+
+
+def approx_top_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Finding terms with at least one percent of all occurrences."""
+    return estimates.frequent_terms(Tables(spark, data_dir).findings)
+
+
+def audit_sample_by_month(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Reproducible uniform sample of visits per month."""
+    return estimates.audit_sample_by_month(Tables(spark, data_dir).lab_results, fraction, seed)
+
+
+def customer_identity_linking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer ids linked into persons through shared id cards."""
+    return linking.connected_customers(Tables(spark, data_dir).bookings)
