@@ -88,7 +88,8 @@ class CleaningDictionaries:
                 "unit": code_dictionary(code_dict, "unit").select(
                     F.col("code").alias("dw"), F.col("code_comm").alias("unit_comm")
                 ),
-            }
+            },
+            sources={"code_dict": code_dict},
         )
         return cls(frames["result"], frames["item"], frames["unit"])
 

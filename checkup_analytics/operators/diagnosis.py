@@ -85,7 +85,14 @@ class RuleTables:
                 "rule_items": code_dictionary(code_dict, "test_item").select(F.col("code").alias("items_name_comm")).distinct(),
                 "basis": basis_group.select("group_id", "sort", "basic", "diagnose_name", "is_combination"),
                 "judgements": judgements.select("diagnose_name", "item_names", "result"),
-            }
+            },
+            sources={
+                "diagnose_dict": diagnose_dict,
+                "test_category": test_category,
+                "code_dict": code_dict,
+                "basis_group": basis_group,
+                "judgements": judgements,
+            },
         )
         return cls(**frames)
 
@@ -117,10 +124,14 @@ def pair_readings(greatest: DataFrame, first: str, second: str, same_period: boo
     """Pair each group of the first item with each group of the second on vid.
 
     Periods are ignored unless same_period; the period comes from the first
-    item. A visit lacking either item gives no row.
+    item. A visit lacking either item gives no row. Each side's reading is
+    read as a number before the join (x, y), so the rule ladder after the join
+    only compares doubles.
     """
-    x = greatest.filter(F.col("item_name_comm") == first).select("vid", "period", F.col("reading").alias("x"))
-    y = greatest.filter(F.col("item_name_comm") == second).select("vid", F.col("period").alias("y_period"), F.col("reading").alias("y"))
+    x = greatest.filter(F.col("item_name_comm") == first).select("vid", "period", decimal_value("reading").alias("x"))
+    y = greatest.filter(F.col("item_name_comm") == second).select(
+        "vid", F.col("period").alias("y_period"), decimal_value("reading").alias("y")
+    )
     on = [x.vid == y.vid] + ([x.period == y.y_period] if same_period else [])
     return x.join(y, on).select(x.vid, x.period, "x", "y")
 
@@ -128,15 +139,14 @@ def pair_readings(greatest: DataFrame, first: str, second: str, same_period: boo
 def diagnose_blood_pressure(exam: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
     """Grade systolic and diastolic readings into seven blood-pressure labels."""
     pairs = pair_readings(greatest_readings(exam, [SYSTOLIC, DIASTOLIC]), SYSTOLIC, DIASTOLIC, same_period)
-    graded = pairs.select("vid", "period", blood_pressure_grade(decimal_value("x"), decimal_value("y")).alias("diagnose_name"))
+    graded = pairs.select("vid", "period", blood_pressure_grade(F.col("x"), F.col("y")).alias("diagnose_name"))
     return attach_dictionary(graded.filter(F.col("diagnose_name").isNotNull()), rules.check, "left", SOURCE_EXAM)
 
 
 def diagnose_bmi(exam: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
     """Body-mass index from weight (kg) and height (cm), in four labels."""
     pairs = pair_readings(greatest_readings(exam, [WEIGHT, HEIGHT]), WEIGHT, HEIGHT, same_period)
-    bmi = bmi_value(decimal_value("x"), decimal_value("y"))
-    graded = pairs.select("vid", "period", bmi_grade(bmi).alias("diagnose_name"))
+    graded = pairs.select("vid", "period", bmi_grade(bmi_value(F.col("x"), F.col("y"))).alias("diagnose_name"))
     return attach_dictionary(graded, rules.check, "left", SOURCE_EXAM)
 
 
@@ -152,14 +162,15 @@ def diagnose_psa(lab: DataFrame, rules: RuleTables) -> DataFrame:
         rows.filter((F.col("items_name_comm") == PSA_ITEM) & F.col("results").isNotNull())
         .groupBy("vid", "period", "normal_h")
         .agg(F.max("results").alias("x"))
+        .withColumn("xv", decimal_value("x"))
     )
     y = (
         rows.filter(F.col("items_name_comm") == PSA_RATIO_ITEM)
         .groupBy("vid", "period")
         .agg(F.max("results").alias("y"))
-        .select("vid", "y")
+        .select("vid", decimal_value("y").alias("yv"))
     )
-    xv, yv = decimal_value("x"), decimal_value("y")
+    xv, yv = F.col("xv"), F.col("yv")
     hit = (xv > 10) | ((F.col("x") >= F.col("normal_h")) & (xv <= 10) & yv.isNotNull())
     flagged = x.join(y, "vid").filter(hit).select("vid", "period", F.lit(PSA_LABEL).alias("diagnose_name"))
     return attach_dictionary(flagged, rules.test_special, "left", SOURCE_LAB)

@@ -17,17 +17,27 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def row_counts(frames: dict[str, DataFrame], bound: int = BROADCAST_MAX_ROWS) -> dict[str, int]:
-    """Row counts of several small tables, each capped at bound + 1, in one job."""
-    parts = [df.limit(bound + 1).select(F.lit(name).alias("t")) for name, df in frames.items()]
+def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row counts of several dictionary tables in one job (one scan stage, one small shuffle)."""
+    parts = [df.select(F.lit(name).alias("t")) for name, df in frames.items()]
     rows = reduce(DataFrame.unionByName, parts).groupBy("t").count().collect()
     counts = {r["t"]: r["count"] for r in rows}
     return {name: counts.get(name, 0) for name in frames}
 
 
-def checked_broadcast(frames: dict[str, DataFrame], bound: int = BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
-    """Hint each frame for broadcast when its row count is at most bound."""
-    counts = row_counts(frames, bound)
+def checked_broadcast(
+    frames: dict[str, DataFrame], bound: int = BROADCAST_MAX_ROWS, sources: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Hint frames for broadcast when their row counts are proven at most bound.
+
+    With sources, the frames are filters, projections or de-duplications of
+    those tables, so the sources' counts bound theirs and only the sources
+    are counted: all frames are hinted when every source is within bound.
+    """
+    if sources is not None:
+        small = all(n <= bound for n in row_counts(sources).values())
+        return {n: (F.broadcast(df) if small else df) for n, df in frames.items()}
+    counts = row_counts(frames)
     return {n: (F.broadcast(df) if counts[n] <= bound else df) for n, df in frames.items()}
 
 

@@ -21,9 +21,59 @@ DICTIONARY_TABLES = (
 )
 
 
+_TEXT = "string"
+
+# Declared schemas of the check-up tables. Reading with a declared schema
+# skips footer sampling and fails loudly when a source drifts from it.
+SCHEMAS: dict[str, str] = {
+    "bookings": ", ".join(
+        f"{c} {_TEXT}"
+        for c in (
+            "vid cid bz_sfzhm bz_bm1 bz_bm2 dwdm cust_name cust_xb cust_csrq cust_zy cust_gzhy yysj yydjr "
+            "yydjsj jjzh status qtdjr qtdjsj tjsj tjzzsj member_type print_time"
+        ).split()
+    ),
+    "raw_results": ", ".join(
+        f"{c} {_TEXT}"
+        for c in "vid cid item_id field_comment field_results zcz_xx zcz_sx dw init_results in_factory op_datetime".split()
+    ),
+    "lab_results": (
+        "id bigint, cid string, vid string, item_id string, item_ft string, big_category string, "
+        "small_category string, item_name string, items_name_comm string, unit string, unit_comm string, "
+        "results string, results_discrete string, normal_l string, normal_h string, create_time string, "
+        "group_id int, clean_status string, book_time string, classify string, system string, "
+        "is_special int, period string"
+    ),
+    "exam_results": ", ".join(
+        f"{c} {_TEXT}"
+        for c in "vid cid item_id item_name item_name_comm results unit normal_l normal_h create_time period".split()
+    ),
+    "findings": (
+        "detail_id bigint, vid string, cid string, dept string, diagnose_result_comm string, doctor string, "
+        "create_time string, period string"
+    ),
+    "cohort": "vid string",
+    "code_dict": "kind string, code string, code_comm string, clean_status int, del_flag int",
+    "diagnose_classify": (
+        "diagnose string, diagnose_comm string, first_level_classify string, second_level_classify string, "
+        "severity int, system string, sex string"
+    ),
+    "diagnose_dict": (
+        "id bigint, dist string, name string, part string, small_classify string, middle_classify string, "
+        "big_classify string, severity int, system string, sex string, type string"
+    ),
+    "test_category": "small_category string, diagnose_small string, type string",
+    "basis_group": "group_id int, sort int, basic string, diagnose_name string, is_combination int",
+    "judgements": "diagnose_id bigint, diagnose_name string, item_names string, result string",
+}
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a Parquet folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """One table of a Parquet folder, with its declared schema when it has one."""
+    reader = spark.read
+    if name in SCHEMAS:
+        reader = reader.schema(SCHEMAS[name])
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def scan_table(spark: SparkSession, name: str, database: str | None = None) -> DataFrame:
