@@ -8,10 +8,20 @@ plan can be inspected, counted or written.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from checkup_analytics.operators import cleaning, diagnosis, estimates, findings, linking, panels, quality, reports
-from checkup_analytics.sources.tables import Tables
+from checkup_analytics.plans import incremental, loads
+from checkup_analytics.session import fresh_location
+from checkup_analytics.sources.conform import conform_source_types as conform_types
+from checkup_analytics.sources.tables import Tables, scan_month_range
+
+log = logging.getLogger(__name__)
 
 # A fixed load time for reproducible registration rows when none is given.
 DEFAULT_RUN_TS = "2019-01-01 00:00:00"
@@ -295,3 +305,95 @@ def audit_sample_by_month(spark: SparkSession, data_dir: str, fraction: float =
 def customer_identity_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids linked into persons through shared id cards."""
     return linking.connected_customers(Tables(spark, data_dir).bookings)
+
+
+# Loads, sinks and sources
+
+
+def _fresh_table(spark: SparkSession, prefix: str) -> tuple[str, str]:
+    name = f"{prefix}_{uuid.uuid4().hex[:12]}"
+    return name, fresh_location(spark, name)
+
+
+def create_target_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations loaded in create mode twice: the second run must fail.
+
+    Returns the target's contents after both runs.
+    """
+    bookings = Tables(spark, data_dir).bookings
+    name, location = _fresh_table(spark, "registrations")
+    loads.load_table(cleaning.clean_registrations(bookings, DEFAULT_RUN_TS), name, "create", location)
+    try:
+        loads.load_table(cleaning.clean_registrations(bookings, "2020-01-01 00:00:00"), name, "create", location)
+    except AnalysisException:
+        pass
+    else:
+        raise RuntimeError(f"create mode replaced existing target {name}")
+    return spark.table(name).select("vid", "cid", "department", "age", "clean_status")
+
+
+def append_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned lab readings loaded in create mode, then appended again by name.
+
+    Returns each distinct row with its number of copies in the target.
+    """
+    cleaned = clean_lab_results(spark, data_dir)
+    name, location = _fresh_table(spark, "lab_clean")
+    loads.load_table(cleaned, name, "create", location)
+    # The second load lists the columns in another order: append matches by name.
+    loads.load_table(cleaned.select(*reversed(cleaned.columns)), name, "append", location)
+    target = spark.table(name)
+    return target.groupBy(*target.columns).agg(F.count(F.lit(1)).alias("copies")).select(
+        "vid", "item_id", "item_name", "results", "field_comm", "unit_comm", "clean_status", "copies"
+    )
+
+
+def partitioned_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lab table stored as U+0001-delimited text by period, read back."""
+    lab = Tables(spark, data_dir).lab_results
+    name, location = _fresh_table(spark, "lab_text")
+    return loads.write_partitioned_text(lab, name, location)
+
+
+# Periods reloaded by default: the unbooked placeholder day and three days.
+DEFAULT_RELOAD_PERIODS = ("1970-01-01", "2016-06-15", "2017-12-31", "2018-12-31")
+
+
+def period_overwrite_reload(spark: SparkSession, data_dir: str, periods=DEFAULT_RELOAD_PERIODS) -> DataFrame:
+    """Cleaned exam readings loaded by period, then chosen periods reloaded.
+
+    Returns the target's contents: each period holds one copy of its rows.
+    """
+    cleaned = clean_exam_results(spark, data_dir)
+    location = fresh_location(spark, "exam_clean")
+    loads.overwrite_periods(cleaned, location, None)
+    reloaded = loads.overwrite_periods(cleaned, location, list(periods))
+    for row in reloaded.collect():
+        log.info("reloaded period %s: %d rows", row["period"], row["n_rows"])
+    target = loads.read_partitioned(spark, location, cleaned.schema)
+    return target.select("vid", "item_name", "results", "book_time", "field_comm", "clean_status", "period")
+
+
+def month_range_scan(spark: SparkSession, data_dir: str, first: str = "201711", last: str = "201802") -> DataFrame:
+    """Lab readings of an inclusive month range."""
+    return scan_month_range(Tables(spark, data_dir).lab_results, first, last)
+
+
+def conform_source_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lab table conformed to warehouse types."""
+    return conform_types(Tables(spark, data_dir).lab_results)
+
+
+# Incremental merges
+
+
+def late_lab_results_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab readings applied in monthly arrival batches as upserts by id."""
+    lab = Tables(spark, data_dir).lab_results
+    return incremental.merge_readings_by_id(spark, lab, fresh_location(spark, "lab_by_id"))
+
+
+def panel_mask_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hepatitis B panel masks maintained over monthly arrival batches."""
+    lab = Tables(spark, data_dir).lab_results
+    return incremental.merge_panel_masks(spark, lab, fresh_location(spark, "panel_masks"))

@@ -8,6 +8,9 @@ is a lazy DataFrame plan over these readers.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from checkup_analytics.functions.dates import month_bounds, month_of
 
 # Growing fact tables and fixed-size dictionary and rule tables.
 FACT_TABLES = ("bookings", "raw_results", "lab_results", "exam_results", "findings", "cohort")
@@ -81,6 +84,18 @@ def scan_table(spark: SparkSession, name: str, database: str | None = None) -> D
     return spark.table(f"{database}.{name}" if database else name)
 
 
+def scan_month_range(df: DataFrame, first: str, last: str, period: str = "period") -> DataFrame:
+    """Rows whose period falls in months first..last ('yyyyMM'), inclusive.
+
+    The text range on the period column reaches the scan as pushed filters
+    (and prunes partitions of a period-partitioned table); the month test
+    keeps the result exact. first after last selects nothing.
+    """
+    low, high = month_bounds(first, last)
+    p = F.col(period)
+    return df.filter((p >= low) & (p < high) & month_of(p).between(first, last))
+
+
 class Tables:
     """Lazy access to the tables of one Parquet folder by attribute name.
 
