@@ -138,7 +138,12 @@ def pair_readings(greatest: DataFrame, first: str, second: str, same_period: boo
 
 def diagnose_blood_pressure(exam: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
     """Grade systolic and diastolic readings into seven blood-pressure labels."""
-    pairs = pair_readings(greatest_readings(exam, [SYSTOLIC, DIASTOLIC]), SYSTOLIC, DIASTOLIC, same_period)
+    return blood_pressure_from_greatest(greatest_readings(exam, [SYSTOLIC, DIASTOLIC]), rules, same_period)
+
+
+def blood_pressure_from_greatest(greatest: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
+    """Blood-pressure diagnosis rows from greatest readings per (vid, period, item)."""
+    pairs = pair_readings(greatest, SYSTOLIC, DIASTOLIC, same_period)
     graded = pairs.select("vid", "period", blood_pressure_grade(F.col("x"), F.col("y")).alias("diagnose_name"))
     return attach_dictionary(graded.filter(F.col("diagnose_name").isNotNull()), rules.check, "left", SOURCE_EXAM)
 

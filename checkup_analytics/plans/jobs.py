@@ -20,6 +20,8 @@ from checkup_analytics.plans import incremental, loads
 from checkup_analytics.session import fresh_location
 from checkup_analytics.sources.conform import conform_source_types as conform_types
 from checkup_analytics.sources.tables import Tables, scan_month_range
+from checkup_analytics.streaming import queries as streams
+from checkup_analytics.streaming.sources import table_stream
 
 log = logging.getLogger(__name__)
 
@@ -397,3 +399,42 @@ def panel_mask_incremental_merge(spark: SparkSession, data_dir: str) -> DataFram
     """Hepatitis B panel masks maintained over monthly arrival batches."""
     lab = Tables(spark, data_dir).lab_results
     return incremental.merge_panel_masks(spark, lab, fresh_location(spark, "panel_masks"))
+
+
+# Streams over the table folder (each file of a table arrives once)
+
+
+def _folders(spark: SparkSession, name: str) -> streams.StreamFolders:
+    return streams.StreamFolders(fresh_location(spark, name))
+
+
+def lab_results_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lab readings cleaned as they arrive."""
+    t = Tables(spark, data_dir)
+    raw = table_stream(spark, data_dir, "raw_results")
+    return streams.clean_lab_stream(spark, raw, t.bookings, t.code_dict, _folders(spark, "lab_clean_stream"))
+
+
+def panel_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hepatitis B panel flags kept current as lab readings arrive."""
+    lab = table_stream(spark, data_dir, "lab_results")
+    return streams.panel_flags_stream(spark, lab, _folders(spark, "panel_flags_stream"))
+
+
+def blood_pressure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blood-pressure grades kept current as exam readings arrive."""
+    exam = table_stream(spark, data_dir, "exam_results")
+    rules = rule_tables(Tables(spark, data_dir))
+    return streams.blood_pressure_stream(spark, exam, rules, _folders(spark, "blood_pressure_stream"))
+
+
+def registration_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current booking per visit from a stream of bookings."""
+    bookings = table_stream(spark, data_dir, "bookings")
+    return streams.registration_stream_dedup(spark, bookings, _folders(spark, "registration_stream"))
+
+
+def abnormal_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abnormal lab results per hour and category from a stream."""
+    lab = table_stream(spark, data_dir, "lab_results")
+    return streams.abnormal_counts_stream(spark, lab, _folders(spark, "abnormal_counts_stream"))
