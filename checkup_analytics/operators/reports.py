@@ -157,9 +157,15 @@ def diagnosis_incidence(bookings: DataFrame, diagnoses: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_customers_by_diagnosis(bookings: DataFrame, diagnoses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct customers per label (relative sd rsd)."""
+def approx_distinct_customers_by_diagnosis(bookings: DataFrame, diagnoses: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct customers per label, from mergeable HLL sketches.
+
+    Each task builds one small sketch per label and the sketches are merged,
+    so no (label, customer) pair is shuffled. A sketch keeps exact hash
+    coupons while a label has few customers, and with 2^lg_k buckets
+    (relative error about 1.04 / 2^(lg_k / 2), 0.8% at 14) once it has many.
+    """
     labelled = diagnoses.select("vid", "diagnose_name").distinct().join(visit_links(bookings, "cid", "cid"), "vid")
     return labelled.groupBy("diagnose_name").agg(
-        F.approx_count_distinct("cid", rsd).cast("double").alias("approx_customers")
+        F.hll_sketch_estimate(F.hll_sketch_agg("cid", lg_k)).cast("double").alias("approx_customers")
     )
