@@ -177,7 +177,10 @@ def diagnose_psa(lab: DataFrame, rules: RuleTables) -> DataFrame:
     )
     xv, yv = F.col("xv"), F.col("yv")
     hit = (xv > 10) | ((F.col("x") >= F.col("normal_h")) & (xv <= 10) & yv.isNotNull())
-    flagged = x.join(y, "vid").filter(hit).select("vid", "period", F.lit(PSA_LABEL).alias("diagnose_name"))
+    # The label is derived from the rule, not a literal, so the dictionary
+    # join stays an equi-join instead of a constant-folded nested loop.
+    label = F.when(hit, F.lit(PSA_LABEL)).alias("diagnose_name")
+    flagged = x.join(y, "vid").select("vid", "period", label).filter(F.col("diagnose_name").isNotNull())
     return attach_dictionary(flagged, rules.test_special, "left", SOURCE_LAB)
 
 
