@@ -265,17 +265,24 @@ FAMILIES: dict[str, Callable[..., DataFrame]] = {
 
 
 def diagnosis_fact(
-    exam: DataFrame, lab: DataFrame, findings: DataFrame, rules: RuleTables, observe: bool = False
+    exam: DataFrame,
+    lab: DataFrame,
+    findings: DataFrame,
+    rules: RuleTables,
+    observe: bool = False,
+    periods: list[str] | None = None,
 ) -> tuple[DataFrame, dict[str, Observation]]:
     """The bag union of all seven families, plus per-family row-count observations.
 
     With observe, each family carries an Observation whose row count is
     filled in by whatever single action consumes the union (one write), so
-    the counts cost no second pass.
+    the counts cost no second pass. periods keeps only rows of those periods.
     """
     parts, observations = [], {}
     for name, family in FAMILIES.items():
         df = family(exam, lab, findings, rules)
+        if periods is not None:
+            df = df.filter(F.col("period").isin(*periods))
         if observe:
             obs = Observation(f"family_{name}")
             df = df.observe(obs, F.count(F.lit(1)).alias("rows"))

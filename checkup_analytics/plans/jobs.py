@@ -184,6 +184,20 @@ def diagnosis_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis_rows(Tables(spark, data_dir))
 
 
+def load_diagnosis_fact(spark: SparkSession, data_dir: str, location: str, periods: list[str] | None = None) -> dict[str, int]:
+    """Write all seven families to the period-partitioned fact table in one commit.
+
+    With periods, only those periods are recomputed and replaced. Returns the
+    row count of each family, observed during the single write.
+    """
+    t = Tables(spark, data_dir)
+    union, observations = diagnosis.diagnosis_fact(
+        t.exam_results, t.lab_results, t.findings, rule_tables(t), observe=True, periods=periods
+    )
+    loads.load_partitioned(union, location)
+    return {name: obs.get.get("rows", 0) for name, obs in observations.items()}
+
+
 # Reports over diagnoses, panels and findings
 
 

@@ -125,3 +125,19 @@ def overwrite_periods(df: DataFrame, location: str, periods: Sequence[str] | Non
 def read_partitioned(spark: SparkSession, location: str, schema: StructType, partition: str = "period") -> DataFrame:
     """A period-partitioned Parquet target with the partition column as text."""
     return spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
+
+
+def load_partitioned(df: DataFrame, location: str, partition: str = "period") -> None:
+    """Write df into a partitioned Parquet target, replacing the partitions it has.
+
+    One write job: output is staged and the partitions present in df are
+    swapped in at commit, so a stopped run leaves every partition either as
+    it was or fully replaced, and a rerun gives the same table.
+    """
+    (
+        clustered(df, partition)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition)
+        .parquet(location)
+    )
