@@ -12,7 +12,6 @@ it is an ASCII decimal; a non-number fails every comparison.
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -111,8 +110,13 @@ def attach_dictionary(rows: DataFrame, dictionary: DataFrame, how: str, source_t
     )
 
 
+# Body-measure items read from the exam table, and the column each one gets
+# in the per-visit maxima.
+MEASURES = {SYSTOLIC: "systolic", DIASTOLIC: "diastolic", WEIGHT: "weight", HEIGHT: "height"}
+
+
 def greatest_readings(exam: DataFrame, items: list[str]) -> DataFrame:
-    """Greatest non-NULL reading in text order per (vid, period, item), in one pass."""
+    """Greatest non-NULL reading in text order per (vid, period, item), long form."""
     return (
         exam.filter(F.col("item_name_comm").isin(*items) & F.col("results").isNotNull())
         .groupBy("vid", "period", "item_name_comm")
@@ -120,17 +124,33 @@ def greatest_readings(exam: DataFrame, items: list[str]) -> DataFrame:
     )
 
 
-def pair_readings(greatest: DataFrame, first: str, second: str, same_period: bool = False) -> DataFrame:
-    """Pair each group of the first item with each group of the second on vid.
+def exam_maxima(exam: DataFrame, items: list[str] | None = None) -> DataFrame:
+    """Greatest non-NULL reading in text order per (vid, period), one column per item.
+
+    One scan and one aggregation serve every body-measure rule; a column is
+    NULL when the visit has no non-NULL reading of that item in the period.
+    """
+    items = list(MEASURES) if items is None else items
+    item = F.col("item_name_comm")
+    return (
+        exam.filter(item.isin(*items))
+        .groupBy("vid", "period")
+        .agg(*[F.max(F.when(item == it, F.col("results"))).alias(MEASURES[it]) for it in items])
+    )
+
+
+def pair_readings(maxima: DataFrame, first: str, second: str, same_period: bool = False) -> DataFrame:
+    """Pair each (vid, period) having the first measure with each having the second, on vid.
 
     Periods are ignored unless same_period; the period comes from the first
-    item. A visit lacking either item gives no row. Each side's reading is
-    read as a number before the join (x, y), so the rule ladder after the join
-    only compares doubles.
+    measure. A visit lacking either measure gives no row. Readings are read as
+    numbers before the join (x, y), so the rule after the join only compares
+    doubles. Both sides come from the same aggregate, whose shuffle Spark
+    reuses.
     """
-    x = greatest.filter(F.col("item_name_comm") == first).select("vid", "period", decimal_value("reading").alias("x"))
-    y = greatest.filter(F.col("item_name_comm") == second).select(
-        "vid", F.col("period").alias("y_period"), decimal_value("reading").alias("y")
+    x = maxima.filter(F.col(first).isNotNull()).select("vid", "period", decimal_value(first).alias("x"))
+    y = maxima.filter(F.col(second).isNotNull()).select(
+        "vid", F.col("period").alias("y_period"), decimal_value(second).alias("y")
     )
     on = [x.vid == y.vid] + ([x.period == y.y_period] if same_period else [])
     return x.join(y, on).select(x.vid, x.period, "x", "y")
@@ -138,19 +158,24 @@ def pair_readings(greatest: DataFrame, first: str, second: str, same_period: boo
 
 def diagnose_blood_pressure(exam: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
     """Grade systolic and diastolic readings into seven blood-pressure labels."""
-    return blood_pressure_from_greatest(greatest_readings(exam, [SYSTOLIC, DIASTOLIC]), rules, same_period)
+    return blood_pressure_from_maxima(exam_maxima(exam, [SYSTOLIC, DIASTOLIC]), rules, same_period)
 
 
-def blood_pressure_from_greatest(greatest: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
-    """Blood-pressure diagnosis rows from greatest readings per (vid, period, item)."""
-    pairs = pair_readings(greatest, SYSTOLIC, DIASTOLIC, same_period)
+def blood_pressure_from_maxima(maxima: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
+    """Blood-pressure diagnosis rows from per-visit maxima (systolic, diastolic)."""
+    pairs = pair_readings(maxima, "systolic", "diastolic", same_period)
     graded = pairs.select("vid", "period", blood_pressure_grade(F.col("x"), F.col("y")).alias("diagnose_name"))
     return attach_dictionary(graded.filter(F.col("diagnose_name").isNotNull()), rules.check, "left", SOURCE_EXAM)
 
 
 def diagnose_bmi(exam: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
     """Body-mass index from weight (kg) and height (cm), in four labels."""
-    pairs = pair_readings(greatest_readings(exam, [WEIGHT, HEIGHT]), WEIGHT, HEIGHT, same_period)
+    return bmi_from_maxima(exam_maxima(exam, [WEIGHT, HEIGHT]), rules, same_period)
+
+
+def bmi_from_maxima(maxima: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
+    """BMI diagnosis rows from per-visit maxima (weight, height)."""
+    pairs = pair_readings(maxima, "weight", "height", same_period)
     graded = pairs.select("vid", "period", bmi_grade(bmi_value(F.col("x"), F.col("y"))).alias("diagnose_name"))
     return attach_dictionary(graded, rules.check, "left", SOURCE_EXAM)
 
@@ -236,32 +261,41 @@ def rule_signatures(lab: DataFrame, rules: RuleTables, is_combination: int | Non
     )
 
 
-def diagnose_signatures(lab: DataFrame, rules: RuleTables, is_combination: int | None) -> DataFrame:
-    """Visits whose ordered signature equals an accepted one, as diagnosis rows."""
-    sigs = rule_signatures(lab, rules, is_combination)
+def matched_signatures(signatures: DataFrame, rules: RuleTables, is_combination: int) -> DataFrame:
+    """Diagnosis rows of one rule family from signatures of all families."""
+    sigs = signatures.filter(F.col("is_combination") == is_combination)
     matched = sigs.join(rules.judgements, ["diagnose_name", "item_names", "result"]).select("vid", "period", "diagnose_name")
     return attach_dictionary(matched, rules.test, "inner", SOURCE_LAB)
 
 
 def diagnose_combination(lab: DataFrame, rules: RuleTables) -> DataFrame:
     """Combination rules (is_combination = 1)."""
-    return diagnose_signatures(lab, rules, 1)
+    return matched_signatures(rule_signatures(lab, rules, 1), rules, 1)
 
 
 def diagnose_non_combination(lab: DataFrame, rules: RuleTables) -> DataFrame:
     """Single-item rules (is_combination = 0)."""
-    return diagnose_signatures(lab, rules, 0)
+    return matched_signatures(rule_signatures(lab, rules, 0), rules, 0)
+
+
+FAMILY_NAMES = ("blood_pressure", "bmi", "psa", "recorded", "any_abnormal", "combination", "non_combination")
 
 
-FAMILIES: dict[str, Callable[..., DataFrame]] = {
-    "blood_pressure": lambda exam, lab, findings, rules: diagnose_blood_pressure(exam, rules),
-    "bmi": lambda exam, lab, findings, rules: diagnose_bmi(exam, rules),
-    "psa": lambda exam, lab, findings, rules: diagnose_psa(lab, rules),
-    "recorded": lambda exam, lab, findings, rules: diagnose_recorded(findings, rules),
-    "any_abnormal": lambda exam, lab, findings, rules: diagnose_any_abnormal(lab, rules),
-    "combination": lambda exam, lab, findings, rules: diagnose_combination(lab, rules),
-    "non_combination": lambda exam, lab, findings, rules: diagnose_non_combination(lab, rules),
-}
+def family_rows(exam: DataFrame, lab: DataFrame, findings: DataFrame, rules: RuleTables) -> dict[str, DataFrame]:
+    """The seven families' rows. The exam maxima feed both body-measure
+    families and one signature aggregate feeds both signature families, so
+    each is computed once per plan."""
+    maxima = exam_maxima(exam)
+    signatures = rule_signatures(lab, rules, None)
+    return {
+        "blood_pressure": blood_pressure_from_maxima(maxima, rules),
+        "bmi": bmi_from_maxima(maxima, rules),
+        "psa": diagnose_psa(lab, rules),
+        "recorded": diagnose_recorded(findings, rules),
+        "any_abnormal": diagnose_any_abnormal(lab, rules),
+        "combination": matched_signatures(signatures, rules, 1),
+        "non_combination": matched_signatures(signatures, rules, 0),
+    }
 
 
 def diagnosis_fact(
@@ -279,8 +313,7 @@ def diagnosis_fact(
     the counts cost no second pass. periods keeps only rows of those periods.
     """
     parts, observations = [], {}
-    for name, family in FAMILIES.items():
-        df = family(exam, lab, findings, rules)
+    for name, df in family_rows(exam, lab, findings, rules).items():
         if periods is not None:
             df = df.filter(F.col("period").isin(*periods))
         if observe:

@@ -17,12 +17,35 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+# Row counts already taken in this process, keyed by the session's
+# application, the plan and the exact files it reads.
+_COUNTED: dict[tuple, int] = {}
+
+
+def _file_key(df: DataFrame) -> tuple | None:
+    files = df.inputFiles()
+    if not files:
+        return None
+    return (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(files)))
+
+
 def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several dictionary tables in one job (one scan stage, one small shuffle)."""
-    parts = [df.select(F.lit(name).alias("t")) for name, df in frames.items()]
-    rows = reduce(DataFrame.unionByName, parts).groupBy("t").count().collect()
-    counts = {r["t"]: r["count"] for r in rows}
-    return {name: counts.get(name, 0) for name in frames}
+    """Row counts of several dictionary tables, counted together in one job.
+
+    A table that reads a set of files already counted in this application
+    is not counted again (dictionaries are shared by many jobs of a run).
+    """
+    keys = {name: _file_key(df) for name, df in frames.items()}
+    todo = {n: df for n, df in frames.items() if keys[n] is None or keys[n] not in _COUNTED}
+    counts = {n: _COUNTED[keys[n]] for n in frames if n not in todo}
+    if todo:
+        parts = [df.select(F.lit(name).alias("t")) for name, df in todo.items()]
+        found = {r["t"]: r["count"] for r in reduce(DataFrame.unionByName, parts).groupBy("t").count().collect()}
+        for name in todo:
+            counts[name] = found.get(name, 0)
+            if keys[name] is not None:
+                _COUNTED[keys[name]] = counts[name]
+    return counts
 
 
 def checked_broadcast(

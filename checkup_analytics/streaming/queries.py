@@ -77,8 +77,8 @@ def panel_flags_stream(spark: SparkSession, lab: DataFrame, folders: StreamFolde
     return state.select(*PANEL_KEYS, hbv_flag(F.col("mask")).alias("eval_result"))
 
 
-READING_SCHEMA = _struct(
-    [("vid", StringType()), ("period", StringType()), ("item_name_comm", StringType()), ("reading", StringType()), ("bucket", IntegerType())]
+MAXIMA_SCHEMA = _struct(
+    [("vid", StringType()), ("period", StringType()), ("systolic", StringType()), ("diastolic", StringType()), ("bucket", IntegerType())]
 )
 
 
@@ -87,13 +87,15 @@ def blood_pressure_stream(
 ) -> DataFrame:
     """Blood-pressure grades kept current as exam readings arrive.
 
-    State: the greatest reading per (vid, period, item), in visit buckets.
-    Each micro-batch raises the stored maxima of the visits it touches, then
-    regrades every visit of the touched buckets and replaces their rows in
-    the output, so a visit's earlier grades are replaced, never kept beside
-    new ones. Both writes are idempotent; the batch is recorded after both.
+    State: the greatest systolic and diastolic reading per (vid, period), in
+    visit buckets. Each micro-batch raises the stored maxima of the visits it
+    touches, then regrades every visit of the touched buckets and replaces
+    their rows in the output, so a visit's earlier grades are replaced, never
+    kept beside new ones. Both writes are idempotent; the batch is recorded
+    after both.
     """
-    output_schema = diagnosis.blood_pressure_from_greatest(spark.createDataFrame([], READING_SCHEMA), rules).schema
+    empty = spark.createDataFrame([], MAXIMA_SCHEMA)
+    output_schema = diagnosis.blood_pressure_from_maxima(empty, rules).schema
     out_schema = StructType(output_schema.fields + [StructField("bucket", IntegerType())])
     log = f"{folders.state}_applied"
 
@@ -101,21 +103,20 @@ def blood_pressure_stream(
         batch_id = f"epoch-{epoch_id}"
         if batch_id in applied_batches(spark, log):
             return
-        greatest = diagnosis.greatest_readings(batch, [SYSTOLIC, DIASTOLIC]).withColumn("bucket", visit_bucket())
-        greatest = greatest.persist()
-        touched = [r[0] for r in greatest.select("bucket").distinct().collect()]
+        maxima = diagnosis.exam_maxima(batch, [SYSTOLIC, DIASTOLIC]).withColumn("bucket", visit_bucket()).persist()
+        touched = [r[0] for r in maxima.select("bucket").distinct().collect()]
         if touched:
-            stored = _read_or_none(spark, folders.state, READING_SCHEMA)
-            existing = stored.filter(F.col("bucket").isin(*touched)) if stored is not None else spark.createDataFrame([], READING_SCHEMA)
+            stored = _read_or_none(spark, folders.state, MAXIMA_SCHEMA)
+            existing = stored.filter(F.col("bucket").isin(*touched)) if stored is not None else empty
             merged = (
-                existing.unionByName(greatest)
-                .groupBy("vid", "period", "item_name_comm", "bucket")
-                .agg(F.max("reading").alias("reading"))
-                .select(*READING_SCHEMA.fieldNames())
+                existing.unionByName(maxima)
+                .groupBy("vid", "period", "bucket")
+                .agg(F.max("systolic").alias("systolic"), F.max("diastolic").alias("diastolic"))
+                .select(*MAXIMA_SCHEMA.fieldNames())
                 .checkpoint()
             )
             merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(folders.state)
-            graded = diagnosis.blood_pressure_from_greatest(merged, rules).withColumn("bucket", visit_bucket())
+            graded = diagnosis.blood_pressure_from_maxima(merged, rules).withColumn("bucket", visit_bucket())
             (
                 graded.select(*out_schema.fieldNames())
                 .write.mode("overwrite")
@@ -123,7 +124,7 @@ def blood_pressure_stream(
                 .partitionBy("bucket")
                 .parquet(folders.output)
             )
-        greatest.unpersist()
+        maxima.unpersist()
         record_batch(spark, log, batch_id)
 
     run_available(exam.writeStream.foreachBatch(apply), folders.checkpoint)
