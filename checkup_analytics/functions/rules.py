@@ -102,6 +102,20 @@ def blood_pressure_grade(s: Column, d: Column) -> Column:
     )
 
 
+# Blood-pressure labels ranked from low to high, for following a customer's
+# grade across visits: low, normal, then the hypertension labels (isolated
+# systolic and unspecified hypertension rank with grade 1).
+BLOOD_PRESSURE_RANK: dict[str, int] = {
+    "低血压": 0,
+    "血压正常": 1,
+    "单纯收缩期高血压": 2,
+    "高血压": 2,
+    "1级高血压（轻度）": 2,
+    "2级高血压（中度）": 3,
+    "3级高血压（重度）": 4,
+}
+
+
 def bmi_value(weight_kg: Column, height_cm: Column) -> Column:
     """W / (((H * H) * 0.01) * 0.01) in double, NULL for a zero divisor.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from checkup_analytics.functions.arrays import combinations
 from checkup_analytics.functions.dates import month_of
+from checkup_analytics.functions.rules import BLOOD_PRESSURE_RANK
 from checkup_analytics.functions.text import finding_terms
 from checkup_analytics.operators.cleaning import clean_registrations
 
@@ -169,3 +170,33 @@ def approx_distinct_customers_by_diagnosis(bookings: DataFrame, diagnoses: DataF
     return labelled.groupBy("diagnose_name").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("cid", lg_k)).cast("double").alias("approx_customers")
     )
+
+
+def blood_pressure_progression(bookings: DataFrame, bp_rows: DataFrame) -> DataFrame:
+    """Each customer's blood-pressure grade per visit and how it changed since
+    the previous visit ('first', 'up', 'down' or 'same').
+
+    A visit's grade is its highest-ranked blood-pressure label and its period
+    the earliest period of those rows; visits are ordered per customer by
+    earliest booking time, then period, then vid. The window runs over one
+    row per graded visit, not over readings.
+    """
+    rank = F.create_map(*[x for k, v in BLOOD_PRESSURE_RANK.items() for x in (F.lit(k), F.lit(v))])
+    graded = bp_rows.select("vid", "period", "diagnose_name", rank[F.col("diagnose_name")].alias("rank"))
+    per_visit = graded.groupBy("vid").agg(
+        F.max(F.struct("rank", "diagnose_name")).alias("g"), F.min("period").alias("period")
+    )
+    booked = bookings.groupBy("vid", "cid").agg(F.min("yysj").alias("book_time"))
+    visits = per_visit.join(booked, "vid").select(
+        "cid", "vid", "period", "book_time", F.col("g.diagnose_name").alias("grade"), F.col("g.rank").alias("rank")
+    )
+    w = Window.partitionBy("cid").orderBy(F.col("book_time").asc_nulls_last(), "period", "vid")
+    prev_rank, prev_grade, prev_vid = F.lag("rank").over(w), F.lag("grade").over(w), F.lag("vid").over(w)
+    with_prev = visits.select("*", prev_rank.alias("prev_rank"), prev_grade.alias("previous_grade"), prev_vid.alias("previous_vid"))
+    change = (
+        F.when(F.col("previous_vid").isNull(), "first")
+        .when(F.col("rank") > F.col("prev_rank"), "up")
+        .when(F.col("rank") < F.col("prev_rank"), "down")
+        .otherwise("same")
+    )
+    return with_prev.select("cid", "vid", "period", "grade", "previous_vid", "previous_grade", change.alias("change"))

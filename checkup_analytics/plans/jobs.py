@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkup_analytics.operators import cleaning, diagnosis, estimates, findings, linking, panels, quality, reports
+from checkup_analytics.operators import cleaning, diagnosis, estimates, findings, linking, models, panels, quality, reports
 from checkup_analytics.plans import incremental, loads
 from checkup_analytics.session import fresh_location
 from checkup_analytics.sources.conform import conform_source_types as conform_types
@@ -253,6 +253,21 @@ def diagnosis_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.diagnosis_incidence(t.bookings, diagnosis_rows(t))
 
 
+def bp_grade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blood-pressure grade per customer visit and its change since the previous visit."""
+    t = Tables(spark, data_dir)
+    return reports.blood_pressure_progression(t.bookings, diagnosis.diagnose_blood_pressure(t.exam_results, rule_tables(t)))
+
+
+def result_code_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Result codes predicted for every lab row with a reading, by a tree
+    trained on the coded rows (held-out accuracy is logged)."""
+    lab = Tables(spark, data_dir).lab_results
+    model = models.train_code_model(lab)
+    log.info("result-code model: held-out accuracy %.4f, training accuracy %.4f", model.held_out_accuracy, model.train_accuracy)
+    return models.predict_codes(model, lab)
+
+
 def approx_distinct_customers_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per label."""
     t = Tables(spark, data_dir)
