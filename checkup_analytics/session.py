@@ -23,6 +23,12 @@ DEFAULT_CONF: dict[str, str] = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Keyed streaming state (flags, maxima, running counts) lives in RocksDB
+    # on local disk with its changes checkpointed, so state larger than
+    # executor memory is fine.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

@@ -1,10 +1,10 @@
 """Streaming jobs: clean, flag, grade, de-duplicate and count as rows arrive.
 
 Each job runs a Structured Streaming query over all available input
-(``availableNow``) with its progress in a checkpoint folder, then returns
-the output table as a batch DataFrame. Run again with the same folders, a
-job resumes from its checkpoint: input already processed is not read again,
-and new files are.
+(``availableNow``) with its progress and keyed state in a checkpoint folder,
+then returns the current output as a batch DataFrame. Run again with the
+same folders, a job resumes from its checkpoint: input already processed is
+not read again, and new files are.
 """
 
 from __future__ import annotations
@@ -13,14 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from checkup_analytics.functions.dates import hour_of, month_of
+from checkup_analytics.functions.dates import hour_of
 from checkup_analytics.functions.rules import CODE_HIGH, CODE_LOW, DIASTOLIC, SYSTOLIC
 from checkup_analytics.operators import cleaning, diagnosis
 from checkup_analytics.operators.panels import PANEL_KEYS, hbv_flag, hepatitis_b_rows, marker_masks
-from checkup_analytics.plans.incremental import MASK_SCHEMA, _read_or_none, applied_batches, merge_masks, record_batch
-from checkup_analytics.streaming.sinks import append_files, run_available, upsert_stream, visit_bucket
+from checkup_analytics.streaming.sinks import append_files, change_log, read_log
 
 
 @dataclass(frozen=True)
@@ -34,18 +32,14 @@ class StreamFolders:
         return f"{self.root}/output"
 
     @property
-    def state(self) -> str:
-        return f"{self.root}/state"
+    def log(self) -> str:
+        return f"{self.root}/log"
 
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
 
 
-def _struct(ddl_pairs: list[tuple[str, object]]) -> StructType:
-    return StructType([StructField(n, t) for n, t in ddl_pairs])
-
-
 def clean_lab_stream(
     spark: SparkSession, raw: DataFrame, bookings: DataFrame, code_dict: DataFrame, folders: StreamFolders
 ) -> DataFrame:
@@ -62,24 +56,15 @@ def clean_lab_stream(
 def panel_flags_stream(spark: SparkSession, lab: DataFrame, folders: StreamFolders) -> DataFrame:
     """Hepatitis B panel flags kept current as lab readings arrive.
 
-    Each micro-batch is reduced to per-group masks and ORed into the stored
-    masks; the flag is read from the stored mask.
+    The state store keeps each panel group's OR of positive marker bits; each
+    micro-batch logs the groups whose mask changed, and the flag is read from
+    the OR of a group's logged masks, never from partial flags.
     """
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        masks = marker_masks(hepatitis_b_rows(batch), PANEL_KEYS).withColumn("month", month_of("period"))
-        return masks.select(*MASK_SCHEMA.fieldNames())
-
-    upsert_stream(lab, folders.state, MASK_SCHEMA, "month", prepare, merge_masks, folders.checkpoint)
-    state = _read_or_none(spark, folders.state, MASK_SCHEMA)
-    if state is None:
-        state = spark.createDataFrame([], MASK_SCHEMA)
-    return state.select(*PANEL_KEYS, hbv_flag(F.col("mask")).alias("eval_result"))
-
-
-MAXIMA_SCHEMA = _struct(
-    [("vid", StringType()), ("period", StringType()), ("systolic", StringType()), ("diastolic", StringType()), ("bucket", IntegerType())]
-)
+    masks = marker_masks(hepatitis_b_rows(lab), PANEL_KEYS)
+    change_log(masks, folders.log, folders.checkpoint)
+    log = read_log(spark, folders.log, masks.schema)
+    current = log.groupBy(*PANEL_KEYS).agg(F.bit_or("mask").alias("mask"))
+    return current.select(*PANEL_KEYS, hbv_flag(F.col("mask")).alias("eval_result"))
 
 
 def blood_pressure_stream(
@@ -87,51 +72,17 @@ def blood_pressure_stream(
 ) -> DataFrame:
     """Blood-pressure grades kept current as exam readings arrive.
 
-    State: the greatest systolic and diastolic reading per (vid, period), in
-    visit buckets. Each micro-batch raises the stored maxima of the visits it
-    touches, then regrades every visit of the touched buckets and replaces
-    their rows in the output, so a visit's earlier grades are replaced, never
-    kept beside new ones. Both writes are idempotent; the batch is recorded
-    after both.
+    The state store keeps the greatest systolic and diastolic reading per
+    (vid, period); each micro-batch logs the groups whose maxima changed. The
+    grades are computed from the current maxima, so when a later reading
+    raises a maximum the visit's earlier grade is replaced, not kept beside
+    the new one.
     """
-    empty = spark.createDataFrame([], MAXIMA_SCHEMA)
-    output_schema = diagnosis.blood_pressure_from_maxima(empty, rules).schema
-    out_schema = StructType(output_schema.fields + [StructField("bucket", IntegerType())])
-    log = f"{folders.state}_applied"
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        batch_id = f"epoch-{epoch_id}"
-        if batch_id in applied_batches(spark, log):
-            return
-        maxima = diagnosis.exam_maxima(batch, [SYSTOLIC, DIASTOLIC]).withColumn("bucket", visit_bucket()).persist()
-        touched = [r[0] for r in maxima.select("bucket").distinct().collect()]
-        if touched:
-            stored = _read_or_none(spark, folders.state, MAXIMA_SCHEMA)
-            existing = stored.filter(F.col("bucket").isin(*touched)) if stored is not None else empty
-            merged = (
-                existing.unionByName(maxima)
-                .groupBy("vid", "period", "bucket")
-                .agg(F.max("systolic").alias("systolic"), F.max("diastolic").alias("diastolic"))
-                .select(*MAXIMA_SCHEMA.fieldNames())
-                .checkpoint()
-            )
-            merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(folders.state)
-            graded = diagnosis.blood_pressure_from_maxima(merged, rules).withColumn("bucket", visit_bucket())
-            (
-                graded.select(*out_schema.fieldNames())
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("bucket")
-                .parquet(folders.output)
-            )
-        maxima.unpersist()
-        record_batch(spark, log, batch_id)
-
-    run_available(exam.writeStream.foreachBatch(apply), folders.checkpoint)
-    out = _read_or_none(spark, folders.output, out_schema)
-    if out is None:
-        out = spark.createDataFrame([], out_schema)
-    return out.select(*output_schema.fieldNames())
+    maxima = diagnosis.exam_maxima(exam, [SYSTOLIC, DIASTOLIC])
+    change_log(maxima, folders.log, folders.checkpoint)
+    log = read_log(spark, folders.log, maxima.schema)
+    current = log.groupBy("vid", "period").agg(F.max("systolic").alias("systolic"), F.max("diastolic").alias("diastolic"))
+    return diagnosis.blood_pressure_from_maxima(current, rules)
 
 
 def registration_stream_dedup(spark: SparkSession, bookings: DataFrame, folders: StreamFolders) -> DataFrame:
@@ -139,52 +90,32 @@ def registration_stream_dedup(spark: SparkSession, bookings: DataFrame, folders:
 
     NULL times rank below any time; exact repeats collapse; among different
     rows with the same visit and time the greatest row is kept, so the pick
-    does not depend on arrival order.
+    does not depend on arrival order. The state store keeps each visit's best
+    row so far; each micro-batch logs the visits whose best row changed.
     """
     columns = bookings.columns
-    schema = StructType(bookings.schema.fields + [StructField("bucket", IntegerType())])
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("bucket", visit_bucket())
-
-    def merge(existing: DataFrame, batch: DataFrame) -> DataFrame:
-        rank = F.struct(F.col("yysj").isNotNull().alias("has_time"), *[F.col(c) for c in ["yysj", *[c for c in columns if c != "yysj"]]])
-        best = existing.unionByName(batch).groupBy("vid").agg(F.max(rank).alias("best"))
-        return best.select(*[F.col(f"best.{c}").alias(c) for c in columns], visit_bucket().alias("bucket"))
-
-    upsert_stream(bookings, folders.state, schema, "bucket", prepare, merge, folders.checkpoint)
-    state = _read_or_none(spark, folders.state, schema)
-    if state is None:
-        state = spark.createDataFrame([], schema)
-    return state.select(*columns)
-
-
-COUNT_SCHEMA = _struct(
-    [("hour", StringType()), ("small_category", StringType()), ("n_rows", LongType()), ("n_abnormal", LongType()), ("month", StringType())]
-)
+    rank = F.struct(F.col("yysj").isNotNull().alias("has_time"), F.col("yysj"), *[F.col(c) for c in columns if c != "yysj"])
+    best = bookings.groupBy("vid").agg(F.max(rank).alias("best"))
+    change_log(best, folders.log, folders.checkpoint)
+    log = read_log(spark, folders.log, best.schema)
+    current = log.groupBy("vid").agg(F.max("best").alias("best"))
+    return current.select(*[F.col(f"best.{c}").alias(c) if c != "vid" else F.col("vid") for c in columns])
 
 
 def abnormal_counts_stream(spark: SparkSession, lab: DataFrame, folders: StreamFolders) -> DataFrame:
     """Rows and abnormal results per hour of result time and lab category.
 
-    A stateful streaming aggregation (no watermark, so late rows still count)
-    keeps running totals in the checkpoint's state store; each micro-batch's
-    updated totals replace the stored ones for their keys.
+    A stateful aggregation without a watermark (so late rows still count)
+    keeps running totals in the state store; each micro-batch logs the
+    totals it changed, and the current total of a key is its greatest logged
+    total.
     """
     abnormal = F.when(F.col("results_discrete").isin(CODE_HIGH, CODE_LOW), 1).otherwise(0)
     totals = lab.groupBy(hour_of("create_time").alias("hour"), "small_category").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum(abnormal).cast("long").alias("n_abnormal")
     )
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.withColumn("month", F.substring("hour", 1, 7)).select(*COUNT_SCHEMA.fieldNames())
-
-    def merge(existing: DataFrame, batch: DataFrame) -> DataFrame:
-        kept = existing.join(batch, [existing.hour.eqNullSafe(batch.hour), existing.small_category.eqNullSafe(batch.small_category)], "left_anti")
-        return kept.unionByName(batch)
-
-    upsert_stream(totals, folders.state, COUNT_SCHEMA, "month", prepare, merge, folders.checkpoint, output_mode="update")
-    state = _read_or_none(spark, folders.state, COUNT_SCHEMA)
-    if state is None:
-        state = spark.createDataFrame([], COUNT_SCHEMA)
-    return state.select("hour", "small_category", "n_rows", "n_abnormal")
+    change_log(totals, folders.log, folders.checkpoint)
+    log = read_log(spark, folders.log, totals.schema)
+    return log.groupBy("hour", "small_category").agg(
+        F.max("n_rows").alias("n_rows"), F.max("n_abnormal").alias("n_abnormal")
+    )

@@ -1,29 +1,21 @@
-"""Streaming sinks: append with exactly-once files, or upsert per micro-batch.
+"""Streaming sinks: exactly-once file appends and per-key change logs.
 
 Append uses the Parquet file sink, whose commit log makes each micro-batch
-visible exactly once. Upserts run in ``foreachBatch``: each micro-batch
-rewrites only the state partitions it touches (dynamic partition overwrite),
-merges are idempotent, and applied batch ids are recorded next to the state,
-so a batch replayed after a restart changes nothing.
+visible exactly once. Keyed results (flags, maxima, running counts) are kept
+by Spark's state store in the query checkpoint; each micro-batch writes only
+the keys it changed to its own ``epoch=<id>`` folder of a change log,
+replacing that folder if the batch is replayed after a restart. Per-batch
+work is proportional to the batch, not to the state. Every value logged this
+way only grows (a running maximum, an OR of bits, a running count), so the
+current value of a key is the maximum or OR over its log rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from checkup_analytics.plans.incremental import apply_batches
-
-# Number of hash buckets of visit ids in upserted state tables.
-VISIT_BUCKETS = 16
-
-
-def visit_bucket(column: str = "vid", buckets: int = VISIT_BUCKETS):
-    """Hash bucket of a visit id, the partition column of per-visit state."""
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def run_available(writer, checkpoint: str) -> None:
@@ -37,25 +29,25 @@ def append_files(stream: DataFrame, output: str, checkpoint: str) -> None:
     run_available(stream.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
 
 
-def upsert_stream(
-    stream: DataFrame,
-    location: str,
-    schema: StructType,
-    partition: str,
-    prepare: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    checkpoint: str,
-    output_mode: str = "append",
-) -> None:
-    """Merge each micro-batch into a partitioned state table.
-
-    prepare turns the micro-batch into rows of the state schema (with the
-    partition column); merge combines stored and new rows of the touched
-    partitions.
-    """
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        spark: SparkSession = batch.sparkSession
-        apply_batches(spark, [(f"epoch-{epoch_id}", prepare(batch))], location, schema, partition, merge)
-
-    run_available(stream.writeStream.outputMode(output_mode).foreachBatch(apply), checkpoint)
+def change_log(updates: DataFrame, log: str, checkpoint: str) -> None:
+    """Run a streaming aggregation in update mode, logging each batch's changed keys."""
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        (
+            batch.withColumn("epoch", F.lit(epoch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch")
+            .parquet(log)
+        )
+
+    run_available(updates.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+
+
+def read_log(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
+    """All rows of a change log (schema without the epoch column); empty if none yet."""
+    full = StructType(schema.fields + [StructField("epoch", LongType())])
+    try:
+        return spark.read.schema(full).parquet(log)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
