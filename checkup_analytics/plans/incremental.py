@@ -61,26 +61,23 @@ def apply_batches(
     for batch_id, rows in batches:
         if batch_id in done:
             continue
-        rows = rows.persist()
-        touched = [r[0] for r in rows.select(partition).distinct().collect()]
         state = _read_or_none(spark, location, schema)
         if state is None:
             existing = spark.createDataFrame([], schema)
         else:
-            values = [t for t in touched if t is not None]
-            hit = F.col(partition).isin(*values) if values else F.lit(False)
-            if None in touched:
-                hit = hit | F.col(partition).isNull()
-            existing = state.filter(hit)
-        merged = merge(existing, rows)
+            # Only the partitions the batch touches: a semi-join on the
+            # partition column, which dynamic partition pruning turns into a
+            # scan of just those partitions.
+            touched = rows.select(F.col(partition).alias("_touched")).distinct()
+            existing = state.join(touched, state[partition].eqNullSafe(touched["_touched"]), "left_semi")
         (
-            merged.write.mode("overwrite")
+            merge(existing, rows)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition)
             .parquet(location)
         )
         record_batch(spark, log_location, batch_id)
-        rows.unpersist()
     state = _read_or_none(spark, location, schema)
     return state if state is not None else spark.createDataFrame([], schema)
 
