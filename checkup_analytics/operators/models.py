@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -94,3 +95,113 @@ def predict_codes(model: CodeModel, lab: DataFrame) -> DataFrame:
     scored = model.model.transform(reading_features(lab.filter(F.col("results").isNotNull())))
     code = F.when(F.col("prediction") == 1.0, CODES[1]).when(F.col("prediction") == 2.0, CODES[2]).otherwise(CODES[0])
     return scored.select("id", code.alias("predicted_code"))
+
+
+# Hypertension risk
+
+
+# Blood-pressure labels that count as a hypertension grade.
+HYPERTENSION_LABELS = ("单纯收缩期高血压", "1级高血压（轻度）", "2级高血压（中度）", "3级高血压（重度）", "高血压")
+
+# Body measures used as risk features (weight, height, waist), never the blood pressure itself.
+BODY_MEASURES = {"体重": "weight", "身高": "height", "腰围": "waist"}
+
+
+def visit_risk_features(ages: DataFrame, bookings: DataFrame, exam: DataFrame, lab: DataFrame, lab_items: list[str]) -> DataFrame:
+    """One row per booked visit: age, sex (1 male), body measures, BMI and the
+    greatest numeric reading of each listed lab item (NULL when missing)."""
+    sex = bookings.groupBy("vid").agg(F.max(F.when(F.col("cust_xb") == "男", 1.0).when(F.col("cust_xb") == "女", 0.0)).alias("sex"))
+    item = F.col("item_name_comm")
+    body = exam.filter(item.isin(*BODY_MEASURES)).groupBy("vid").agg(
+        *[F.max(F.when(item == name, decimal_value("results"))).alias(col) for name, col in BODY_MEASURES.items()]
+    )
+    body = body.withColumn("bmi", F.try_divide(F.col("weight"), (F.col("height") / 100) * (F.col("height") / 100)))
+    lab_item = F.col("items_name_comm")
+    labs = lab.filter(lab_item.isin(*lab_items)).groupBy("vid").agg(
+        *[F.max(F.when(lab_item == name, decimal_value("results"))).alias(f"lab_{i}") for i, name in enumerate(lab_items)]
+    )
+    return (
+        ages.select("vid", F.col("age").cast("double").alias("age"))
+        .join(sex, "vid", "left")
+        .join(body, "vid", "left")
+        .join(labs, "vid", "left")
+    )
+
+
+def hypertension_labels(bp_rows: DataFrame) -> DataFrame:
+    """1 for a visit with any hypertension grade, 0 for a visit graded normal or low."""
+    return bp_rows.groupBy("vid").agg(
+        F.max(F.when(F.col("diagnose_name").isin(*HYPERTENSION_LABELS), 1.0).otherwise(0.0)).alias("label")
+    )
+
+
+@dataclass(frozen=True)
+class RiskModel:
+    model: PipelineModel
+    features: list[str]
+    held_out_auc: float
+
+
+def train_risk_model(features: DataFrame, labels: DataFrame, seed: int = 11) -> RiskModel:
+    """Logistic regression on imputed, scaled features; AUC on a held-out fifth of visits."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.feature import Imputer, StandardScaler
+
+    names = [c for c in features.columns if c != "vid"]
+    filled = [f"{c}_filled" for c in names]
+    rows = features.join(labels, "vid").select("vid", *[F.col(c).cast("double") for c in names], "label")
+    test = uniform_draw(seed, F.col("vid")) < F.lit(0.2)
+    train, check = rows.filter(~test), rows.filter(test)
+    pipeline = Pipeline(
+        stages=[
+            Imputer(inputCols=names, outputCols=filled, strategy="median"),
+            VectorAssembler(inputCols=filled, outputCol="raw_features", handleInvalid="keep"),
+            StandardScaler(inputCol="raw_features", outputCol="features"),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        ]
+    )
+    model = pipeline.fit(train)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(check))
+    return RiskModel(model, names, float(auc))
+
+
+def score_risk(model: RiskModel, features: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per visit: hypertension probability, 0/1 prediction and the known label (NULL if ungraded)."""
+    scored = model.model.transform(features.select("vid", *[F.col(c).cast("double") for c in model.features]))
+    return scored.join(labels, "vid", "left").select(
+        "vid",
+        F.element_at(vector_to_array("probability"), 2).alias("probability"),
+        F.col("prediction").cast("int").alias("prediction"),
+        F.col("label").cast("int").alias("hypertension"),
+    )
+
+
+# Finding profile clusters
+
+
+def class_indicators(classified: DataFrame, cohort: DataFrame, classes: list[str]) -> DataFrame:
+    """Per cohort visit with findings, a 0/1 column per finding class."""
+    rows = classified.join(cohort.select("vid").distinct(), "vid", "left_semi")
+    cls = F.col("first_level_classify")
+    return rows.groupBy("vid").agg(*[F.max(F.when(cls == c, 1.0).otherwise(0.0)).alias(f"c{i}") for i, c in enumerate(classes)])
+
+
+def profile_clusters(indicators: DataFrame, classes: list[str], k: int = 6, seed: int = 11, top: int = 5) -> tuple[DataFrame, DataFrame]:
+    """k-means over indicator vectors. Returns (visit assignments, cluster profiles).
+
+    A profile lists the cluster's visits and its most common classes with the
+    share of its visits that have each.
+    """
+    from pyspark.ml.clustering import KMeans
+
+    cols = [f"c{i}" for i in range(len(classes))]
+    vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(indicators)
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
+    assigned = model.transform(vectors).select("vid", "cluster", *cols)
+    shares = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_visits"), *[F.avg(c).alias(c) for c in cols])
+    pairs = F.array(*[F.struct(F.col(c).alias("share"), F.lit(name).alias("class")) for c, name in zip(cols, classes)])
+    ranked = F.slice(F.reverse(F.array_sort(pairs)), 1, top)
+    profile = F.concat_ws(",", F.transform(ranked, lambda p: F.concat(p["class"], F.lit(":"), F.format_number(p["share"], 2))))
+    profiles = shares.select(F.col("cluster").cast("int").alias("cluster"), "n_visits", profile.alias("profile"))
+    return assigned.select("vid", F.col("cluster").cast("int").alias("cluster")), profiles

@@ -268,6 +268,33 @@ def result_code_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_codes(model, lab)
 
 
+# Lab items used as risk features: the common routine chemistry items.
+RISK_LAB_ITEMS = ("空腹血糖", "总胆固醇", "甘油三酯", "尿酸", "肌酐", "谷丙转氨酶", "谷草转氨酶", "血红蛋白")
+
+
+def hypertension_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hypertension probability per booked visit from age, sex, body measures
+    and lab values (held-out AUC is logged)."""
+    t = Tables(spark, data_dir)
+    features = models.visit_risk_features(
+        reports.visit_ages(t.bookings), t.bookings, t.exam_results, t.lab_results, list(RISK_LAB_ITEMS)
+    )
+    labels = models.hypertension_labels(diagnosis.diagnose_blood_pressure(t.exam_results, rule_tables(t)))
+    model = models.train_risk_model(features, labels)
+    log.info("hypertension risk model: held-out AUC %.4f", model.held_out_auc)
+    return models.score_risk(model, features, labels)
+
+
+def finding_profile_clusters(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+    """k-means profiles of cohort visits over their finding classes."""
+    t = Tables(spark, data_dir)
+    classes = sorted(r[0] for r in t.diagnose_classify.select("first_level_classify").distinct().collect())
+    classified = findings.classify_findings(t.findings, t.diagnose_classify)
+    indicators = models.class_indicators(classified, t.cohort, classes)
+    _, profiles = models.profile_clusters(indicators, classes, k)
+    return profiles
+
+
 def approx_distinct_customers_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct customers per label."""
     t = Tables(spark, data_dir)

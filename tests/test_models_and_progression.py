@@ -50,3 +50,32 @@ def test_progression_brute_force(spark):
         "w1": ("低血压", None, "first"),
     }
     assert BLOOD_PRESSURE_RANK["1级高血压（轻度）"] == BLOOD_PRESSURE_RANK["单纯收缩期高血压"]
+
+
+def test_risk_model(spark, sf001):
+    from checkup_analytics.operators import diagnosis, reports
+    from checkup_analytics.plans import jobs
+
+    t = Tables(spark, sf001)
+    features = models.visit_risk_features(reports.visit_ages(t.bookings), t.bookings, t.exam_results, t.lab_results,
+                                          list(jobs.RISK_LAB_ITEMS))
+    labels = models.hypertension_labels(diagnosis.diagnose_blood_pressure(t.exam_results, jobs.rule_tables(t)))
+    model = models.train_risk_model(features, labels)
+    assert model.held_out_auc > 0.6
+    scored = models.score_risk(model, features, labels)
+    assert scored.count() == features.count() == t.bookings.filter("yysj is not null").select("vid").distinct().count()
+    assert scored.filter("probability < 0 or probability > 1").count() == 0
+
+
+def test_profile_clusters_cover_the_cohort(spark, sf001):
+    from checkup_analytics.operators import findings
+
+    t = Tables(spark, sf001)
+    classes = sorted(r[0] for r in t.diagnose_classify.select("first_level_classify").distinct().collect())
+    classified = findings.classify_findings(t.findings, t.diagnose_classify)
+    indicators = models.class_indicators(classified, t.cohort, classes)
+    assigned, profiles = models.profile_clusters(indicators, classes, k=4)
+    rows = profiles.collect()
+    assert len(rows) <= 4 and sum(r["n_visits"] for r in rows) == indicators.count() == assigned.count()
+    members = t.findings.join(t.cohort.distinct(), "vid", "left_semi").select("vid").distinct().count()
+    assert indicators.count() == members
