@@ -77,5 +77,7 @@ def test_profile_clusters_cover_the_cohort(spark, sf001):
     assigned, profiles = models.profile_clusters(indicators, classes, k=4)
     rows = profiles.collect()
     assert len(rows) <= 4 and sum(r["n_visits"] for r in rows) == indicators.count() == assigned.count()
-    members = t.findings.join(t.cohort.distinct(), "vid", "left_semi").select("vid").distinct().count()
+    # a summary that is NULL has no tokens, so its visit has no classified rows
+    members = (t.findings.filter("diagnose_result_comm is not null").join(t.cohort.distinct(), "vid", "left_semi")
+               .select("vid").distinct().count())
     assert indicators.count() == members
