@@ -7,6 +7,7 @@ is a lazy DataFrame plan over these readers.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,6 +85,16 @@ def scan_table(spark: SparkSession, name: str, database: str | None = None) -> D
     return spark.table(f"{database}.{name}" if database else name)
 
 
+def cached_view(df: DataFrame, name: str, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
+    """Name a DataFrame for SQL and keep it cached for the queries that reuse it.
+
+    Cache only what several later queries read; call ``unpersist`` after them.
+    """
+    cached = df.persist(level)
+    cached.createOrReplaceTempView(name)
+    return cached
+
+
 def scan_month_range(df: DataFrame, first: str, last: str, period: str = "period") -> DataFrame:
     """Rows whose period falls in months first..last ('yyyyMM'), inclusive.
 
