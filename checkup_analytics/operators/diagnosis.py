@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checkup_analytics.functions.rules import (
@@ -303,25 +303,22 @@ def diagnosis_fact(
     lab: DataFrame,
     findings: DataFrame,
     rules: RuleTables,
-    observe: bool = False,
     periods: list[str] | None = None,
-) -> tuple[DataFrame, dict[str, Observation]]:
-    """The bag union of all seven families, plus per-family row-count observations.
+    family_column: str | None = None,
+) -> DataFrame:
+    """The bag union of all seven families.
 
-    With observe, each family carries an Observation whose row count is
-    filled in by whatever single action consumes the union (one write), so
-    the counts cost no second pass. periods keeps only rows of those periods.
+    periods keeps only rows of those periods; family_column, when given,
+    adds a column naming each row's family (for per-family counts).
     """
-    parts, observations = [], {}
+    parts = []
     for name, df in family_rows(exam, lab, findings, rules).items():
         if periods is not None:
             df = df.filter(F.col("period").isin(*periods))
-        if observe:
-            obs = Observation(f"family_{name}")
-            df = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            observations[name] = obs
+        if family_column:
+            df = df.withColumn(family_column, F.lit(name))
         parts.append(df)
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    return union, observations
+    return union

@@ -88,3 +88,41 @@ def diagnosis_dictionary(diagnose_dict: DataFrame, dist: str, special_only: bool
     if special_only:
         d = d.filter(F.col("type") == "特殊")
     return d
+
+
+# Share of the fact rows above which one key is handled as a hot key.
+HOT_KEY_SHARE = 0.01
+
+
+def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
+    """Keys that may hold at least ``share`` of the rows (frequent-items sketch).
+
+    One distributed pass over the key column; the sketch returns at most
+    about 1 / share candidates and may include a few keys below the share,
+    which is harmless where the result only routes rows.
+    """
+    found = facts.select(key).stat.freqItems([key], support=share).first()
+    return [k for k in (found[0] if found else []) if k is not None]
+
+
+def skew_split_left_join(
+    facts: DataFrame, dim: DataFrame, key: str, share: float = HOT_KEY_SHARE, bound: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
+    """facts LEFT JOIN dim on key, with hot keys split off.
+
+    Rows of hot keys (each may be a large share of all rows) join a broadcast
+    of just those keys' dim rows, checked to hold at most ``bound`` rows, so
+    no single task receives a hot key's rows through a shuffle. All other
+    rows join dim the planner's way (a shuffle join at scale). Row
+    multiplicities are those of a plain left join.
+    """
+    hot = hot_keys(facts, key, share)
+    if not hot:
+        return facts.join(dim, key, "left")
+    in_hot = F.col(key).isin(*hot)
+    hot_dim = dim.filter(in_hot)
+    if hot_dim.limit(bound + 1).count() > bound:
+        return facts.join(dim, key, "left")
+    hot_rows = facts.filter(in_hot).join(F.broadcast(hot_dim), key, "left")
+    cold_rows = facts.filter(~in_hot | F.col(key).isNull()).join(dim.filter(~in_hot), key, "left")
+    return cold_rows.unionByName(hot_rows)

@@ -145,7 +145,6 @@ class RiskModel:
 def train_risk_model(features: DataFrame, labels: DataFrame, seed: int = 11) -> RiskModel:
     """Logistic regression on imputed, scaled features; AUC on a held-out fifth of visits."""
     from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import Imputer, StandardScaler
 
     names = [c for c in features.columns if c != "vid"]
@@ -162,8 +161,31 @@ def train_risk_model(features: DataFrame, labels: DataFrame, seed: int = 11) ->
         ]
     )
     model = pipeline.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(check))
-    return RiskModel(model, names, float(auc))
+    scored = model.transform(check).select(F.element_at(vector_to_array("probability"), 2).alias("p"), "label")
+    return RiskModel(model, names, binned_auc(scored, "p", "label"))
+
+
+def binned_auc(scored: DataFrame, score: str, label: str, bins: int = 1000) -> float:
+    """Area under the ROC curve from positives and negatives counted per score bin.
+
+    One grouped aggregation; only the per-bin counts (at most bins rows) reach
+    the driver. Pairs within one bin count as ties (half), so the error is at
+    most the share of pairs that share a bin.
+    """
+    b = F.least(F.floor(F.col(score) * bins), F.lit(bins - 1)).cast("int")
+    counts = scored.groupBy(b.alias("bin")).agg(
+        F.sum(F.when(F.col(label) == 1.0, 1).otherwise(0)).alias("pos"),
+        F.sum(F.when(F.col(label) == 1.0, 0).otherwise(1)).alias("neg"),
+    ).collect()
+    pos_total = sum(r["pos"] for r in counts)
+    neg_total = sum(r["neg"] for r in counts)
+    if pos_total == 0 or neg_total == 0:
+        return float("nan")
+    area, neg_below = 0.0, 0
+    for r in sorted(counts, key=lambda r: r["bin"]):
+        area += r["pos"] * (neg_below + 0.5 * r["neg"])
+        neg_below += r["neg"]
+    return area / (pos_total * neg_total)
 
 
 def score_risk(model: RiskModel, features: DataFrame, labels: DataFrame) -> DataFrame:

@@ -52,11 +52,12 @@ def dictionary_duplicate_keys(code_dict: DataFrame, diagnose_classify: DataFrame
 def orphan_readings(bookings: DataFrame, sources: dict[str, DataFrame]) -> DataFrame:
     """Per source table, visits that have no booking, with their row counts."""
     booked = bookings.select("vid").distinct()
+    # Rows are counted per visit before the anti-join, so a visit with a
+    # large share of rows reaches the join as one row.
     parts = [
-        df.select("vid")
-        .join(booked, "vid", "left_anti")
-        .groupBy("vid")
+        df.groupBy("vid")
         .agg(F.count(F.lit(1)).alias("n_rows"))
+        .join(booked, "vid", "left_anti")
         .select(F.lit(name).alias("source"), "vid", "n_rows")
         for name, df in sources.items()
     ]

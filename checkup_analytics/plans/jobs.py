@@ -175,8 +175,7 @@ def diagnose_non_combination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnosis_rows(t: Tables) -> DataFrame:
-    union, _ = diagnosis.diagnosis_fact(t.exam_results, t.lab_results, t.findings, rule_tables(t))
-    return union
+    return diagnosis.diagnosis_fact(t.exam_results, t.lab_results, t.findings, rule_tables(t))
 
 
 def diagnosis_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,15 +186,21 @@ def diagnosis_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_diagnosis_fact(spark: SparkSession, data_dir: str, location: str, periods: list[str] | None = None) -> dict[str, int]:
     """Write all seven families to the period-partitioned fact table in one commit.
 
-    With periods, only those periods are recomputed and replaced. Returns the
-    row count of each family, observed during the single write.
+    The family-tagged rows are first staged in the shared work folder, which
+    cuts the lineage to the inputs; the per-family counts are read from the
+    stage, and the table is written from it in one commit. With periods,
+    only those periods are recomputed and replaced. Returns rows per family.
     """
     t = Tables(spark, data_dir)
-    union, observations = diagnosis.diagnosis_fact(
-        t.exam_results, t.lab_results, t.findings, rule_tables(t), observe=True, periods=periods
+    tagged = diagnosis.diagnosis_fact(
+        t.exam_results, t.lab_results, t.findings, rule_tables(t), periods=periods, family_column="family"
     )
-    loads.load_partitioned(union, location)
-    return {name: obs.get.get("rows", 0) for name, obs in observations.items()}
+    stage = fresh_location(spark, "diagnosis_stage")
+    tagged.write.parquet(stage)
+    staged = spark.read.schema(tagged.schema).parquet(stage)
+    counts = {r["family"]: r["count"] for r in staged.groupBy("family").count().collect()}
+    loads.load_partitioned(staged.drop("family"), location)
+    return {name: counts.get(name, 0) for name in diagnosis.FAMILY_NAMES}
 
 
 # Reports over diagnoses, panels and findings

@@ -136,8 +136,7 @@ def test_fact_is_sum_of_families(spark, rules):
     ex = exam(spark, {"v": ("150", "95")}).unionByName(exam(spark, {"v": ("65", "170")}, "体重", "身高"))
     lab = signature_lab(spark, [("A", "2"), ("B", "0")]).unionByName(psa_lab(spark, "r", "11", None))
     f = table(spark, "findings", [{"detail_id": 1, "vid": "w", "diagnose_result_comm": "a", "period": "p"}])
-    union, obs = diagnosis.diagnosis_fact(ex, lab, f, rules, observe=True)
-    union.write.format("noop").mode("overwrite").save()
-    counts = {k: o.get["rows"] for k, o in obs.items()}
-    assert counts == {"blood_pressure": 1, "bmi": 1, "psa": 1, "recorded": 1, "any_abnormal": 0, "combination": 1, "non_combination": 0}
-    assert union.count() == sum(counts.values())
+    tagged = diagnosis.diagnosis_fact(ex, lab, f, rules, family_column="family")
+    counts = {r["family"]: r["count"] for r in tagged.groupBy("family").count().collect()}
+    assert counts == {"blood_pressure": 1, "bmi": 1, "psa": 1, "recorded": 1, "combination": 1}
+    assert diagnosis.diagnosis_fact(ex, lab, f, rules).count() == sum(counts.values())
