@@ -3,9 +3,10 @@
 Each cleaner is one projection over left joins. The fact side (raw readings)
 and the bookings both grow with the data. Visits that hold a large share of
 the readings (a quality-control pseudo-visit) are found with a frequent-items
-sketch and joined to a broadcast of just their bookings; all other readings
-join the bookings the planner's way (a sort-merge join at scale, which
-adaptive execution may turn into a broadcast or split further). Dictionaries
+sketch and salted: their readings spread over many shuffle partitions and
+their few booking rows are repeated per salt, so no task receives a hot
+visit whole. The join itself is the planner's (a sort-merge join at scale,
+which adaptive execution may turn into a broadcast or split further). Dictionaries
 are fixed in size and broadcast after a row-count check.
 Misses give NULL and repeated keys multiply rows; nothing is de-duplicated.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checkup_analytics.functions.dates import UNBOOKED_TIME, age_at, load_stamp, period_label
-from checkup_analytics.operators.lookups import checked_broadcast, code_dictionary, skew_split_left_join
+from checkup_analytics.operators.lookups import checked_broadcast, code_dictionary, salted_left_join
 
 REGISTRATION_COLUMNS = [
     "clean_date", "id_card", "department", "company_code", "vid", "cid", "name", "sex", "birth_date",
@@ -99,7 +100,7 @@ class CleaningDictionaries:
 def _standardised(raw: DataFrame, bookings: DataFrame, dicts: CleaningDictionaries) -> DataFrame:
     booked = bookings.select("vid", "yysj")
     return (
-        skew_split_left_join(raw, booked, "vid")
+        salted_left_join(raw, booked, "vid")
         .join(dicts.results, "init_results", "left")
         .join(dicts.items, "field_comment", "left")
         .join(dicts.units, "dw", "left")

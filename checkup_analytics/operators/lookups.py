@@ -105,24 +105,24 @@ def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
     return [k for k in (found[0] if found else []) if k is not None]
 
 
-def skew_split_left_join(
-    facts: DataFrame, dim: DataFrame, key: str, share: float = HOT_KEY_SHARE, bound: int = BROADCAST_MAX_ROWS
-) -> DataFrame:
-    """facts LEFT JOIN dim on key, with hot keys split off.
-
-    Rows of hot keys (each may be a large share of all rows) join a broadcast
-    of just those keys' dim rows, checked to hold at most ``bound`` rows, so
-    no single task receives a hot key's rows through a shuffle. All other
-    rows join dim the planner's way (a shuffle join at scale). Row
-    multiplicities are those of a plain left join.
+def salted_left_join(facts: DataFrame, dim: DataFrame, key: str, share: float = HOT_KEY_SHARE, salts: int | None = None) -> DataFrame:
+    """facts LEFT JOIN dim on key, with hot keys salted.
+
+    Rows of a hot key (one that may hold a large share of all rows) get a
+    salt from a hash of the row, so they spread over ``salts`` shuffle
+    partitions instead of one; the dim rows of hot keys are repeated once per
+    salt (few rows: at most about 1 / share hot keys). The facts are scanned
+    once and shuffled once; row multiplicities are those of a plain left join.
+    salts defaults to the session's shuffle partition count.
     """
     hot = hot_keys(facts, key, share)
     if not hot:
         return facts.join(dim, key, "left")
+    if salts is None:
+        salts = max(2, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     in_hot = F.col(key).isin(*hot)
-    hot_dim = dim.filter(in_hot)
-    if hot_dim.limit(bound + 1).count() > bound:
-        return facts.join(dim, key, "left")
-    hot_rows = facts.filter(in_hot).join(F.broadcast(hot_dim), key, "left")
-    cold_rows = facts.filter(~in_hot | F.col(key).isNull()).join(dim.filter(~in_hot), key, "left")
-    return cold_rows.unionByName(hot_rows)
+    salt = F.when(in_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))).otherwise(F.lit(0))
+    every_salt = F.when(in_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    salted_facts = facts.withColumn("_salt", salt.cast("long"))
+    salted_dim = dim.withColumn("_salt", F.explode(every_salt.cast("array<long>")))
+    return salted_facts.join(salted_dim, [key, "_salt"], "left").drop("_salt")

@@ -1,11 +1,11 @@
-"""A hot key holding a large share of the fact rows: the split join gives the
-same rows as a plain left join and routes the hot key through a broadcast."""
+"""A hot key holding a large share of the fact rows: the salted join gives the
+same rows as a plain left join and spreads the hot key over many tasks."""
 
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from checkup_analytics.operators.lookups import hot_keys, skew_split_left_join
+from checkup_analytics.operators.lookups import hot_keys, salted_left_join
 from plan_text import plan_text
 
 
@@ -22,10 +22,11 @@ def test_hot_key_split_matches_plain_join(spark):
         "vid string, yysj string",
     )
     assert "HOT" in hot_keys(facts, "vid")
-    split = skew_split_left_join(facts, dim, "vid")
+    split = salted_left_join(facts, dim, "vid")
     plain = facts.join(dim, "vid", "left")
     assert Counter(map(tuple, split.collect())) == Counter(map(tuple, plain.select(*split.columns).collect()))
-    assert "BroadcastExchange" in plan_text(split)
+    plan = plan_text(split)
+    assert "_salt" in plan and "xxhash64" in plan
 
 
 def test_uniform_keys_give_few_candidates(spark):
@@ -33,5 +34,5 @@ def test_uniform_keys_give_few_candidates(spark):
     dim = spark.createDataFrame([("V1", "x")], "vid string, yysj string")
     # the sketch may return false positives, never more than about 1 / share keys
     assert len(hot_keys(facts, "vid", 0.05)) <= 20
-    out = skew_split_left_join(facts, dim, "vid", 0.05)
+    out = salted_left_join(facts, dim, "vid", 0.05)
     assert out.count() == 1000 and out.filter("yysj = 'x'").count() == 1
