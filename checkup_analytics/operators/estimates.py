@@ -56,5 +56,7 @@ def audit_sample_by_month(lab: DataFrame, fraction: float = 0.01, seed: int = 17
     Each (month, vid) is kept when its seeded hash falls below fraction, so the
     draw does not depend on partitioning or row order and is reproducible.
     """
-    visits = lab.select(month_of("period").alias("month"), "vid").distinct()
-    return visits.filter(uniform_draw(seed, F.col("month"), F.col("vid")) < fraction)
+    # The draw depends only on (month, vid), so filtering before the distinct
+    # gives the same rows and shuffles only the chosen visits.
+    visits = lab.select(month_of("period").alias("month"), "vid")
+    return visits.filter(uniform_draw(seed, F.col("month"), F.col("vid")) < fraction).distinct()

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 
 from builders import table
-from checkup_analytics.operators import estimates, linking
+from checkup_analytics.operators import linking
 from checkup_analytics.plans import jobs
 
 
