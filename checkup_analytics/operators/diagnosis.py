@@ -221,11 +221,18 @@ def diagnose_any_abnormal(lab: DataFrame, rules: RuleTables) -> DataFrame:
     The code is reduced per (vid, period, small_category) before the category
     join, which gives the same groups with far fewer rows.
     """
+    # "The greatest code is exactly '2'" is "some code is '2' and none sorts
+    # above it"; two 0/1 maxima say that with a hash aggregate, where a text
+    # max would need a sort-based one over every routine reading.
+    code = F.col("results_discrete")
     greatest = (
         lab.join(rules.categories.select("small_category").distinct(), "small_category", "left_semi")
         .groupBy("vid", "period", "small_category")
-        .agg(F.max("results_discrete").alias("code"))
-        .filter(F.col("code") == CODE_HIGH)
+        .agg(
+            F.max(F.when(code == CODE_HIGH, 1).otherwise(0)).alias("has_high"),
+            F.max(F.when(code > CODE_HIGH, 1).otherwise(0)).alias("has_above"),
+        )
+        .filter((F.col("has_high") == 1) & (F.col("has_above") == 0))
     )
     kept = greatest.join(rules.categories, "small_category").select(
         "vid", "period", F.col("diagnose_small").alias("diagnose_name")
