@@ -113,8 +113,12 @@ def salted_left_join(facts: DataFrame, dim: DataFrame, key: str, share: float =
     partitions instead of one; the dim rows of hot keys are repeated once per
     salt (few rows: at most about 1 / share hot keys). The facts are scanned
     once and shuffled once; row multiplicities are those of a plain left join.
-    salts defaults to the session's shuffle partition count.
+    salts defaults to the session's shuffle partition count. A streaming
+    facts side is joined plainly: the sketch needs a pass over the data, and
+    a micro-batch is bounded anyway.
     """
+    if facts.isStreaming:
+        return facts.join(dim, key, "left")
     hot = hot_keys(facts, key, share)
     if not hot:
         return facts.join(dim, key, "left")

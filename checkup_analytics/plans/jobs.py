@@ -34,6 +34,7 @@ DEFAULT_WATCHLIST = ("脂肪肝", "甲状腺结节", "肺结节", "血压偏高"
 
 
 def rule_tables(t: Tables) -> diagnosis.RuleTables:
+    """The diagnosis dictionaries and rule tables of a folder, size-checked."""
     return diagnosis.RuleTables.load(t.diagnose_dict, t.test_category, t.code_dict, t.basis_group, t.judgements)
 
 
@@ -140,41 +141,49 @@ def hbv_pattern_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnose_blood_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-label blood-pressure grade per paired systolic and diastolic reading."""
     t = Tables(spark, data_dir)
     return diagnosis.diagnose_blood_pressure(t.exam_results, rule_tables(t))
 
 
 def diagnose_bmi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Body-mass-index grade per paired weight and height reading."""
     t = Tables(spark, data_dir)
     return diagnosis.diagnose_bmi(t.exam_results, rule_tables(t))
 
 
 def diagnose_psa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Abnormal prostate tumour-marker diagnosis per visit."""
     t = Tables(spark, data_dir)
     return diagnosis.diagnose_psa(t.lab_results, rule_tables(t))
 
 
 def diagnose_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded finding summaries that name a known diagnosis."""
     t = Tables(spark, data_dir)
     return diagnosis.diagnose_recorded(t.findings, rule_tables(t))
 
 
 def diagnose_any_abnormal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category diagnosis when the category's greatest result code is '2'."""
     t = Tables(spark, data_dir)
     return diagnosis.diagnose_any_abnormal(t.lab_results, rule_tables(t))
 
 
 def diagnose_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses from accepted combination signatures."""
     t = Tables(spark, data_dir)
     return diagnosis.diagnose_combination(t.lab_results, rule_tables(t))
 
 
 def diagnose_non_combination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses from accepted single-item signatures."""
     t = Tables(spark, data_dir)
     return diagnosis.diagnose_non_combination(t.lab_results, rule_tables(t))
 
 
 def diagnosis_rows(t: Tables) -> DataFrame:
+    """All seven diagnosis families over a folder's tables."""
     return diagnosis.diagnosis_fact(t.exam_results, t.lab_results, t.findings, rule_tables(t))
 
 
