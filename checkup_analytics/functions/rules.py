@@ -137,6 +137,17 @@ def bmi_grade(bmi: Column) -> Column:
     )
 
 
+def bmi_grade_gap_free(bmi: Column) -> Column:
+    """Half-open bands without gaps: below 18.5 thin, below 24 standard, below
+    28 overweight, else obese; NULL stays unlabelled."""
+    return (
+        F.when(bmi < 18.5, "偏瘦")
+        .when(bmi < 24, "标准身型")
+        .when(bmi < 28, "超重")
+        .when(bmi.isNotNull(), "肥胖")
+    )
+
+
 @dataclass(frozen=True)
 class Indicator:
     """One 0/1 column of a cohort matrix: a finding class with severity band."""

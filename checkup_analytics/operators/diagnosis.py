@@ -12,9 +12,10 @@ it is an ASCII decimal; a non-number fails every comparison.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from checkup_analytics.functions.rules import (
@@ -32,6 +33,7 @@ from checkup_analytics.functions.rules import (
     WEIGHT,
     blood_pressure_grade,
     bmi_grade,
+    bmi_grade_gap_free,
     bmi_value,
 )
 from checkup_analytics.functions.text import decimal_value
@@ -124,21 +126,28 @@ def greatest_readings(exam: DataFrame, items: list[str]) -> DataFrame:
     )
 
 
-def exam_maxima(exam: DataFrame, items: list[str] | None = None) -> DataFrame:
-    """Greatest non-NULL reading in text order per (vid, period), one column per item.
+def exam_maxima(exam: DataFrame, items: list[str] | None = None, numeric: bool = False) -> DataFrame:
+    """Greatest non-NULL reading per (vid, period), one column per item.
 
-    One scan and one aggregation serve every body-measure rule; a column is
-    NULL when the visit has no non-NULL reading of that item in the period.
+    By default the greatest in text order ('95' beats '150'), as the rules
+    are written; with numeric, the greatest ASCII-decimal value (a double,
+    NULL when the visit has no numeric reading of the item). One scan and
+    one aggregation serve every body-measure rule.
     """
     items = list(MEASURES) if items is None else items
     item = F.col("item_name_comm")
+    value = decimal_value("results") if numeric else F.col("results")
     return (
         exam.filter(item.isin(*items))
         .groupBy("vid", "period")
-        .agg(*[F.max(F.when(item == it, F.col("results"))).alias(MEASURES[it]) for it in items])
+        .agg(*[F.max(F.when(item == it, value)).alias(MEASURES[it]) for it in items])
     )
 
 
+def _as_number(maxima: DataFrame, column: str):
+    return F.col(column) if dict(maxima.dtypes)[column] == "double" else decimal_value(column)
+
+
 def pair_readings(maxima: DataFrame, first: str, second: str, same_period: bool = False) -> DataFrame:
     """Pair each (vid, period) having the first measure with each having the second, on vid.
 
@@ -148,52 +157,80 @@ def pair_readings(maxima: DataFrame, first: str, second: str, same_period: bool
     doubles. Both sides come from the same aggregate, whose shuffle Spark
     reuses.
     """
-    x = maxima.filter(F.col(first).isNotNull()).select("vid", "period", decimal_value(first).alias("x"))
+    x = maxima.filter(F.col(first).isNotNull()).select("vid", "period", _as_number(maxima, first).alias("x"))
     y = maxima.filter(F.col(second).isNotNull()).select(
-        "vid", F.col("period").alias("y_period"), decimal_value(second).alias("y")
+        "vid", F.col("period").alias("y_period"), _as_number(maxima, second).alias("y")
     )
     on = [x.vid == y.vid] + ([x.period == y.y_period] if same_period else [])
     return x.join(y, on).select(x.vid, x.period, "x", "y")
 
 
-def diagnose_blood_pressure(exam: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
-    """Grade systolic and diastolic readings into seven blood-pressure labels."""
-    return blood_pressure_from_maxima(exam_maxima(exam, [SYSTOLIC, DIASTOLIC]), rules, same_period)
+def diagnose_blood_pressure(
+    exam: DataFrame,
+    rules: RuleTables,
+    same_period: bool = False,
+    numeric: bool = False,
+    ladder: Callable[[Column, Column], Column] = blood_pressure_grade,
+) -> DataFrame:
+    """Grade systolic and diastolic readings into blood-pressure labels.
+
+    Defaults keep the rule as written: text maxima, pairs across periods and
+    the seven-line ladder where the milder grade wins. numeric takes numeric
+    maxima, same_period pairs readings of one period only, and ladder
+    replaces the grading (a function of systolic and diastolic doubles).
+    """
+    maxima = exam_maxima(exam, [SYSTOLIC, DIASTOLIC], numeric)
+    return blood_pressure_from_maxima(maxima, rules, same_period, ladder)
 
 
-def blood_pressure_from_maxima(maxima: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
+def blood_pressure_from_maxima(
+    maxima: DataFrame,
+    rules: RuleTables,
+    same_period: bool = False,
+    ladder: Callable[[Column, Column], Column] = blood_pressure_grade,
+) -> DataFrame:
     """Blood-pressure diagnosis rows from per-visit maxima (systolic, diastolic)."""
     pairs = pair_readings(maxima, "systolic", "diastolic", same_period)
-    graded = pairs.select("vid", "period", blood_pressure_grade(F.col("x"), F.col("y")).alias("diagnose_name"))
+    graded = pairs.select("vid", "period", ladder(F.col("x"), F.col("y")).alias("diagnose_name"))
     return attach_dictionary(graded.filter(F.col("diagnose_name").isNotNull()), rules.check, "left", SOURCE_EXAM)
 
 
-def diagnose_bmi(exam: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
-    """Body-mass index from weight (kg) and height (cm), in four labels."""
-    return bmi_from_maxima(exam_maxima(exam, [WEIGHT, HEIGHT]), rules, same_period)
+def diagnose_bmi(
+    exam: DataFrame, rules: RuleTables, same_period: bool = False, numeric: bool = False, gap_free: bool = False
+) -> DataFrame:
+    """Body-mass index from weight (kg) and height (cm), in four labels.
+
+    By default values in the ladder's gaps and NULL are obese, as written;
+    gap_free uses half-open bands and leaves a NULL index without a row.
+    """
+    return bmi_from_maxima(exam_maxima(exam, [WEIGHT, HEIGHT], numeric), rules, same_period, gap_free)
 
 
-def bmi_from_maxima(maxima: DataFrame, rules: RuleTables, same_period: bool = False) -> DataFrame:
+def bmi_from_maxima(maxima: DataFrame, rules: RuleTables, same_period: bool = False, gap_free: bool = False) -> DataFrame:
     """BMI diagnosis rows from per-visit maxima (weight, height)."""
     pairs = pair_readings(maxima, "weight", "height", same_period)
-    graded = pairs.select("vid", "period", bmi_grade(bmi_value(F.col("x"), F.col("y"))).alias("diagnose_name"))
-    return attach_dictionary(graded, rules.check, "left", SOURCE_EXAM)
+    grade = bmi_grade_gap_free if gap_free else bmi_grade
+    graded = pairs.select("vid", "period", grade(bmi_value(F.col("x"), F.col("y"))).alias("diagnose_name"))
+    return attach_dictionary(graded.filter(F.col("diagnose_name").isNotNull()), rules.check, "left", SOURCE_EXAM)
 
 
-def diagnose_psa(lab: DataFrame, rules: RuleTables) -> DataFrame:
+def diagnose_psa(lab: DataFrame, rules: RuleTables, numeric: bool = False) -> DataFrame:
     """Abnormal prostate marker: PSA above 10, or at least its limit with a ratio.
 
     X is the greatest PSA reading per (vid, period, normal_h); Y the greatest
-    ratio reading per (vid, period), possibly NULL but present. The limit is
-    compared as text, as the rule is written.
+    ratio reading per (vid, period), possibly NULL but present. By default X
+    is the greatest in text order and the limit is compared as text, as the
+    rule is written ('10.0' is below '4.0'); numeric uses the greatest value
+    and compares the limit as a number.
     """
     rows = lab.filter(F.col("items_name_comm").isin(PSA_ITEM, PSA_RATIO_ITEM))
-    x = (
-        rows.filter((F.col("items_name_comm") == PSA_ITEM) & F.col("results").isNotNull())
-        .groupBy("vid", "period", "normal_h")
-        .agg(F.max("results").alias("x"))
-        .withColumn("xv", decimal_value("x"))
-    )
+    psa = rows.filter((F.col("items_name_comm") == PSA_ITEM) & F.col("results").isNotNull()).groupBy("vid", "period", "normal_h")
+    if numeric:
+        x = psa.agg(F.max(decimal_value("results")).alias("xv")).withColumn("at_limit", F.col("xv") >= decimal_value("normal_h"))
+    else:
+        x = psa.agg(F.max("results").alias("x")).select(
+            "vid", "period", "normal_h", decimal_value("x").alias("xv"), (F.col("x") >= F.col("normal_h")).alias("at_limit")
+        )
     y = (
         rows.filter(F.col("items_name_comm") == PSA_RATIO_ITEM)
         .groupBy("vid", "period")
@@ -201,7 +238,7 @@ def diagnose_psa(lab: DataFrame, rules: RuleTables) -> DataFrame:
         .select("vid", decimal_value("y").alias("yv"))
     )
     xv, yv = F.col("xv"), F.col("yv")
-    hit = (xv > 10) | ((F.col("x") >= F.col("normal_h")) & (xv <= 10) & yv.isNotNull())
+    hit = (xv > 10) | (F.col("at_limit") & (xv <= 10) & yv.isNotNull())
     # The label is derived from the rule, not a literal, so the dictionary
     # join stays an equi-join instead of a constant-folded nested loop.
     label = F.when(hit, F.lit(PSA_LABEL)).alias("diagnose_name")

@@ -140,3 +140,29 @@ def test_fact_is_sum_of_families(spark, rules):
     counts = {r["family"]: r["count"] for r in tagged.groupBy("family").count().collect()}
     assert counts == {"blood_pressure": 1, "bmi": 1, "psa": 1, "recorded": 1, "combination": 1}
     assert diagnosis.diagnosis_fact(ex, lab, f, rules).count() == sum(counts.values())
+
+
+def test_numeric_option_changes_text_order_cases(spark, rules):
+    df = exam(spark, {"v": ("95", "80")}).unionByName(exam(spark, {"v": ("150", "-")}))
+    assert labels(diagnosis.diagnose_blood_pressure(df, rules)) == {"v": "血压正常"}
+    assert labels(diagnosis.diagnose_blood_pressure(df, rules, numeric=True)) == {"v": "单纯收缩期高血压"}
+    psa = psa_lab(spark, "n3", "10.0", "0.3")
+    assert diagnosis.diagnose_psa(psa, rules).count() == 0
+    assert diagnosis.diagnose_psa(psa, rules, numeric=True).count() == 1
+
+
+def test_bmi_gap_free_option(spark, rules):
+    cases = {"gap1": ("69.2", "170"), "gap2": ("80.8", "170"), "zero": ("60", "0"), "std": ("65", "170")}
+    out = labels(diagnosis.diagnose_bmi(exam(spark, cases, "体重", "身高"), rules, gap_free=True))
+    # 69.2 / 1.7^2 = 23.94 and 80.8 / 1.7^2 = 27.96 fall below the next band's start
+    assert out == {"gap1": "标准身型", "gap2": "超重", "std": "标准身型"}
+
+
+def test_ladder_is_a_parameter(spark, rules):
+    from pyspark.sql import functions as F
+
+    def two_labels(s, d):
+        return F.when((s >= 130) | (d >= 80), "高血压").otherwise("血压正常")
+
+    out = labels(diagnosis.diagnose_blood_pressure(exam(spark, {"a": ("135", "70"), "b": ("120", "70")}), rules, ladder=two_labels))
+    assert out == {"a": "高血压", "b": "血压正常"}
