@@ -75,11 +75,12 @@ def cohort_matrix(
     """0/1 indicator columns per cohort visit from its classified findings.
 
     A cohort visit without finding rows is absent; one with only other
-    findings is all zeros. The cohort is a semi-join, so repeated ids in it
-    do not repeat rows.
+    findings is all zeros. Rows are reduced per visit (map-side combined)
+    before the semi-join with the cohort, so a visit with a large share of
+    the finding rows reaches the join as one row, and repeated ids in the
+    cohort do not repeat rows.
     """
     members = cohort.select("vid").distinct()
-    rows = classified.join(members, "vid", "left_semi")
     cols = [
         F.max(
             F.when(
@@ -90,7 +91,7 @@ def cohort_matrix(
         ).alias(ind.column)
         for ind in indicators
     ]
-    return rows.groupBy("vid").agg(*cols)
+    return classified.groupBy("vid").agg(*cols).join(members, "vid", "left_semi")
 
 
 def watchlist_matches(findings: DataFrame, watchlist: Sequence[str], seed: str | None = None) -> DataFrame:
