@@ -149,20 +149,37 @@ def _as_number(maxima: DataFrame, column: str):
 
 
 def pair_readings(maxima: DataFrame, first: str, second: str, same_period: bool = False) -> DataFrame:
-    """Pair each (vid, period) having the first measure with each having the second, on vid.
+    """Pair each (vid, period) having the first measure with each having the second, per vid.
 
     Periods are ignored unless same_period; the period comes from the first
-    measure. A visit lacking either measure gives no row. Readings are read as
-    numbers before the join (x, y), so the rule after the join only compares
-    doubles. Both sides come from the same aggregate, whose shuffle Spark
-    reuses.
+    measure. A visit lacking either measure gives no row. The per-period
+    maxima of a visit (one entry per period it was measured in) are gathered
+    into one row and paired there, so pairing costs one shuffle of the
+    aggregated rows and no join. Readings are read as numbers (x, y) before
+    pairing, so the rule afterwards only compares doubles.
     """
-    x = maxima.filter(F.col(first).isNotNull()).select("vid", "period", _as_number(maxima, first).alias("x"))
-    y = maxima.filter(F.col(second).isNotNull()).select(
-        "vid", F.col("period").alias("y_period"), _as_number(maxima, second).alias("y")
+    entry = F.struct(
+        F.col("period").alias("p"),
+        F.col(first).isNotNull().alias("has_x"),
+        _as_number(maxima, first).alias("x"),
+        F.col(second).isNotNull().alias("has_y"),
+        _as_number(maxima, second).alias("y"),
+    )
+    per_visit = (
+        maxima.filter(F.col(first).isNotNull() | F.col(second).isNotNull())
+        .groupBy("vid")
+        .agg(F.collect_list(entry).alias("r"))
+    )
+    xs = F.filter("r", lambda e: e["has_x"])
+    ys = F.filter("r", lambda e: e["has_y"])
+
+    def partners(x):
+        return F.filter(ys, lambda y: y["p"] == x["p"]) if same_period else ys
+
+    pairs = F.flatten(
+        F.transform(xs, lambda x: F.transform(partners(x), lambda y: F.struct(x["p"].alias("period"), x["x"].alias("x"), y["y"].alias("y"))))
     )
-    on = [x.vid == y.vid] + ([x.period == y.y_period] if same_period else [])
-    return x.join(y, on).select(x.vid, x.period, "x", "y")
+    return per_visit.select("vid", F.explode(pairs).alias("q")).select("vid", "q.period", "q.x", "q.y")
 
 
 def diagnose_blood_pressure(
