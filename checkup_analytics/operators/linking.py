@@ -3,9 +3,10 @@
 Customer ids are linked when bookings carry them with the same id-card
 number. Components are found by label propagation on the bipartite
 (customer, card) graph: each card takes the least label of its customers,
-each customer the least label of its cards, until nothing changes. Each
-round is two grouped aggregates (combined map-side, so one card shared by
-many customers is pre-reduced per task); lineage is cut with a reliable
+each customer the least label of its cards, then follows its label's own
+label (pointer jumping), until nothing changes. Each round is two grouped
+aggregates (combined map-side, so one card shared by many customers is
+pre-reduced per task) and two joins; lineage is cut with a reliable
 checkpoint every few rounds so a lost executor recomputes little.
 """
 
@@ -26,8 +27,15 @@ def card_links(bookings: DataFrame) -> DataFrame:
     return bookings.filter(card.isNotNull() & (card != "")).select("cid", card.alias("card")).distinct()
 
 
-def connected_customers(bookings: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """One row per cid: person_id (least cid of its component) and component_size."""
+def connected_customers(bookings: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """One row per cid: person_id (least cid of its component) and component_size.
+
+    Each round hooks every customer to the least label among its cards'
+    customers, then jumps: a customer whose label is another customer takes
+    that customer's label too. Jumping halves the remaining distance to the
+    component's least id, so long chains of shared cards settle in about
+    log2(length) rounds instead of length rounds.
+    """
     spark = bookings.sparkSession
     work_root(spark)  # ensures a checkpoint folder is set
     links = card_links(bookings).persist()
@@ -36,10 +44,16 @@ def connected_customers(bookings: DataFrame, max_rounds: int = 100) -> DataFrame
     for round_no in range(1, max_rounds + 1):
         card_label = links.join(labels, "cid").groupBy("card").agg(F.min("label").alias("card_label"))
         via_cards = links.join(card_label, "card").groupBy("cid").agg(F.min("card_label").alias("via"))
-        updated = labels.join(via_cards, "cid", "left").select(
-            "cid", F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label"),
-            (F.col("via") < F.col("label")).alias("changed"),
+        hooked = labels.join(via_cards, "cid", "left").select(
+            "cid", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label")
+        )
+        parents = hooked.select(F.col("cid").alias("parent"), F.col("label").alias("parent_label"))
+        jumped = hooked.join(parents, hooked["label"] == parents["parent"], "left").select(
+            "cid",
+            F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"),
+            F.col("old"),
         )
+        updated = jumped.select("cid", "label", (F.col("label") < F.col("old")).alias("changed"))
         if round_no % CHECKPOINT_EVERY == 0:
             updated = updated.checkpoint()
         else:

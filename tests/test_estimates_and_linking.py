@@ -114,3 +114,13 @@ def test_linking_matches_union_find(spark, sf001):
     expected = union_find(pairs, nodes)
     got = {r["cid"]: (r["person_id"], r["component_size"]) for r in jobs.customer_identity_linking(spark, sf001).collect()}
     assert got == expected
+
+
+def test_linking_long_chain_settles_quickly(spark):
+    # made-up chain: customer i shares card k(i) with customer i + 1
+    n = 300
+    rows = [{"vid": f"v{i}a", "cid": f"c{i:04d}", "bz_sfzhm": f"k{i}", "status": "s", "yydjsj": "t"} for i in range(n)]
+    rows += [{"vid": f"v{i}b", "cid": f"c{i + 1:04d}", "bz_sfzhm": f"k{i}", "status": "s", "yydjsj": "t"} for i in range(n - 1)]
+    b = table(spark, "bookings", rows)
+    out = linking.connected_customers(b, max_rounds=30).collect()
+    assert len(out) == n and {(r["person_id"], r["component_size"]) for r in out} == {("c0000", n)}
