@@ -128,6 +128,13 @@ def visit_risk_features(ages: DataFrame, bookings: DataFrame, exam: DataFrame, l
     )
 
 
+def common_numeric_items(lab: DataFrame, n: int = 8) -> list[str]:
+    """The n standard item names with the most numeric readings (one small aggregate)."""
+    numeric = lab.filter(F.col("items_name_comm").isNotNull() & decimal_value("results").isNotNull())
+    top = numeric.groupBy("items_name_comm").count().orderBy(F.col("count").desc(), F.col("items_name_comm")).limit(n)
+    return [r["items_name_comm"] for r in top.collect()]
+
+
 def hypertension_labels(bp_rows: DataFrame) -> DataFrame:
     """1 for a visit with any hypertension grade, 0 for a visit graded normal or low."""
     return bp_rows.groupBy("vid").agg(
@@ -147,7 +154,10 @@ def train_risk_model(features: DataFrame, labels: DataFrame, seed: int = 11) ->
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import Imputer, StandardScaler
 
-    names = [c for c in features.columns if c != "vid"]
+    candidates = [c for c in features.columns if c != "vid"]
+    # Features without a single value cannot be imputed; one small aggregate finds them.
+    present = features.agg(*[F.count(c).alias(c) for c in candidates]).first()
+    names = [c for c in candidates if present[c] > 0]
     filled = [f"{c}_filled" for c in names]
     rows = features.join(labels, "vid").select("vid", *[F.col(c).cast("double") for c in names], "label")
     test = uniform_draw(seed, F.col("vid")) < F.lit(0.2)

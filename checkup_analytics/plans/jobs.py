@@ -282,17 +282,12 @@ def result_code_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_codes(model, lab)
 
 
-# Lab items used as risk features: the common routine chemistry items.
-RISK_LAB_ITEMS = ("空腹血糖", "总胆固醇", "甘油三酯", "尿酸", "肌酐", "谷丙转氨酶", "谷草转氨酶", "血红蛋白")
-
-
-def hypertension_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def hypertension_risk_model(spark: SparkSession, data_dir: str, n_lab_items: int = 8) -> DataFrame:
     """Hypertension probability per booked visit from age, sex, body measures
-    and lab values (held-out AUC is logged)."""
+    and the most common numeric lab values (held-out AUC is logged)."""
     t = Tables(spark, data_dir)
-    features = models.visit_risk_features(
-        reports.visit_ages(t.bookings), t.bookings, t.exam_results, t.lab_results, list(RISK_LAB_ITEMS)
-    )
+    lab_items = models.common_numeric_items(t.lab_results, n_lab_items)
+    features = models.visit_risk_features(reports.visit_ages(t.bookings), t.bookings, t.exam_results, t.lab_results, lab_items)
     labels = models.hypertension_labels(diagnosis.diagnose_blood_pressure(t.exam_results, rule_tables(t)))
     model = models.train_risk_model(features, labels)
     log.info("hypertension risk model: held-out AUC %.4f", model.held_out_auc)

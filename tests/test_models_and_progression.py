@@ -57,11 +57,15 @@ def test_risk_model(spark, sf001):
     from checkup_analytics.plans import jobs
 
     t = Tables(spark, sf001)
+    items = models.common_numeric_items(t.lab_results)
+    assert len(items) == 8
+    # an item that never occurs gives an all-NULL feature, which training leaves out
     features = models.visit_risk_features(reports.visit_ages(t.bookings), t.bookings, t.exam_results, t.lab_results,
-                                          list(jobs.RISK_LAB_ITEMS))
+                                          items + ["no such item"])
     labels = models.hypertension_labels(diagnosis.diagnose_blood_pressure(t.exam_results, jobs.rule_tables(t)))
     model = models.train_risk_model(features, labels)
     assert model.held_out_auc > 0.6
+    assert "lab_8" not in model.features
     scored = models.score_risk(model, features, labels)
     assert scored.count() == features.count() == t.bookings.filter("yysj is not null").select("vid").distinct().count()
     assert scored.filter("probability < 0 or probability > 1").count() == 0
