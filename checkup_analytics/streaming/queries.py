@@ -23,7 +23,7 @@ from checkup_analytics.streaming.sinks import append_files, change_log, read_log
 
 @dataclass(frozen=True)
 class StreamFolders:
-    """Where a streaming job keeps its output, state and checkpoint."""
+    """Where a streaming job keeps its output, change log and checkpoint."""
 
     root: str
 
