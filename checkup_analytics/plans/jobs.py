@@ -19,7 +19,7 @@ from checkup_analytics.operators import cleaning, diagnosis, estimates, findings
 from checkup_analytics.plans import incremental, loads
 from checkup_analytics.session import fresh_location
 from checkup_analytics.sources.conform import conform_source_types as conform_types
-from checkup_analytics.sources.tables import Tables, scan_month_range
+from checkup_analytics.sources.tables import Tables, cached_view, scan_month_range
 from checkup_analytics.streaming import queries as streams
 from checkup_analytics.streaming.sources import table_stream
 
@@ -289,6 +289,9 @@ def hypertension_risk_model(spark: SparkSession, data_dir: str, n_lab_items: int
     lab_items = models.common_numeric_items(t.lab_results, n_lab_items)
     features = models.visit_risk_features(reports.visit_ages(t.bookings), t.bookings, t.exam_results, t.lab_results, lab_items)
     labels = models.hypertension_labels(diagnosis.diagnose_blood_pressure(t.exam_results, rule_tables(t)))
+    # Training, the held-out check and scoring each read both: compute them once.
+    features = cached_view(features, f"risk_features_{uuid.uuid4().hex[:8]}")
+    labels = cached_view(labels, f"risk_labels_{uuid.uuid4().hex[:8]}")
     model = models.train_risk_model(features, labels)
     log.info("hypertension risk model: held-out AUC %.4f", model.held_out_auc)
     return models.score_risk(model, features, labels)
