@@ -1,13 +1,18 @@
 """Command-line runner for the check-up jobs.
 
     python -m checkup_analytics list
-    python -m checkup_analytics run JOB --data DIR [--show N]
-    python -m checkup_analytics load JOB --data DIR --target NAME --mode create|append [--location PATH]
+    python -m checkup_analytics run JOB --data DIR [--param KEY=VALUE ...] [--show N]
+    python -m checkup_analytics load JOB --data DIR --target NAME --mode create|append [--location PATH] [--param KEY=VALUE ...]
     python -m checkup_analytics diagnoses --data DIR --location PATH [--periods P1,P2]
 
 DIR is a folder of Parquet tables named after the tables (bookings.parquet,
-lab_results.parquet, ...). A load prints the target's row count afterwards;
-the diagnosis load prints the row count of each rule family.
+lab_results.parquet, ...). --param passes a job parameter (for example
+month=201606, first=201711, k=3); numbers are passed as numbers. A load
+prints the target's row count afterwards; the diagnosis load prints the row
+count of each rule family. For example, a month-named IgM panel table:
+
+    python -m checkup_analytics load igm_panel_single_month --data DIR \
+        --param month=201606 --target igm_panel_201606 --mode create
 """
 
 from __future__ import annotations
@@ -28,6 +33,22 @@ def job_names() -> list[str]:
     )
 
 
+def parse_params(pairs: list[str]) -> dict:
+    """KEY=VALUE pairs as job keyword arguments; integers and decimals become numbers,
+    except values that look like months or dates, which stay text."""
+    params = {}
+    for pair in pairs:
+        key, _, value = pair.partition("=")
+        if value.isdigit() and len(value) < 6:
+            params[key] = int(value)
+        else:
+            try:
+                params[key] = float(value) if "." in value else value
+            except ValueError:
+                params[key] = value
+    return params
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="checkup_analytics", description=__doc__.split("\n\n")[0])
     sub = parser.add_subparsers(dest="command", required=True)
@@ -36,12 +57,14 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--data", required=True)
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--param", action="append", default=[])
     load = sub.add_parser("load", help="run a job and load its result into a table")
     load.add_argument("job")
     load.add_argument("--data", required=True)
     load.add_argument("--target", required=True)
     load.add_argument("--mode", choices=["create", "append"], required=True)
     load.add_argument("--location")
+    load.add_argument("--param", action="append", default=[])
     fact = sub.add_parser("diagnoses", help="load the diagnosis fact table, partitioned by period")
     fact.add_argument("--data", required=True)
     fact.add_argument("--location", required=True)
@@ -53,9 +76,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session()
     if args.command == "run":
-        getattr(jobs, args.job)(spark, args.data).show(args.show, truncate=False)
+        getattr(jobs, args.job)(spark, args.data, **parse_params(args.param)).show(args.show, truncate=False)
     elif args.command == "load":
-        n = loads.load_table(getattr(jobs, args.job)(spark, args.data), args.target, args.mode, args.location)
+        df = getattr(jobs, args.job)(spark, args.data, **parse_params(args.param))
+        n = loads.load_table(df, args.target, args.mode, args.location)
         print(f"{args.target}: {n} rows")
     else:
         periods = args.periods.split(",") if args.periods else None
