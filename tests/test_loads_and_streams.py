@@ -170,3 +170,25 @@ def test_clean_stream_matches_batch(spark, sf001):
     out = streams.clean_lab_stream(spark, table_stream(spark, folder, "raw_results", 1, "*.parquet"), t.bookings, t.code_dict,
                                    streams.StreamFolders(fresh_location(spark, "clean")))
     assert bag(out) == bag(jobs.clean_lab_results(spark, sf001))
+
+
+def test_keyed_streams_resume_without_loss_or_repeats(spark, sf001):
+    t = Tables(spark, sf001)
+    folder = fresh_location(spark, "lab_resume")
+    # the first files arrive, the stream stops, more files arrive, it resumes
+    t.lab_results.filter("create_time < '2017-07'").repartition(2).write.parquet(folder)
+    flags_at = streams.StreamFolders(fresh_location(spark, "flags_resume"))
+    counts_at = streams.StreamFolders(fresh_location(spark, "counts_resume"))
+
+    def run():
+        lab = table_stream(spark, folder, "lab_results", files_per_trigger=1, pattern="*.parquet")
+        return streams.panel_flags_stream(spark, lab, flags_at), streams.abnormal_counts_stream(spark, lab, counts_at)
+
+    run()
+    t.lab_results.filter("create_time >= '2017-07'").repartition(3).write.mode("append").parquet(folder)
+    flags, counts = run()
+    flags_again, counts_again = run()  # nothing new: the same answer
+    assert bag(flags) == bag(flags_again) == bag(panels.hepatitis_b_panel(t.lab_results))
+    from checkup_analytics.plans import compare, sql
+    assert compare.diff(counts, sql.load("abnormal_counts_stream"), sf001) is None
+    assert bag(counts_again) == bag(counts)
