@@ -182,7 +182,11 @@ def test_keyed_streams_resume_without_loss_or_repeats(spark, sf001):
 
     def run():
         lab = table_stream(spark, folder, "lab_results", files_per_trigger=1, pattern="*.parquet")
-        return streams.panel_flags_stream(spark, lab, flags_at), streams.abnormal_counts_stream(spark, lab, counts_at)
+        # each run also snapshots its change logs, so the next run reads a snapshot plus newer epochs
+        return (
+            streams.panel_flags_stream(spark, lab, flags_at, snapshot=True),
+            streams.abnormal_counts_stream(spark, lab, counts_at, snapshot=True),
+        )
 
     run()
     t.lab_results.filter("create_time >= '2017-07'").repartition(3).write.mode("append").parquet(folder)
@@ -192,3 +196,4 @@ def test_keyed_streams_resume_without_loss_or_repeats(spark, sf001):
     from checkup_analytics.plans import compare, sql
     assert compare.diff(counts, sql.load("abnormal_counts_stream"), sf001) is None
     assert bag(counts_again) == bag(counts)
+    assert any(name.startswith("upto=") for name in os.listdir(flags_at.log.replace("file:", "") + "_snapshots"))
