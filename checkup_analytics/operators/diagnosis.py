@@ -254,12 +254,29 @@ def diagnose_psa(lab: DataFrame, rules: RuleTables, numeric: bool = False) -> Da
         .agg(F.max("results").alias("y"))
         .select("vid", decimal_value("y").alias("yv"))
     )
+    # Pair every X group with every Y group of the visit inside one row per
+    # visit (one shuffle of aggregated rows, no join).
+    none_text, none_number, none_flag = (F.lit(None).cast(t) for t in ("string", "double", "boolean"))
+    x_entry = F.struct(F.lit(True).alias("is_x"), "period", "xv", "at_limit", none_number.alias("yv"))
+    y_entry = F.struct(
+        F.lit(False).alias("is_x"), none_text.alias("period"), none_number.alias("xv"), none_flag.alias("at_limit"), "yv"
+    )
+    entries = x.select("vid", x_entry.alias("e")).unionByName(y.select("vid", y_entry.alias("e")))
+    per_visit = entries.groupBy("vid").agg(F.collect_list("e").alias("r"))
+    xs = F.filter("r", lambda e: e["is_x"])
+    ys = F.filter("r", lambda e: ~e["is_x"])
+
+    def pair(a, b):
+        return F.struct(a["period"].alias("period"), a["xv"].alias("xv"), a["at_limit"].alias("at_limit"), b["yv"].alias("yv"))
+
+    pairs = F.flatten(F.transform(xs, lambda a: F.transform(ys, lambda b: pair(a, b))))
+    paired = per_visit.select("vid", F.explode(pairs).alias("p")).select("vid", "p.period", "p.xv", "p.at_limit", "p.yv")
     xv, yv = F.col("xv"), F.col("yv")
     hit = (xv > 10) | (F.col("at_limit") & (xv <= 10) & yv.isNotNull())
     # The label is derived from the rule, not a literal, so the dictionary
     # join stays an equi-join instead of a constant-folded nested loop.
     label = F.when(hit, F.lit(PSA_LABEL)).alias("diagnose_name")
-    flagged = x.join(y, "vid").select("vid", "period", label).filter(F.col("diagnose_name").isNotNull())
+    flagged = paired.select("vid", "period", label).filter(F.col("diagnose_name").isNotNull())
     return attach_dictionary(flagged, rules.test_special, "left", SOURCE_LAB)
 
 
