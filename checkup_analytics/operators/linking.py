@@ -1,13 +1,12 @@
-"""Customer identity linking: connected components over shared id cards.
-
-Customer ids are linked when bookings carry them with the same id-card
-number. Components are found by label propagation on the bipartite
-(customer, card) graph: each card takes the least label of its customers,
-each customer the least label of its cards, then follows its label's own
-label (pointer jumping), until nothing changes. Each round is two grouped
-aggregates (combined map-side, so one card shared by many customers is
-pre-reduced per task) and two joins; lineage is cut with a reliable
-checkpoint every few rounds so a lost executor recomputes little.
+"""Connected components, and customer identity linking built on them.
+
+Components are found by alternating two star operations on the edge list:
+every node's larger neighbours are hooked to its least neighbour, then its
+smaller ones are. The edge list shrinks towards one star per component, whose
+centre is the component's least node, in about log(nodes) rounds. A round is
+made of grouped minima (combined map-side) and joins against them, so a node
+with very many edges is never gathered in one task; adaptive execution splits
+the rows of such a node in the join.
 """
 
 from __future__ import annotations
@@ -17,8 +16,43 @@ from pyspark.sql import functions as F
 
 from checkup_analytics.session import work_root
 
-# Rounds between reliable checkpoints of the labels.
-CHECKPOINT_EVERY = 3
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component) for every node of edges (two columns of one type).
+
+    The component is its least node. Edges may repeat, point either way or
+    be loops; rows with a NULL end are ignored. The rounds end when the edge
+    list no longer changes: labels only fall, so it always ends.
+    """
+    work_root(edges.sparkSession)  # ensures a checkpoint folder is set
+    a, b = edges.columns
+    pairs = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).filter(F.col("u").isNotNull() & F.col("v").isNotNull())
+    loops = pairs.filter(F.col("u") == F.col("v")).select("u").distinct()
+    stars, before = pairs.filter(F.col("u") != F.col("v")).distinct().checkpoint(), None
+    while (state := _state(stars)) != before:
+        stars, before = _small_star(_large_star(stars)).checkpoint(), state
+    leaves = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
+    centres = stars.select(F.col("v").alias("node"), F.col("v").alias("component"))
+    alone = loops.select(F.col("u").alias("node"), F.col("u").alias("component"))
+    return leaves.union(centres).union(alone).groupBy("node").agg(F.min("component").alias("component"))
+
+
+def _state(stars: DataFrame) -> tuple:
+    """A digest of an edge list without repeats."""
+    return tuple(stars.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.filter(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
+    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    hooked = down.join(least, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return hooked.union(least.select("u", F.col("m").alias("v"))).distinct()
 
 
 def card_links(bookings: DataFrame) -> DataFrame:
@@ -27,47 +61,19 @@ def card_links(bookings: DataFrame) -> DataFrame:
     return bookings.filter(card.isNotNull() & (card != "")).select("cid", card.alias("card")).distinct()
 
 
-def connected_customers(bookings: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_customers(bookings: DataFrame) -> DataFrame:
     """One row per cid: person_id (least cid of its component) and component_size.
 
-    Each round hooks every customer to the least label among its cards'
-    customers, then jumps: a customer whose label is another customer takes
-    that customer's label too. Jumping halves the remaining distance to the
-    component's least id, so long chains of shared cards settle in about
-    log2(length) rounds instead of length rounds.
+    Customers who share an id card are linked through the least customer id
+    on that card, so a card shared by many adds one link for each of them.
     """
-    spark = bookings.sparkSession
-    work_root(spark)  # ensures a checkpoint folder is set
-    links = card_links(bookings).persist()
-    labels = bookings.select("cid").distinct().withColumn("label", F.col("cid"))
-    previous = None
-    for round_no in range(1, max_rounds + 1):
-        card_label = links.join(labels, "cid").groupBy("card").agg(F.min("label").alias("card_label"))
-        via_cards = links.join(card_label, "card").groupBy("cid").agg(F.min("card_label").alias("via"))
-        hooked = labels.join(via_cards, "cid", "left").select(
-            "cid", F.col("label").alias("old"), F.least(F.col("label"), F.coalesce(F.col("via"), F.col("label"))).alias("label")
-        )
-        parents = hooked.select(F.col("cid").alias("parent"), F.col("label").alias("parent_label"))
-        jumped = hooked.join(parents, hooked["label"] == parents["parent"], "left").select(
-            "cid",
-            F.least(F.col("label"), F.coalesce(F.col("parent_label"), F.col("label"))).alias("label"),
-            F.col("old"),
-        )
-        updated = jumped.select("cid", "label", (F.col("label") < F.col("old")).alias("changed"))
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
-        else:
-            updated = updated.persist()
-        changed = updated.filter(F.col("changed")).limit(1).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select("cid", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    result = labels.join(sizes, "label").select("cid", F.col("label").alias("person_id"), "component_size")
-    links.unpersist()
-    return result
+    cards = card_links(bookings)
+    first = cards.groupBy("card").agg(F.min("cid").alias("first_cid"))
+    linked = connected_components(cards.join(first, "card").select("cid", "first_cid"))
+    people = (
+        bookings.select("cid").distinct()
+        .join(linked, F.col("cid") == F.col("node"), "left")
+        .select("cid", F.coalesce("component", "cid").alias("person_id"))
+    )
+    sizes = people.groupBy("person_id").agg(F.count(F.lit(1)).alias("component_size"))
+    return people.join(sizes, "person_id").select("cid", "person_id", "component_size")

@@ -1,13 +1,12 @@
 """Spark session set-up and the shared work folder.
 
 Jobs that must cut lineage or stage intermediate tables write under the
-folder the cluster names in ``spark.checkpoint.dir``. Only a local session
-with no such setting gets a private folder of its own.
+folder the cluster names in ``spark.checkpoint.dir``, or under the session's
+warehouse where none is named.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,28 +45,20 @@ def build_session(
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder). A local session without one gets a fresh private
-    folder, which also becomes its checkpoint folder. A cluster session
-    without one is an error: a machine-local folder is not visible to all
-    executors.
+    checkpoint folder). A session without one works in a folder under its
+    warehouse, which all executors share; that folder also becomes its
+    checkpoint folder.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if root:
-        return root.rstrip("/")
-    if not _is_local(spark):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="checkup-work-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    if not root:
+        sc.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work")
+        root = sc.getCheckpointDir()
+    return root.rstrip("/")
 
 
 def fresh_location(spark: SparkSession, name: str) -> str:

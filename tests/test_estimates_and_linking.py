@@ -122,5 +122,5 @@ def test_linking_long_chain_settles_quickly(spark):
     rows = [{"vid": f"v{i}a", "cid": f"c{i:04d}", "bz_sfzhm": f"k{i}", "status": "s", "yydjsj": "t"} for i in range(n)]
     rows += [{"vid": f"v{i}b", "cid": f"c{i + 1:04d}", "bz_sfzhm": f"k{i}", "status": "s", "yydjsj": "t"} for i in range(n - 1)]
     b = table(spark, "bookings", rows)
-    out = linking.connected_customers(b, max_rounds=30).collect()
+    out = linking.connected_customers(b).collect()
     assert len(out) == n and {(r["person_id"], r["component_size"]) for r in out} == {("c0000", n)}
