@@ -26,9 +26,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     work_root(edges.sparkSession)  # ensures a checkpoint folder is set
     a, b = edges.columns
-    pairs = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).filter(F.col("u").isNotNull() & F.col("v").isNotNull())
-    loops = pairs.filter(F.col("u") == F.col("v")).select("u").distinct()
-    stars, before = pairs.filter(F.col("u") != F.col("v")).distinct().checkpoint(), None
+    pairs = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).filter(F.col("u").isNotNull() & F.col("v").isNotNull()).distinct().checkpoint()
+    loops = pairs.filter(F.col("u") == F.col("v"))
+    stars, before = pairs.filter(F.col("u") != F.col("v")), None
     while (state := _state(stars)) != before:
         stars, before = _small_star(_large_star(stars)).checkpoint(), state
     leaves = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
