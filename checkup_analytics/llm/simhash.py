@@ -133,8 +133,10 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
             found = np.unique(np.stack([np.concatenate(a), np.concatenate(b)]), axis=1).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(found[0]), pa.array(found[1])], schema=schema)
 
-    met = ball_variants(fingerprints.select("fp").distinct(), max_bits)
-    return met.repartition("variant").sortWithinPartitions("variant").mapInArrow(verify, "a long, b long").distinct()
+    # Each fingerprint grows to many rows: keep them spread over all partitions.
+    n_parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    met = ball_variants(fingerprints.select("fp").repartition(n_parts, "fp").distinct(), max_bits)
+    return met.repartition("variant").sortWithinPartitions("variant").mapInArrow(verify, "a long, b long")
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
