@@ -21,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from checkup_analytics.llm.batches import text_batches
+
 # Labelled documents per language, and letters of their words, that are learned from.
 SAMPLE_DOCUMENTS = 100
-SAMPLE_LETTERS = 60_000
+SAMPLE_LETTERS = 30_000
 # The language of texts without letters.
 UNKNOWN = "und"
-# Documents parsed at a time.
-BATCH = 1000
+# Bytes of text parsed at a time.
+BATCH_BYTES = 3_000_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -176,7 +178,7 @@ def identify_language(documents: DataFrame, samples: tuple[tuple[str, str], ...]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _model(samples)
-        for batch in (b.slice(i, BATCH) for b in batches for i in range(0, b.num_rows, BATCH)):
+        for batch in text_batches(batches, BATCH_BYTES):
             languages, scores = model.predict(batch["text"].to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], [*rest, "lang_pred", "score"]

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from checkup_analytics.llm.batches import text_batches
 from checkup_analytics.llm.numbering import number_rows
 from checkup_analytics.session import work_root
 
@@ -31,8 +32,8 @@ CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Ends every document.
 END_ID = 0
-# Documents tokenized at a time.
-BATCH = 2500
+# Bytes of text tokenized at a time.
+BATCH_BYTES = 6_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -58,7 +59,7 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, capacity: i
         from checkup_analytics.llm.tokens import word_tokenizer
 
         encode = word_tokenizer(path).encode
-        for batch in (b.slice(i, BATCH) for b in batches for i in range(0, b.num_rows, BATCH)):
+        for batch in text_batches(batches, BATCH_BYTES):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode([t or "" for t in batch["text"].to_pylist()])):
                 ids = np.append(ids, np.uint32(END_ID)).astype("<u4")

@@ -135,7 +135,7 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Data
 
     # Each fingerprint grows to many rows: keep them spread over all partitions.
     n_parts = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = ball_variants(fingerprints.select("fp").repartition(n_parts, "fp").distinct(), max_bits)
+    met = ball_variants(fingerprints.select("fp").distinct().repartition(n_parts, "fp"), max_bits)
     return met.repartition("variant").sortWithinPartitions("variant").mapInArrow(verify, "a long, b long")
 
 

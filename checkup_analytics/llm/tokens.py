@@ -2,7 +2,7 @@
 
 Such a tokenizer splits a text into words before it merges, so a text's ids
 are its words' ids in order. A batch of texts holds few different words
-compared with its length: only these are encoded, all in one call, and their
+compared with its length: only these are encoded, many in one call, and their
 ids are then gathered into the texts with array operations.
 """
 
@@ -19,6 +19,8 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 # The tokenizer file's own split pattern.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+# The tokenizer needs much memory for each word of a call.
+WORDS_PER_CALL = 20_000
 CLOSING = ".,;:!?|"
 # Special tokens, and separators that only Python takes for white space.
 UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
@@ -63,7 +65,9 @@ class WordTokenizer:
         strings = split.flatten().dictionary_encode()
         words = [_words(s) for s in strings.dictionary.to_pylist()]
         parts = pa.array([w for ws in words for w in ws], pa.string()).dictionary_encode()
-        ids = np.array(_ids(self.single, " ".join(parts.dictionary.to_pylist())), "<u4")
+        different = parts.dictionary.to_pylist()
+        calls = (different[i:i + WORDS_PER_CALL] for i in range(0, len(different), WORDS_PER_CALL))
+        ids = np.concatenate([np.empty(0, "<u4"), *(np.array(_ids(self.single, " ".join(c)), "<u4") for c in calls)])
         ids, stops = _gather(ids, np.flatnonzero(self.ends_word[ids]) + 1, parts.indices.to_numpy())
         stops = np.append(0, stops)[np.cumsum([len(ws) for ws in words], dtype=int)]
         ids, stops = _gather(ids, stops, strings.indices.to_numpy())
