@@ -85,10 +85,13 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, n: int, seed: int) ->
             estimate = (part @ rotation(size, seed)).astype(np.float32) @ signs.T * scale
             bound = np.linalg.norm(part, axis=1)[:, None] * error
             own = part_ids[:, None] == ids
-            least = np.where(own, -np.inf, estimate - bound)
-            # At least n others reach this for sure.
-            reached = np.partition(least, -n, axis=1)[:, -n] if len(ids) > n else np.full(len(part), -np.inf)
-            for i, chosen in enumerate((estimate + bound >= reached[:, None]) & ~own):
+            estimate[own] = -np.inf
+            # The exact products of the n best estimates set what others must be able to reach.
+            first = np.argpartition(estimate, -n, axis=1)[:, -n:] if len(ids) > n else np.zeros((len(part), 0), int)
+            products = np.where(np.take_along_axis(own, first, 1), -np.inf, np.einsum("qd,qnd->qn", part, exact[first]))
+            reached = products.min(axis=1, initial=np.inf) if first.size else np.full(len(part), -np.inf)
+            slack = 1e-9 * (1 + np.abs(reached))
+            for i, chosen in enumerate((estimate + bound >= (reached - slack)[:, None]) & ~own):
                 rows = np.flatnonzero(chosen)
                 # Summed row by row, so that equal vectors score exactly alike.
                 scores = (exact[rows] * part[i]).sum(axis=1)
