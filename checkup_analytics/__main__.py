@@ -33,19 +33,25 @@ def job_names() -> list[str]:
     )
 
 
-def parse_params(pairs: list[str]) -> dict:
-    """KEY=VALUE pairs as job keyword arguments; integers and decimals become numbers,
-    except values that look like months or dates, which stay text."""
+def parse_params(job, pairs: list[str]) -> dict:
+    """KEY=VALUE pairs as keyword arguments of job, each of its default's type.
+
+    Lists are written with commas; true and false are the two truth values.
+    """
+    defaults = {n: p.default for n, p in inspect.signature(job).parameters.items()}
     params = {}
-    for pair in pairs:
-        key, _, value = pair.partition("=")
-        if value.isdigit() and len(value) < 6:
-            params[key] = int(value)
+    for key, _, value in (pair.partition("=") for pair in pairs):
+        if key not in defaults:
+            raise SystemExit(f"{job.__name__} has no parameter {key}; it has {', '.join(list(defaults)[2:]) or 'none'}")
+        default = defaults[key]
+        if isinstance(default, bool):
+            if value not in ("true", "false"):
+                raise SystemExit(f"{key} must be true or false")
+            params[key] = value == "true"
+        elif isinstance(default, (int, float)):
+            params[key] = type(default)(value)
         else:
-            try:
-                params[key] = float(value) if "." in value else value
-            except ValueError:
-                params[key] = value
+            params[key] = value.split(",") if isinstance(default, (list, tuple)) else value
     return params
 
 
@@ -76,9 +82,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session()
     if args.command == "run":
-        getattr(jobs, args.job)(spark, args.data, **parse_params(args.param)).show(args.show, truncate=False)
+        getattr(jobs, args.job)(spark, args.data, **parse_params(getattr(jobs, args.job), args.param)).show(args.show, truncate=False)
     elif args.command == "load":
-        df = getattr(jobs, args.job)(spark, args.data, **parse_params(args.param))
+        job = getattr(jobs, args.job)
+        # A load is stamped with its own time unless told otherwise.
+        now = {"run_ts": None} if "run_ts" in inspect.signature(job).parameters else {}
+        df = job(spark, args.data, **now | parse_params(getattr(jobs, args.job), args.param))
         n = loads.load_table(df, args.target, args.mode, args.location)
         print(f"{args.target}: {n} rows")
     else:

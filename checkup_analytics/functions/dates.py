@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 # yyyyMMdd, optionally followed by a time of day.
 DATE_FORMS = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{8})"
-    r"( [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+    r"( [0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
 )
 
 # Row time format used by every table, and the constant the cleaners give an

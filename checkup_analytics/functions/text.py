@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing characters U+0000..U+0020, the set that Java's
-# String.trim removes. Spark's trim() only strips spaces and leaves tabs;
-# full-width space U+3000 is deliberately kept.
-EDGE_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# The characters U+0000..U+0020, the set that Java's String.trim removes.
+# Spark's trim() only strips spaces and leaves tabs; full-width space U+3000
+# is deliberately kept.
+EDGE_CONTROLS = "".join(map(chr, range(0x21)))
 
 # An ASCII decimal: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Full-width digits, 'NaN' and '12d' are not.
@@ -29,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_controls(c: Column | str) -> Column:
     """Remove leading and trailing U+0000..U+0020 characters."""
-    return F.regexp_replace(_col(c), EDGE_CONTROLS, "")
+    return F.btrim(_col(c), F.lit(EDGE_CONTROLS))
 
 
 def decimal_value(c: Column | str) -> Column:
@@ -42,11 +42,6 @@ def decimal_value(c: Column | str) -> Column:
     return F.when(stripped.rlike(ASCII_DECIMAL), stripped.try_cast("double"))
 
 
-def is_decimal(c: Column | str) -> Column:
-    """True when the text is an ASCII decimal after stripping; NULL text gives false."""
-    return F.coalesce(strip_controls(c).rlike(ASCII_DECIMAL), F.lit(False))
-
-
 def split_findings(c: Column | str) -> Column:
     """Split a finding summary at every ',' and '，', keeping empty tokens.
 

@@ -1,13 +1,9 @@
 """Cleaners: registrations, lab results and exam results.
 
 Each cleaner is one projection over left joins. The fact side (raw readings)
-and the bookings both grow with the data. Visits that hold a large share of
-the readings (a quality-control pseudo-visit) are found with a frequent-items
-sketch and salted: their readings spread over many shuffle partitions and
-their few booking rows are repeated per salt, so no task receives a hot
-visit whole. The join itself is the planner's (a sort-merge join at scale,
-which adaptive execution may turn into a broadcast or split further). Dictionaries
-are fixed in size and broadcast after a row-count check.
+and the bookings both grow with the data and are joined by the planner;
+adaptive execution splits the readings of a visit that holds a large share of
+them (a quality-control pseudo-visit). Dictionaries are read once.
 Misses give NULL and repeated keys multiply rows; nothing is de-duplicated.
 """
 
@@ -19,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checkup_analytics.functions.dates import UNBOOKED_TIME, age_at, load_stamp, period_label
-from checkup_analytics.operators.lookups import checked_broadcast, code_dictionary, salted_left_join
+from checkup_analytics.operators.lookups import code_dictionary
+from checkup_analytics.session import work_root
 
 REGISTRATION_COLUMNS = [
     "clean_date", "id_card", "department", "company_code", "vid", "cid", "name", "sex", "birth_date",
@@ -80,27 +77,22 @@ class CleaningDictionaries:
 
     @classmethod
     def from_code_dict(cls, code_dict: DataFrame) -> "CleaningDictionaries":
-        frames = checked_broadcast(
-            {
-                "result": code_dictionary(code_dict, "result").select(
-                    F.col("code").alias("init_results"), F.col("code_comm").alias("init_result_comm")
-                ),
-                "item": code_dictionary(code_dict, "item").select(
-                    F.col("code").alias("field_comment"), F.col("code_comm").alias("field_comm")
-                ),
-                "unit": code_dictionary(code_dict, "unit").select(
-                    F.col("code").alias("dw"), F.col("code_comm").alias("unit_comm")
-                ),
-            },
-            sources={"code_dict": code_dict},
+        """All three from one pass over code_dict, kept as a checkpoint."""
+        work_root(code_dict.sparkSession)  # ensures a checkpoint folder is set
+        entries = code_dict.filter(F.col("kind").isin("result", "item", "unit")).checkpoint()
+
+        def lookup(kind: str, key: str, value: str) -> DataFrame:
+            return code_dictionary(entries, kind).select(F.col("code").alias(key), F.col("code_comm").alias(value))
+
+        return cls(
+            lookup("result", "init_results", "init_result_comm"), lookup("item", "field_comment", "field_comm"), lookup("unit", "dw", "unit_comm")
         )
-        return cls(frames["result"], frames["item"], frames["unit"])
 
 
 def _standardised(raw: DataFrame, bookings: DataFrame, dicts: CleaningDictionaries) -> DataFrame:
     booked = bookings.select("vid", "yysj")
     return (
-        salted_left_join(raw, booked, "vid")
+        raw.join(booked, "vid", "left")
         .join(dicts.results, "init_results", "left")
         .join(dicts.items, "field_comment", "left")
         .join(dicts.units, "dw", "left")

@@ -37,7 +37,7 @@ from checkup_analytics.functions.rules import (
     bmi_value,
 )
 from checkup_analytics.functions.text import decimal_value
-from checkup_analytics.operators.lookups import checked_broadcast, code_dictionary
+from checkup_analytics.operators.lookups import code_dictionary
 
 DIAGNOSIS_COLUMNS = [
     "vid", "diagnose_id", "diagnose_name", "flag", "period", "source_type", "part", "small_classify",
@@ -73,29 +73,19 @@ class RuleTables:
                 d = d.filter(F.col("type") == SPECIAL_TYPE)
             return d.select(F.col("name").alias("diagnose_name"), F.col("id").alias("diagnose_id"), *DICTIONARY_ATTRIBUTES)
 
-        frames = checked_broadcast(
-            {
-                "check": dictionary("check"),
-                "test": dictionary("test"),
-                "test_special": dictionary("test", special=True),
-                "origin": dictionary("origin"),
-                # Repeated category rows fall in the same group and cannot change its max.
-                "categories": test_category.filter(F.col("type") != SPECIAL_TYPE)
-                .select("small_category", "diagnose_small")
-                .distinct(),
-                "rule_items": code_dictionary(code_dict, "test_item").select(F.col("code").alias("items_name_comm")).distinct(),
-                "basis": basis_group.select("group_id", "sort", "basic", "diagnose_name", "is_combination"),
-                "judgements": judgements.select("diagnose_name", "item_names", "result"),
-            },
-            sources={
-                "diagnose_dict": diagnose_dict,
-                "test_category": test_category,
-                "code_dict": code_dict,
-                "basis_group": basis_group,
-                "judgements": judgements,
-            },
+        return cls(
+            check=dictionary("check"),
+            test=dictionary("test"),
+            test_special=dictionary("test", special=True),
+            origin=dictionary("origin"),
+            # Repeated category rows fall in the same group and cannot change its max.
+            categories=test_category.filter(F.col("type") != SPECIAL_TYPE)
+            .select("small_category", "diagnose_small")
+            .distinct(),
+            rule_items=code_dictionary(code_dict, "test_item").select(F.col("code").alias("items_name_comm")).distinct(),
+            basis=basis_group.select("group_id", "sort", "basic", "diagnose_name", "is_combination"),
+            judgements=judgements.select("diagnose_name", "item_names", "result"),
         )
-        return cls(**frames)
 
 
 def attach_dictionary(rows: DataFrame, dictionary: DataFrame, how: str, source_type: int) -> DataFrame:
@@ -117,15 +107,6 @@ def attach_dictionary(rows: DataFrame, dictionary: DataFrame, how: str, source_t
 MEASURES = {SYSTOLIC: "systolic", DIASTOLIC: "diastolic", WEIGHT: "weight", HEIGHT: "height"}
 
 
-def greatest_readings(exam: DataFrame, items: list[str]) -> DataFrame:
-    """Greatest non-NULL reading in text order per (vid, period, item), long form."""
-    return (
-        exam.filter(F.col("item_name_comm").isin(*items) & F.col("results").isNotNull())
-        .groupBy("vid", "period", "item_name_comm")
-        .agg(F.max("results").alias("reading"))
-    )
-
-
 def exam_maxima(exam: DataFrame, items: list[str] | None = None, numeric: bool = False) -> DataFrame:
     """Greatest non-NULL reading per (vid, period), one column per item.
 
@@ -152,34 +133,16 @@ def pair_readings(maxima: DataFrame, first: str, second: str, same_period: bool
     """Pair each (vid, period) having the first measure with each having the second, per vid.
 
     Periods are ignored unless same_period; the period comes from the first
-    measure. A visit lacking either measure gives no row. The per-period
-    maxima of a visit (one entry per period it was measured in) are gathered
-    into one row and paired there, so pairing costs one shuffle of the
-    aggregated rows and no join. Readings are read as numbers (x, y) before
-    pairing, so the rule afterwards only compares doubles.
+    measure. A visit lacking either measure gives no row. Both sides are
+    reduced to one row per visit and period before they meet in a join, which
+    adaptive execution can split for a visit with very many periods. Readings
+    become numbers (x, y), so the rule afterwards only compares doubles.
     """
-    entry = F.struct(
-        F.col("period").alias("p"),
-        F.col(first).isNotNull().alias("has_x"),
-        _as_number(maxima, first).alias("x"),
-        F.col(second).isNotNull().alias("has_y"),
-        _as_number(maxima, second).alias("y"),
-    )
-    per_visit = (
-        maxima.filter(F.col(first).isNotNull() | F.col(second).isNotNull())
-        .groupBy("vid")
-        .agg(F.collect_list(entry).alias("r"))
-    )
-    xs = F.filter("r", lambda e: e["has_x"])
-    ys = F.filter("r", lambda e: e["has_y"])
-
-    def partners(x):
-        return F.filter(ys, lambda y: y["p"] == x["p"]) if same_period else ys
-
-    pairs = F.flatten(
-        F.transform(xs, lambda x: F.transform(partners(x), lambda y: F.struct(x["p"].alias("period"), x["x"].alias("x"), y["y"].alias("y"))))
-    )
-    return per_visit.select("vid", F.explode(pairs).alias("q")).select("vid", "q.period", "q.x", "q.y")
+    xs = maxima.filter(F.col(first).isNotNull()).select("vid", "period", _as_number(maxima, first).alias("x"))
+    ys = maxima.filter(F.col(second).isNotNull()).select("vid", "period", _as_number(maxima, second).alias("y"))
+    if same_period:
+        return xs.join(ys, ["vid", "period"])
+    return xs.join(ys.drop("period"), "vid")
 
 
 def diagnose_blood_pressure(
@@ -254,29 +217,17 @@ def diagnose_psa(lab: DataFrame, rules: RuleTables, numeric: bool = False) -> Da
         .agg(F.max("results").alias("y"))
         .select("vid", decimal_value("y").alias("yv"))
     )
-    # Pair every X group with every Y group of the visit inside one row per
-    # visit (one shuffle of aggregated rows, no join).
-    none_text, none_number, none_flag = (F.lit(None).cast(t) for t in ("string", "double", "boolean"))
-    x_entry = F.struct(F.lit(True).alias("is_x"), "period", "xv", "at_limit", none_number.alias("yv"))
-    y_entry = F.struct(
-        F.lit(False).alias("is_x"), none_text.alias("period"), none_number.alias("xv"), none_flag.alias("at_limit"), "yv"
-    )
-    entries = x.select("vid", x_entry.alias("e")).unionByName(y.select("vid", y_entry.alias("e")))
-    per_visit = entries.groupBy("vid").agg(F.collect_list("e").alias("r"))
-    xs = F.filter("r", lambda e: e["is_x"])
-    ys = F.filter("r", lambda e: ~e["is_x"])
-
-    def pair(a, b):
-        return F.struct(a["period"].alias("period"), a["xv"].alias("xv"), a["at_limit"].alias("at_limit"), b["yv"].alias("yv"))
-
-    pairs = F.flatten(F.transform(xs, lambda a: F.transform(ys, lambda b: pair(a, b))))
-    paired = per_visit.select("vid", F.explode(pairs).alias("p")).select("vid", "p.period", "p.xv", "p.at_limit", "p.yv")
-    xv, yv = F.col("xv"), F.col("yv")
-    hit = (xv > 10) | (F.col("at_limit") & (xv <= 10) & yv.isNotNull())
+    # A hit repeats for every ratio group of the visit that completes it, so
+    # their numbers are all that is needed of them.
+    ratios = y.groupBy("vid").agg(F.count(F.lit(1)).alias("n_all"), F.count("yv").alias("n_numeric"))
+    paired = x.join(ratios, "vid")
+    xv = F.col("xv")
+    repeats = F.when(xv > 10, F.col("n_all")).when(F.col("at_limit") & (xv <= 10), F.col("n_numeric"))
+    hits = paired.withColumn("_n", repeats).filter(F.col("_n") > 0).withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))))
     # The label is derived from the rule, not a literal, so the dictionary
     # join stays an equi-join instead of a constant-folded nested loop.
-    label = F.when(hit, F.lit(PSA_LABEL)).alias("diagnose_name")
-    flagged = paired.select("vid", "period", label).filter(F.col("diagnose_name").isNotNull())
+    label = F.when(F.col("_i") > 0, F.lit(PSA_LABEL)).alias("diagnose_name")
+    flagged = hits.select("vid", "period", label).filter(F.col("diagnose_name").isNotNull())
     return attach_dictionary(flagged, rules.test_special, "left", SOURCE_LAB)
 
 
@@ -361,8 +312,8 @@ FAMILY_NAMES = ("blood_pressure", "bmi", "psa", "recorded", "any_abnormal", "com
 
 def family_rows(exam: DataFrame, lab: DataFrame, findings: DataFrame, rules: RuleTables) -> dict[str, DataFrame]:
     """The seven families' rows. The exam maxima feed both body-measure
-    families and one signature aggregate feeds both signature families, so
-    each is computed once per plan."""
+    families and one signature aggregate feeds both signature families; equal
+    exchanges of them are reused."""
     maxima = exam_maxima(exam)
     signatures = rule_signatures(lab, rules, None)
     return {

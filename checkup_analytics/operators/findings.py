@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from checkup_analytics.functions.arrays import combinations
 from checkup_analytics.functions.rules import COHORT_INDICATORS, Indicator
 from checkup_analytics.functions.text import finding_terms, split_findings
-from checkup_analytics.operators.lookups import checked_broadcast
 
 CLASS_COLUMNS = [
     "first_level_classify", "second_level_classify", "diagnose_result_comm_comm", "severity", "system", "sex",
@@ -49,7 +48,7 @@ def classify_findings(findings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     and the taxonomy columns of the entry whose diagnose equals the token
     exactly; a miss gives NULLs, a repeated entry multiplies rows.
     """
-    lookup = checked_broadcast({"taxonomy": taxonomy_lookup(taxonomy)})["taxonomy"]
+    lookup = taxonomy_lookup(taxonomy)
     tokens = findings.select(
         *findings.columns, F.explode(split_findings("diagnose_result_comm")).alias("sub_diagnose_result_comm")
     )
@@ -60,7 +59,7 @@ def classify_findings(findings: DataFrame, taxonomy: DataFrame) -> DataFrame:
 
 def unclassified_tokens(findings: DataFrame, taxonomy: DataFrame) -> DataFrame:
     """Tokens that no taxonomy entry names, with occurrences and visits."""
-    known = checked_broadcast({"known": taxonomy.select(F.col("diagnose").alias("token")).distinct()})["known"]
+    known = taxonomy.select(F.col("diagnose").alias("token")).distinct()
     tokens = finding_tokens(findings.select("vid", "diagnose_result_comm"))
     return (
         tokens.join(known, "token", "left_anti")

@@ -1,68 +1,15 @@
-"""Dictionary lookups and size-checked broadcasts.
+"""Filtered dictionaries for lookups.
 
-Dictionaries and rule tables have a fixed size, so they can be broadcast to
-every task and joined without shuffling the large fact side. The size is
-checked, not assumed: a dictionary above the row bound is joined by the
-planner's own choice (sort-merge beyond ``autoBroadcastJoinThreshold``).
+Whether a dictionary is broadcast is the planner's choice: it knows the
+measured size of each side, and adaptive execution revises the choice with
+run-time sizes.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dictionary, in rows, that is broadcast by hint.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-# Row counts already taken in this process, keyed by the session's
-# application, the plan and the exact files it reads.
-_COUNTED: dict[tuple, int] = {}
-
-
-def _file_key(df: DataFrame) -> tuple | None:
-    files = df.inputFiles()
-    if not files:
-        return None
-    return (df.sparkSession.sparkContext.applicationId, df.semanticHash(), tuple(sorted(files)))
-
-
-def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
-    """Row counts of several dictionary tables, counted together in one job.
-
-    A table that reads a set of files already counted in this application
-    is not counted again (dictionaries are shared by many jobs of a run).
-    """
-    keys = {name: _file_key(df) for name, df in frames.items()}
-    todo = {n: df for n, df in frames.items() if keys[n] is None or keys[n] not in _COUNTED}
-    counts = {n: _COUNTED[keys[n]] for n in frames if n not in todo}
-    if todo:
-        parts = [df.select(F.lit(name).alias("t")) for name, df in todo.items()]
-        found = {r["t"]: r["count"] for r in reduce(DataFrame.unionByName, parts).groupBy("t").count().collect()}
-        for name in todo:
-            counts[name] = found.get(name, 0)
-            if keys[name] is not None:
-                _COUNTED[keys[name]] = counts[name]
-    return counts
-
-
-def checked_broadcast(
-    frames: dict[str, DataFrame], bound: int = BROADCAST_MAX_ROWS, sources: dict[str, DataFrame] | None = None
-) -> dict[str, DataFrame]:
-    """Hint frames for broadcast when their row counts are proven at most bound.
-
-    With sources, the frames are filters, projections or de-duplications of
-    those tables, so the sources' counts bound theirs and only the sources
-    are counted: all frames are hinted when every source is within bound.
-    """
-    if sources is not None:
-        small = all(n <= bound for n in row_counts(sources).values())
-        return {n: (F.broadcast(df) if small else df) for n, df in frames.items()}
-    counts = row_counts(frames)
-    return {n: (F.broadcast(df) if counts[n] <= bound else df) for n, df in frames.items()}
-
 
 def code_dictionary(code_dict: DataFrame, kind: str) -> DataFrame:
     """One kind of cleaning dictionary, filtered as the cleaners use it.
@@ -77,56 +24,3 @@ def code_dictionary(code_dict: DataFrame, kind: str) -> DataFrame:
     elif kind == "result":
         d = d.filter(F.col("code").isNotNull() & F.col("code_comm").isNotNull())
     return d.select("code", "code_comm")
-
-
-def diagnosis_dictionary(diagnose_dict: DataFrame, dist: str, special_only: bool = False) -> DataFrame:
-    """The diagnosis dictionary of one family ('check', 'test' or 'origin').
-
-    special_only keeps labels whose type is the special-rule marker.
-    """
-    d = diagnose_dict.filter(F.col("dist") == dist)
-    if special_only:
-        d = d.filter(F.col("type") == "特殊")
-    return d
-
-
-# Share of the fact rows above which one key is handled as a hot key.
-HOT_KEY_SHARE = 0.01
-
-
-def hot_keys(facts: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> list:
-    """Keys that may hold at least ``share`` of the rows (frequent-items sketch).
-
-    One distributed pass over the key column; the sketch returns at most
-    about 1 / share candidates and may include a few keys below the share,
-    which is harmless where the result only routes rows.
-    """
-    found = facts.select(key).stat.freqItems([key], support=share).first()
-    return [k for k in (found[0] if found else []) if k is not None]
-
-
-def salted_left_join(facts: DataFrame, dim: DataFrame, key: str, share: float = HOT_KEY_SHARE, salts: int | None = None) -> DataFrame:
-    """facts LEFT JOIN dim on key, with hot keys salted.
-
-    Rows of a hot key (one that may hold a large share of all rows) get a
-    salt from a hash of the row, so they spread over ``salts`` shuffle
-    partitions instead of one; the dim rows of hot keys are repeated once per
-    salt (few rows: at most about 1 / share hot keys). The facts are scanned
-    once and shuffled once; row multiplicities are those of a plain left join.
-    salts defaults to the session's shuffle partition count. A streaming
-    facts side is joined plainly: the sketch needs a pass over the data, and
-    a micro-batch is bounded anyway.
-    """
-    if facts.isStreaming:
-        return facts.join(dim, key, "left")
-    hot = hot_keys(facts, key, share)
-    if not hot:
-        return facts.join(dim, key, "left")
-    if salts is None:
-        salts = max(2, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    in_hot = F.col(key).isin(*hot)
-    salt = F.when(in_hot, F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(salts))).otherwise(F.lit(0))
-    every_salt = F.when(in_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    salted_facts = facts.withColumn("_salt", salt.cast("long"))
-    salted_dim = dim.withColumn("_salt", F.explode(every_salt.cast("array<long>")))
-    return salted_facts.join(salted_dim, [key, "_salt"], "left").drop("_salt")

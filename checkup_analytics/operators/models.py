@@ -128,11 +128,10 @@ def visit_risk_features(ages: DataFrame, bookings: DataFrame, exam: DataFrame, l
     )
 
 
-def common_numeric_items(lab: DataFrame, n: int = 8) -> list[str]:
-    """The n standard item names with the most numeric readings (one small aggregate)."""
+def numeric_items(lab: DataFrame) -> list[str]:
+    """All standard item names with numeric readings, in order (one small aggregate)."""
     numeric = lab.filter(F.col("items_name_comm").isNotNull() & decimal_value("results").isNotNull())
-    top = numeric.groupBy("items_name_comm").count().orderBy(F.col("count").desc(), F.col("items_name_comm")).limit(n)
-    return [r["items_name_comm"] for r in top.collect()]
+    return sorted(r["items_name_comm"] for r in numeric.select("items_name_comm").distinct().collect())
 
 
 def hypertension_labels(bp_rows: DataFrame) -> DataFrame:
@@ -219,11 +218,11 @@ def class_indicators(classified: DataFrame, cohort: DataFrame, classes: list[str
     return rows.groupBy("vid").agg(*[F.max(F.when(cls == c, 1.0).otherwise(0.0)).alias(f"c{i}") for i, c in enumerate(classes)])
 
 
-def profile_clusters(indicators: DataFrame, classes: list[str], k: int = 6, seed: int = 11, top: int = 5) -> tuple[DataFrame, DataFrame]:
+def profile_clusters(indicators: DataFrame, classes: list[str], k: int = 6, seed: int = 11) -> tuple[DataFrame, DataFrame]:
     """k-means over indicator vectors. Returns (visit assignments, cluster profiles).
 
-    A profile lists the cluster's visits and its most common classes with the
-    share of its visits that have each.
+    The profiles have a row for each cluster and class: the cluster's visits
+    and the share of them that have the class.
     """
     from pyspark.ml.clustering import KMeans
 
@@ -233,7 +232,5 @@ def profile_clusters(indicators: DataFrame, classes: list[str], k: int = 6, seed
     assigned = model.transform(vectors).select("vid", "cluster", *cols)
     shares = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_visits"), *[F.avg(c).alias(c) for c in cols])
     pairs = F.array(*[F.struct(F.col(c).alias("share"), F.lit(name).alias("class")) for c, name in zip(cols, classes)])
-    ranked = F.slice(F.reverse(F.array_sort(pairs)), 1, top)
-    profile = F.concat_ws(",", F.transform(ranked, lambda p: F.concat(p["class"], F.lit(":"), F.format_number(p["share"], 2))))
-    profiles = shares.select(F.col("cluster").cast("int").alias("cluster"), "n_visits", profile.alias("profile"))
+    profiles = shares.select(F.col("cluster").cast("int").alias("cluster"), "n_visits", F.inline(pairs)).select("cluster", "n_visits", "class", "share")
     return assigned.select("vid", F.col("cluster").cast("int").alias("cluster")), profiles

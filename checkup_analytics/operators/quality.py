@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from checkup_analytics.functions.dates import date_key
 from checkup_analytics.functions.rules import CODE_HIGH, CODE_LOW
-from checkup_analytics.functions.text import decimal_value, strip_controls
+from checkup_analytics.functions.text import decimal_value
 from checkup_analytics.operators.lookups import code_dictionary
 
 
@@ -74,7 +74,7 @@ def registration_quality_report(bookings: DataFrame) -> DataFrame:
     """
     groups = bookings.groupBy(*bookings.columns).agg(F.count(F.lit(1)).alias("c"))
     birth, booked = F.col("cust_csrq"), F.col("yysj")
-    blank = birth.isNotNull() & (strip_controls(birth) == "")
+    blank = birth.isNotNull() & ~birth.rlike(r"[^\s\p{Z}\x00-\x20]")
     junk = birth.isNotNull() & ~blank & date_key(birth).isNull()
     after = date_key(birth) > date_key(booked)
 

@@ -178,8 +178,9 @@ def blood_pressure_progression(bookings: DataFrame, bp_rows: DataFrame) -> DataF
 
     A visit's grade is its highest-ranked blood-pressure label and its period
     the earliest period of those rows; visits are ordered per customer by
-    earliest booking time, then period, then vid. The window runs over one
-    row per graded visit, not over readings.
+    earliest booking time, then period, then vid. Windows run over the visits of
+    one customer and year; the last visit of each year is then carried into the
+    customer's next one.
     """
     rank = F.create_map(*[x for k, v in BLOOD_PRESSURE_RANK.items() for x in (F.lit(k), F.lit(v))])
     graded = bp_rows.select("vid", "period", "diagnose_name", rank[F.col("diagnose_name")].alias("rank"))
@@ -190,9 +191,19 @@ def blood_pressure_progression(bookings: DataFrame, bp_rows: DataFrame) -> DataF
     visits = per_visit.join(booked, "vid").select(
         "cid", "vid", "period", "book_time", F.col("g.diagnose_name").alias("grade"), F.col("g.rank").alias("rank")
     )
-    w = Window.partitionBy("cid").orderBy(F.col("book_time").asc_nulls_last(), "period", "vid")
-    prev_rank, prev_grade, prev_vid = F.lag("rank").over(w), F.lag("grade").over(w), F.lag("vid").over(w)
-    with_prev = visits.select("*", prev_rank.alias("prev_rank"), prev_grade.alias("previous_grade"), prev_vid.alias("previous_vid"))
+    # Unbooked times come last, so their year sorts after all others.
+    visits = visits.withColumn("year", F.coalesce(F.substring("book_time", 1, 4), F.lit("\uffff")))
+    order = [F.col("book_time").asc_nulls_last(), "period", "vid"]
+    visit = F.struct("rank", "grade", "vid")
+    in_year = Window.partitionBy("cid", "year").orderBy(*order)
+    ordered = visits.select("*", F.lag(visit).over(in_year).alias("previous"), F.lead("vid").over(in_year).isNull().alias("is_last"))
+    carried = (
+        ordered.filter("is_last")
+        .select("cid", "year", F.lag(visit).over(Window.partitionBy("cid").orderBy("year")).alias("carried"))
+    )
+    with_prev = ordered.join(carried, ["cid", "year"]).withColumn("previous", F.coalesce("previous", "carried")).select(
+        "*", F.col("previous.rank").alias("prev_rank"), F.col("previous.grade").alias("previous_grade"), F.col("previous.vid").alias("previous_vid")
+    )
     change = (
         F.when(F.col("previous_vid").isNull(), "first")
         .when(F.col("rank") > F.col("prev_rank"), "up")

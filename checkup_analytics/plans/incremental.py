@@ -1,17 +1,16 @@
 """Incremental loads: apply batches of new rows to a partitioned state table.
 
-Each batch rewrites only the partitions it touches, with dynamic partition
-overwrite: the job stages its output and swaps in the touched partitions at
-commit, after every task has read the old files, so a failed batch leaves
-the state as it was and a lost executor re-reads only that batch and those
-partitions. A progress table in the same shared folder records applied
-batches; a restart skips them and resumes at the first unapplied batch.
-Every merge is idempotent, so a batch applied twice (a stop between the
-write and its record) changes nothing.
+Each batch writes the partitions it touches, merged with their stored rows,
+to a new folder, and then records the batch with the folder that now holds
+each of these partitions. Readers follow the record, so the old data stays
+readable until the new data counts: a stop between the two loses nothing, and
+a restart applies that batch again from the old data. A restart skips recorded
+batches. Folders that no record needs any more are left for retention.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
@@ -19,27 +18,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from checkup_analytics.functions.dates import month_of
+from checkup_analytics.functions.dates import month_bounds, month_of
 from checkup_analytics.operators.panels import PANEL_KEYS, hbv_flag, hepatitis_b_rows, marker_masks
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
-def _read_or_none(spark: SparkSession, location: str, schema: StructType) -> DataFrame | None:
+LOG_SCHEMA = "batch_id string, written string, value string, number long"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _log(spark: SparkSession, location: str) -> DataFrame:
+    """What each applied batch wrote: (batch_id, folder, partition value, batch number)."""
     try:
-        return spark.read.schema(schema).parquet(location)
+        return spark.read.schema(LOG_SCHEMA).parquet(f"{location.rstrip('/')}/_applied")
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def applied_batches(spark: SparkSession, log_location: str) -> set[str]:
+def applied_batches(spark: SparkSession, location: str) -> set[str]:
     """Batch ids recorded as applied."""
-    log = _read_or_none(spark, log_location, StructType([StructField("batch_id", StringType())]))
-    return set() if log is None else {r["batch_id"] for r in log.collect()}
+    return {r["batch_id"] for r in _log(spark, location).select("batch_id").distinct().collect()}
+
+
+def record_batch(spark: SparkSession, location: str, batch_id: str, written: str, values: list[str | None], number: int) -> None:
+    """Make a batch count: its partitions are read from the folder written from now on."""
+    rows = [(batch_id, written, v, number) for v in values] or [(batch_id, None, None, number)]
+    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/_applied")
 
 
-def record_batch(spark: SparkSession, log_location: str, batch_id: str) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id string").write.mode("append").parquet(log_location)
+def read_state(spark: SparkSession, location: str, schema: StructType, partition: str, values: list[str | None] | None = None) -> DataFrame:
+    """The stored rows, of all partitions or of those with the given values.
+
+    Only the folders that hold these partitions are read.
+    """
+    log = _log(spark, location).filter(F.col("written").isNotNull())
+    current = log.groupBy("value").agg(F.max_by("written", "number").alias("written"))
+    wanted = None if values is None else set(values)
+    paths = [
+        f"{r['written']}/{partition}={NULL_PARTITION if r['value'] is None else r['value']}"
+        for r in current.collect() if wanted is None or r["value"] in wanted
+    ]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rest = StructType([f for f in schema if f.name != partition])
+    kind = schema[partition].dataType
+    # Each path lies in a folder of its own batch, so the value is read off it.
+    value = F.regexp_extract(F.col("_metadata.file_path"), f"/{partition}=([^/]*)/[^/]*$", 1)
+    rows = spark.read.schema(rest).parquet(*paths).withColumn(partition, F.when(value != NULL_PARTITION, value).cast(kind))
+    return rows.select(*schema.fieldNames())
 
 
 def apply_batches(
@@ -53,33 +80,21 @@ def apply_batches(
     """Apply (batch_id, rows) in order to the state table at location.
 
     merge(existing rows of the touched partitions, batch rows) returns the
-    new rows of those partitions, with the partition column. Returns the
-    state table after the last batch.
+    new rows of those partitions, with the partition column. Partition values
+    are numbers or plain labels. Returns the state table after the last batch.
     """
-    log_location = f"{location.rstrip('/')}_applied"
-    done = applied_batches(spark, log_location)
+    done = applied_batches(spark, location)
     for batch_id, rows in batches:
         if batch_id in done:
             continue
-        state = _read_or_none(spark, location, schema)
-        if state is None:
-            existing = spark.createDataFrame([], schema)
-        else:
-            # Only the partitions the batch touches: a semi-join on the
-            # partition column, which dynamic partition pruning turns into a
-            # scan of just those partitions.
-            touched = rows.select(F.col(partition).alias("_touched")).distinct()
-            existing = state.join(touched, state[partition].eqNullSafe(touched["_touched"]), "left_semi")
-        (
-            merge(existing, rows)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
-            .parquet(location)
-        )
-        record_batch(spark, log_location, batch_id)
-    state = _read_or_none(spark, location, schema)
-    return state if state is not None else spark.createDataFrame([], schema)
+        touched = [r[0] for r in rows.select(F.col(partition).cast("string")).distinct().collect()]
+        written = f"{location.rstrip('/')}/batch-{uuid.uuid4().hex[:12]}"
+        if touched:
+            existing = read_state(spark, location, schema, partition, touched)
+            merge(existing, rows).write.partitionBy(partition).parquet(written)
+        done.add(batch_id)
+        record_batch(spark, location, batch_id, written, touched, len(done))
+    return read_state(spark, location, schema, partition)
 
 
 def monthly_batches(df: DataFrame, time_column: str = "create_time") -> list[tuple[str, DataFrame]]:
@@ -89,7 +104,10 @@ def monthly_batches(df: DataFrame, time_column: str = "create_time") -> list[tup
     """
     month = month_of(F.substring(time_column, 1, 10))
     months = sorted(r[0] for r in df.select(month.alias("m")).distinct().collect() if r[0] is not None)
-    batches = [(m, df.filter(month == m)) for m in months]
+    time = F.col(time_column)
+    # The text bounds reach the scan; the month keeps the batch exact.
+    bounds = {m: month_bounds(m, m) for m in months}
+    batches = [(m, df.filter((time >= bounds[m][0]) & (time < bounds[m][1]) & (month == m))) for m in months]
     unmonthed = df.filter(month.isNull())
     batches.append(("undated", unmonthed))
     return batches

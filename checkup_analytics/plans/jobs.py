@@ -208,7 +208,7 @@ def load_diagnosis_fact(spark: SparkSession, data_dir: str, location: str, perio
     tagged.write.parquet(stage)
     staged = spark.read.schema(tagged.schema).parquet(stage)
     counts = {r["family"]: r["count"] for r in staged.groupBy("family").count().collect()}
-    loads.load_partitioned(staged.drop("family"), location)
+    loads.load_partitioned(staged.drop("family"), location, periods=periods)
     return {name: counts.get(name, 0) for name in diagnosis.FAMILY_NAMES}
 
 
@@ -282,11 +282,11 @@ def result_code_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.predict_codes(model, lab)
 
 
-def hypertension_risk_model(spark: SparkSession, data_dir: str, n_lab_items: int = 8) -> DataFrame:
+def hypertension_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hypertension probability per booked visit from age, sex, body measures
-    and the most common numeric lab values (held-out AUC is logged)."""
+    and all numeric lab values (held-out AUC is logged)."""
     t = Tables(spark, data_dir)
-    lab_items = models.common_numeric_items(t.lab_results, n_lab_items)
+    lab_items = models.numeric_items(t.lab_results)
     features = models.visit_risk_features(reports.visit_ages(t.bookings), t.bookings, t.exam_results, t.lab_results, lab_items)
     labels = models.hypertension_labels(diagnosis.diagnose_blood_pressure(t.exam_results, rule_tables(t)))
     # Training, the held-out check and scoring each read both: compute them once.
@@ -395,8 +395,9 @@ def create_target_once(spark: SparkSession, data_dir: str) -> DataFrame:
     loads.load_table(cleaning.clean_registrations(bookings, DEFAULT_RUN_TS), name, "create", location)
     try:
         loads.load_table(cleaning.clean_registrations(bookings, "2020-01-01 00:00:00"), name, "create", location)
-    except AnalysisException:
-        pass
+    except AnalysisException as refused:
+        if "ALREADY_EXISTS" not in (refused.getCondition() or ""):
+            raise
     else:
         raise RuntimeError(f"create mode replaced existing target {name}")
     return spark.table(name).select("vid", "cid", "department", "age", "clean_status")
@@ -454,55 +455,56 @@ def conform_source_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_types(Tables(spark, data_dir).lab_results)
 
 
-# Incremental merges
+# Incremental merges. A run given the location of an earlier one resumes there.
 
 
-def late_lab_results_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_lab_results_merge(spark: SparkSession, data_dir: str, location: str = "") -> DataFrame:
     """Lab readings applied in monthly arrival batches as upserts by id."""
     lab = Tables(spark, data_dir).lab_results
-    return incremental.merge_readings_by_id(spark, lab, fresh_location(spark, "lab_by_id"))
+    return incremental.merge_readings_by_id(spark, lab, location or fresh_location(spark, "lab_by_id"))
 
 
-def panel_mask_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_mask_incremental_merge(spark: SparkSession, data_dir: str, location: str = "") -> DataFrame:
     """Hepatitis B panel masks maintained over monthly arrival batches."""
     lab = Tables(spark, data_dir).lab_results
-    return incremental.merge_panel_masks(spark, lab, fresh_location(spark, "panel_masks"))
+    return incremental.merge_panel_masks(spark, lab, location or fresh_location(spark, "panel_masks"))
 
 
-# Streams over the table folder (each file of a table arrives once)
+# Streams over the table folder (each file of a table arrives once). A run given
+# the location of an earlier one goes on from its checkpoint.
 
 
-def _folders(spark: SparkSession, name: str) -> streams.StreamFolders:
-    return streams.StreamFolders(fresh_location(spark, name))
+def _folders(spark: SparkSession, name: str, location: str) -> streams.StreamFolders:
+    return streams.StreamFolders(location or fresh_location(spark, name))
 
 
-def lab_results_stream_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+def lab_results_stream_clean(spark: SparkSession, data_dir: str, location: str = "") -> DataFrame:
     """Raw lab readings cleaned as they arrive."""
     t = Tables(spark, data_dir)
     raw = table_stream(spark, data_dir, "raw_results")
-    return streams.clean_lab_stream(spark, raw, t.bookings, t.code_dict, _folders(spark, "lab_clean_stream"))
+    return streams.clean_lab_stream(spark, raw, t.bookings, t.code_dict, _folders(spark, "lab_clean_stream", location))
 
 
-def panel_flags_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_flags_stream(spark: SparkSession, data_dir: str, location: str = "") -> DataFrame:
     """Hepatitis B panel flags kept current as lab readings arrive."""
     lab = table_stream(spark, data_dir, "lab_results")
-    return streams.panel_flags_stream(spark, lab, _folders(spark, "panel_flags_stream"))
+    return streams.panel_flags_stream(spark, lab, _folders(spark, "panel_flags_stream", location))
 
 
-def blood_pressure_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def blood_pressure_stream(spark: SparkSession, data_dir: str, location: str = "") -> DataFrame:
     """Blood-pressure grades kept current as exam readings arrive."""
     exam = table_stream(spark, data_dir, "exam_results")
     rules = rule_tables(Tables(spark, data_dir))
-    return streams.blood_pressure_stream(spark, exam, rules, _folders(spark, "blood_pressure_stream"))
+    return streams.blood_pressure_stream(spark, exam, rules, _folders(spark, "blood_pressure_stream", location))
 
 
-def registration_stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def registration_stream_dedup(spark: SparkSession, data_dir: str, location: str = "") -> DataFrame:
     """One current booking per visit from a stream of bookings."""
     bookings = table_stream(spark, data_dir, "bookings")
-    return streams.registration_stream_dedup(spark, bookings, _folders(spark, "registration_stream"))
+    return streams.registration_stream_dedup(spark, bookings, _folders(spark, "registration_stream", location))
 
 
-def abnormal_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_counts_stream(spark: SparkSession, data_dir: str, location: str = "") -> DataFrame:
     """Abnormal lab results per hour and category from a stream."""
     lab = table_stream(spark, data_dir, "lab_results")
-    return streams.abnormal_counts_stream(spark, lab, _folders(spark, "abnormal_counts_stream"))
+    return streams.abnormal_counts_stream(spark, lab, _folders(spark, "abnormal_counts_stream", location))

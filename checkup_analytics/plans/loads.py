@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -96,30 +96,34 @@ def write_partitioned_text(df: DataFrame, name: str, location: str, partition: s
     spark = df.sparkSession
     ensure_text_table(spark, name, df.schema, location, partition)
     table_cols = spark.table(name).columns
-    clustered(df.select(*table_cols), partition).write.insertInto(name)
+    texts = {f.name for f in df.schema if f.dataType.simpleString() == "string"} - {partition}
+    marked = F.lit("\\")
+
+    def escaped(c: str) -> Column:
+        return F.when(F.col(c).startswith(marked), F.concat(marked, c)).otherwise(F.col(c)).alias(c)
+
+    def restored(c: str) -> Column:
+        return F.when(F.col(c).startswith(marked), F.substring(c, 2, 2**31 - 1)).otherwise(F.col(c)).alias(c)
+
+    clustered(df.select(*(escaped(c) if c in texts else c for c in table_cols)), partition).write.insertInto(name)
     spark.catalog.refreshTable(name)
-    return spark.table(name).select(*df.columns)
+    return spark.table(name).select(*(restored(c) if c in texts else c for c in df.columns))
 
 
 def overwrite_periods(df: DataFrame, location: str, periods: Sequence[str] | None, partition: str = "period") -> DataFrame:
     """Write df's rows of the given periods over those partitions only.
 
     With periods None every partition present in df is replaced. Partitions
-    of other periods keep their files (dynamic partition overwrite). Returns
-    rows per reloaded period, read back from the target.
+    of other periods keep their files. Returns rows per reloaded period, read
+    back from the target: 0 for a given period without rows.
     """
     rows = df if periods is None else df.filter(F.col(partition).isin(*periods))
-    (
-        clustered(rows, partition)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(location)
-    )
-    written = df.sparkSession.read.parquet(location)
-    if periods is not None:
-        written = written.filter(F.col(partition).isin(*periods))
-    return written.groupBy(partition).agg(F.count(F.lit(1)).alias("n_rows"))
+    load_partitioned(rows, location, partition, periods)
+    counts = df.sparkSession.read.parquet(location).groupBy(F.col(partition).cast("string").alias(partition)).agg(F.count(F.lit(1)).alias("n_rows"))
+    if periods is None:
+        return counts
+    chosen = df.sparkSession.createDataFrame([(p,) for p in dict.fromkeys(periods)], f"{partition} string")
+    return chosen.join(counts, partition, "left").select(partition, F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 
 
 def read_partitioned(spark: SparkSession, location: str, schema: StructType, partition: str = "period") -> DataFrame:
@@ -127,12 +131,13 @@ def read_partitioned(spark: SparkSession, location: str, schema: StructType, par
     return spark.read.schema(schema).parquet(location).select(*schema.fieldNames())
 
 
-def load_partitioned(df: DataFrame, location: str, partition: str = "period") -> None:
+def load_partitioned(df: DataFrame, location: str, partition: str = "period", periods: Sequence[str] | None = None) -> None:
     """Write df into a partitioned Parquet target, replacing the partitions it has.
 
-    One write job: output is staged and the partitions present in df are
-    swapped in at commit, so a stopped run leaves every partition either as
-    it was or fully replaced, and a rerun gives the same table.
+    Output is staged and the partitions present in df are swapped in at
+    commit. periods names partitions that are replaced even if df has no rows
+    for them: these are overwritten with an empty file. A rerun gives the same
+    table.
     """
     (
         clustered(df, partition)
@@ -141,3 +146,7 @@ def load_partitioned(df: DataFrame, location: str, partition: str = "period") ->
         .partitionBy(partition)
         .parquet(location)
     )
+    if periods:
+        written = {r[0] for r in df.select(F.col(partition).cast("string")).distinct().collect()}
+        for period in set(periods) - written:
+            df.drop(partition).limit(0).write.mode("overwrite").parquet(f"{location.rstrip('/')}/{partition}={period}")

@@ -25,7 +25,8 @@ def table_stream(
     for a folder holding only that table's files); files_per_trigger bounds
     each micro-batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option("pathGlobFilter", pattern or f"{table}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[table])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # As a pattern the path may name a single file or a folder of part files.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{pattern or f'{table}.parquet'}}}")

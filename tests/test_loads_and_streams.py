@@ -44,16 +44,13 @@ def test_create_twice_fails_and_append_doubles(spark):
 def test_text_round_trip_keeps_odd_values(spark):
     # made-up values with separators, quotes, padding, line breaks and empty vs NULL
     rows = [("a,b\tc", " pad ", "2016-01-05"), ("", None, "2016-01-05"), ('q"uote', "line\nbreak", "201808"),
-            ("\\N", "中文　", "2016-01-06"), ("x\x01y", "", "2016-01-06")]
+            ("\\N", "中文　", "2016-01-06"), ("x\x01y", "", "2016-01-06"), ("\\\\N", "\\", "2016-01-07")]
     df = spark.createDataFrame(rows, "a string, b string, period string")
     name = "t_text_" + os.urandom(4).hex()
     back = loads.write_partitioned_text(df, name, fresh_location(spark, "text"))
     assert back.columns == df.columns
     assert dict(back.dtypes)["period"] == "string"
-    expected = Counter(rows)
-    expected[("\\N", "中文　", "2016-01-06")] -= 1  # a literal \N is the NULL marker
-    expected[(None, "中文　", "2016-01-06")] += 1
-    assert bag(back) == +expected
+    assert bag(back) == Counter(rows)
 
 
 def test_period_overwrite_touches_only_named_periods(spark):
@@ -65,6 +62,11 @@ def test_period_overwrite_touches_only_named_periods(spark):
     back = loads.read_partitioned(spark, loc, df.schema)
     assert sorted(r.i for r in back.filter("period = 'p1'").collect()) == [i + 100 for i in range(1, 30, 3)]
     assert back.filter("period <> 'p1'").count() == 20
+    # A rerun without rows for a chosen period leaves it empty.
+    report = loads.overwrite_periods(df.filter("period <> 'p1'"), loc, ["p1", "p2"])
+    assert {r["period"]: r["n_rows"] for r in report.collect()} == {"p1": 0, "p2": 10}
+    back = loads.read_partitioned(spark, loc, df.schema)
+    assert {r["period"]: r["count"] for r in back.groupBy("period").count().collect()} == {"p0": 10, "p2": 10}
 
 
 def test_conform_types(spark):
@@ -110,6 +112,40 @@ def test_merge_by_id_restarts_and_reruns(spark, sf001):
     assert bag(again.select(*columns)) == bag(lab.distinct())
 
 
+def test_merge_stopped_before_its_record_loses_nothing(spark, monkeypatch):
+    # made-up readings
+    schema = "id long, v string, id_bucket long"
+    first, second = (spark.createDataFrame(r, schema) for r in ([(1, "a", 0), (2, "b", 0), (9, "z", 1)], [(2, "c", 0), (3, "d", 0)]))
+    loc, merge = fresh_location(spark, "stopped"), incremental.upsert_by_id("id")
+    incremental.apply_batches(spark, [("1", first)], loc, first.schema, "id_bucket", merge)
+    with monkeypatch.context() as patch:
+        patch.setattr(incremental, "record_batch", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            incremental.apply_batches(spark, [("2", second)], loc, first.schema, "id_bucket", merge)
+    assert bag(incremental.read_state(spark, loc, first.schema, "id_bucket")) == bag(first)
+    state = incremental.apply_batches(spark, [("1", first), ("2", second)], loc, first.schema, "id_bucket", merge)
+    assert bag(state) == Counter([(1, "a", 0), (2, "c", 0), (3, "d", 0), (9, "z", 1)])
+    assert "id_bucket=1" not in " ".join(incremental.read_state(spark, loc, first.schema, "id_bucket", ["0"]).inputFiles())
+
+
+def test_batches_push_time_bounds_to_the_scan(spark, sf001):
+    _, rows = incremental.monthly_batches(Tables(spark, sf001).lab_results)[0]
+    assert "GreaterThanOrEqual(create_time," in plan_text(rows)
+
+
+@pytest.mark.parametrize("job", ["panel_flags_stream", "lab_results_stream_clean", "blood_pressure_stream"])
+def test_stream_jobs_read_folders_of_part_files_and_resume(spark, sf0001, job):
+    from checkup_analytics.plans import jobs
+
+    parts = fresh_location(spark, "parts")
+    for name in ("raw_results", "lab_results", "exam_results", "bookings", "code_dict", "diagnose_dict", "test_category", "basis_group", "judgements"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{parts}/{name}.parquet")
+    run, location = getattr(jobs, job), fresh_location(spark, "resumed")
+    expected = bag(run(spark, sf0001))
+    assert expected and bag(run(spark, parts, location=location)) == expected
+    assert bag(run(spark, parts, location=location)) == expected
+
+
 def test_panel_masks_any_split(spark, sf001):
     lab = Tables(spark, sf001).lab_results
     got = incremental.merge_panel_masks(spark, lab, fresh_location(spark, "masks"))

@@ -57,7 +57,7 @@ def test_risk_model(spark, sf001):
     from checkup_analytics.plans import jobs
 
     t = Tables(spark, sf001)
-    items = models.common_numeric_items(t.lab_results)
+    items = models.numeric_items(t.lab_results)
     assert len(items) == 8
     # an item that never occurs gives an all-NULL feature, which training leaves out
     features = models.visit_risk_features(reports.visit_ages(t.bookings), t.bookings, t.exam_results, t.lab_results,
@@ -80,8 +80,22 @@ def test_profile_clusters_cover_the_cohort(spark, sf001):
     indicators = models.class_indicators(classified, t.cohort, classes)
     assigned, profiles = models.profile_clusters(indicators, classes, k=4)
     rows = profiles.collect()
-    assert len(rows) <= 4 and sum(r["n_visits"] for r in rows) == indicators.count() == assigned.count()
+    assert len(rows) == len({r["cluster"] for r in rows}) * len(classes)
+    assert sum({r["cluster"]: r["n_visits"] for r in rows}.values()) == indicators.count() == assigned.count()
     # a summary that is NULL has no tokens, so its visit has no classified rows
     members = (t.findings.filter("diagnose_result_comm is not null").join(t.cohort.distinct(), "vid", "left_semi")
                .select("vid").distinct().count())
     assert indicators.count() == members
+
+
+def test_progression_carries_the_last_visit_into_the_next_year(spark):
+    from checkup_analytics.operators import reports
+
+    # made-up visits of one customer, one of them without a booking time
+    times = ["2016-01-05", "2016-09-01", "2018-02-02", "2018-03-03", None]
+    bookings = spark.createDataFrame([("c", f"v{i}", t) for i, t in enumerate(times)], "cid string, vid string, yysj string")
+    labels = sorted(reports.BLOOD_PRESSURE_RANK, key=reports.BLOOD_PRESSURE_RANK.get)
+    grades = [labels[0], labels[1], labels[0], labels[0], labels[2]]
+    rows = spark.createDataFrame([(f"v{i}", "p", g) for i, g in enumerate(grades)], "vid string, period string, diagnose_name string")
+    out = {r["vid"]: (r["previous_vid"], r["change"]) for r in reports.blood_pressure_progression(bookings, rows).collect()}
+    assert out == {"v0": (None, "first"), "v1": ("v0", "up"), "v2": ("v1", "down"), "v3": ("v2", "same"), "v4": ("v3", "up")}
