@@ -16,10 +16,10 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from checkup_analytics.functions.text import decimal_value
+from checkup_analytics.functions.text import EDGE_CONTROLS, decimal_value
 from checkup_analytics.operators.estimates import uniform_draw
 
 # Codes the model assigns, in label-index order: normal, high, low.
@@ -116,7 +116,7 @@ def visit_risk_features(ages: DataFrame, bookings: DataFrame, exam: DataFrame, l
         *[F.max(F.when(item == name, decimal_value("results"))).alias(col) for name, col in BODY_MEASURES.items()]
     )
     body = body.withColumn("bmi", F.try_divide(F.col("weight"), (F.col("height") / 100) * (F.col("height") / 100)))
-    lab_item = F.col("items_name_comm")
+    lab_item = _item_name()
     labs = lab.filter(lab_item.isin(*lab_items)).groupBy("vid").agg(
         *[F.max(F.when(lab_item == name, decimal_value("results"))).alias(f"lab_{i}") for i, name in enumerate(lab_items)]
     )
@@ -128,10 +128,15 @@ def visit_risk_features(ages: DataFrame, bookings: DataFrame, exam: DataFrame, l
     )
 
 
+def _item_name() -> Column:
+    """The standard item name without padding, full-width spaces included."""
+    return F.btrim("items_name_comm", F.lit(EDGE_CONTROLS + "\u3000"))
+
+
 def numeric_items(lab: DataFrame) -> list[str]:
-    """All standard item names with numeric readings, in order (one small aggregate)."""
+    """All standard item names with numeric readings, without padding, in order."""
     numeric = lab.filter(F.col("items_name_comm").isNotNull() & decimal_value("results").isNotNull())
-    return sorted(r["items_name_comm"] for r in numeric.select("items_name_comm").distinct().collect())
+    return sorted(r["item"] for r in numeric.select(_item_name().alias("item")).distinct().collect())
 
 
 def hypertension_labels(bp_rows: DataFrame) -> DataFrame:

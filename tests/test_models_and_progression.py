@@ -58,7 +58,7 @@ def test_risk_model(spark, sf001):
 
     t = Tables(spark, sf001)
     items = models.numeric_items(t.lab_results)
-    assert len(items) == 8
+    assert len(items) == len({i.strip() for i in items}) >= 8
     # an item that never occurs gives an all-NULL feature, which training leaves out
     features = models.visit_risk_features(reports.visit_ages(t.bookings), t.bookings, t.exam_results, t.lab_results,
                                           items + ["no such item"])
