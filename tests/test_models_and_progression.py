@@ -65,7 +65,7 @@ def test_risk_model(spark, sf001):
     labels = models.hypertension_labels(diagnosis.diagnose_blood_pressure(t.exam_results, jobs.rule_tables(t)))
     model = models.train_risk_model(features, labels)
     assert model.held_out_auc > 0.6
-    assert "lab_8" not in model.features
+    assert f"lab_{len(items)}" not in model.features
     scored = models.score_risk(model, features, labels)
     assert scored.count() == features.count() == t.bookings.filter("yysj is not null").select("vid").distinct().count()
     assert scored.filter("probability < 0 or probability > 1").count() == 0
