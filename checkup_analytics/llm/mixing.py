@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from checkup_analytics.llm.numbering import number_rows
-from checkup_analytics.session import work_root
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -69,12 +68,12 @@ def copies_by_source(
     are not taken. Equal rows are separate documents. The result depends only
     on the rows and the seed.
     """
-    work_root(documents.sparkSession)  # ensures a checkpoint folder is set
+    # A few bytes per document, read several times below; lost parts are computed again.
     sized = documents.select(
         "doc_id", "source", word_count(F.col("text")).alias("size"),
         # Joins need a key that is never NULL.
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
-    ).checkpoint()
+    ).persist()
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     offset = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("source", F.lit(""))), F.lit(OFFSETS)) / OFFSETS
     rates = source_targets(totals, weights, max_repeats).select(
