@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 N_NEAREST = 20
 # Errors beyond this many standard deviations are left out of account.
-DEVIATIONS = 3.0
+DEVIATIONS = 1.9
 SEED = 0
 # Vectors and queries that one task compares at a time.
 VECTORS_PER_BLOCK = 16_384
@@ -76,22 +76,23 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, n: int, seed: int) ->
         bits = np.frombuffer(b"".join(vectors["code"]), np.uint8).reshape(len(ids), -1)
         signs = np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1
         length, alignment = vectors["length"].to_numpy(), vectors["alignment"].to_numpy()
-        scale = length / (alignment * np.sqrt(size))
+        scale = (length / (alignment * np.sqrt(size))).astype(np.float32)
         error = DEVIATIONS * length * np.sqrt((1 - alignment**2) / alignment**2 / max(size - 1, 1)) + 1e-5 * length
+        error = error.astype(np.float32)
         wanted = np.stack(queries["embedding"])
         for start in range(0, len(wanted), QUERIES_AT_ONCE):
             part = wanted[start:start + QUERIES_AT_ONCE]
             part_ids = queries["vec_id"].to_numpy()[start:start + QUERIES_AT_ONCE]
             estimate = (part @ rotation(size, seed)).astype(np.float32) @ signs.T * scale
-            bound = np.linalg.norm(part, axis=1)[:, None] * error
+            bound = np.linalg.norm(part, axis=1)[:, None].astype(np.float32) * error
             own = part_ids[:, None] == ids
             estimate[own] = -np.inf
             # The exact products of the n best estimates set what others must be able to reach.
             first = np.argpartition(estimate, -n, axis=1)[:, -n:] if len(ids) > n else np.zeros((len(part), 0), int)
             products = np.where(np.take_along_axis(own, first, 1), -np.inf, np.einsum("qd,qnd->qn", part, exact[first]))
             reached = products.min(axis=1, initial=np.inf) if first.size else np.full(len(part), -np.inf)
-            slack = 1e-9 * (1 + np.abs(reached))
-            for i, chosen in enumerate((estimate + bound >= (reached - slack)[:, None]) & ~own):
+            slack = 1e-6 * (1 + np.abs(reached))
+            for i, chosen in enumerate((estimate + bound >= (reached - slack).astype(np.float32)[:, None]) & ~own):
                 rows = np.flatnonzero(chosen)
                 # Summed row by row, so that equal vectors score exactly alike.
                 scores = (exact[rows] * part[i]).sum(axis=1)
