@@ -47,28 +47,29 @@ def record_batch(spark: SparkSession, location: str, batch_id: str, written: str
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/_applied")
 
 
-def read_state(spark: SparkSession, location: str, schema: StructType, partition: str, values: list[str | None] | None = None) -> DataFrame:
-    """The stored rows, of all partitions or of those with the given values.
-
-    Only the folders that hold these partitions are read.
-    """
+def current_folders(spark: SparkSession, location: str) -> dict[str | None, str]:
+    """The folder that holds each partition value's rows, by the record."""
     log = _log(spark, location).filter(F.col("written").isNotNull())
-    current = log.groupBy("value").agg(F.max_by("written", "number").alias("written"))
-    wanted = None if values is None else set(values)
-    paths = [
-        f"{r['written']}/{partition}={NULL_PARTITION if r['value'] is None else r['value']}"
-        for r in current.collect() if wanted is None or r["value"] in wanted
-    ]
+    return {r["value"]: r["written"] for r in log.groupBy("value").agg(F.max_by("written", "number").alias("written")).collect()}
+
+
+def read_partitions(spark: SparkSession, folders: dict[str | None, str], schema: StructType, partition: str) -> DataFrame:
+    """The rows of the given partition values, each from its folder; nothing else is read."""
+    paths = [f"{written}/{partition}={NULL_PARTITION if v is None else v}" for v, written in folders.items()]
     if not paths:
         return spark.createDataFrame([], schema)
     rest = StructType([f for f in schema if f.name != partition])
-    kind = schema[partition].dataType
     # Each path lies in a folder of its own batch, so the value is read off it.
     value = F.regexp_extract(F.col("_metadata.file_path"), f"/{partition}=([^/]*)/[^/]*$", 1)
-    rows = spark.read.schema(rest).parquet(*paths).withColumn(partition, F.when(value != NULL_PARTITION, value).cast(kind))
+    rows = spark.read.schema(rest).parquet(*paths).withColumn(partition, F.when(value != NULL_PARTITION, value).cast(schema[partition].dataType))
     return rows.select(*schema.fieldNames())
 
 
+def read_state(spark: SparkSession, location: str, schema: StructType, partition: str) -> DataFrame:
+    """All stored rows that recorded batches left."""
+    return read_partitions(spark, current_folders(spark, location), schema, partition)
+
+
 def apply_batches(
     spark: SparkSession,
     batches: Iterable[tuple[str, DataFrame]],
@@ -83,18 +84,19 @@ def apply_batches(
     new rows of those partitions, with the partition column. Partition values
     are numbers or plain labels. Returns the state table after the last batch.
     """
-    done = applied_batches(spark, location)
+    done, folders = applied_batches(spark, location), current_folders(spark, location)
     for batch_id, rows in batches:
         if batch_id in done:
             continue
         touched = [r[0] for r in rows.select(F.col(partition).cast("string")).distinct().collect()]
         written = f"{location.rstrip('/')}/batch-{uuid.uuid4().hex[:12]}"
         if touched:
-            existing = read_state(spark, location, schema, partition, touched)
+            existing = read_partitions(spark, {v: folders[v] for v in touched if v in folders}, schema, partition)
             merge(existing, rows).write.partitionBy(partition).parquet(written)
         done.add(batch_id)
         record_batch(spark, location, batch_id, written, touched, len(done))
-    return read_state(spark, location, schema, partition)
+        folders.update(dict.fromkeys(touched, written))
+    return read_partitions(spark, folders, schema, partition)
 
 
 def monthly_batches(df: DataFrame, time_column: str = "create_time") -> list[tuple[str, DataFrame]]:

@@ -125,7 +125,8 @@ def test_merge_stopped_before_its_record_loses_nothing(spark, monkeypatch):
     assert bag(incremental.read_state(spark, loc, first.schema, "id_bucket")) == bag(first)
     state = incremental.apply_batches(spark, [("1", first), ("2", second)], loc, first.schema, "id_bucket", merge)
     assert bag(state) == Counter([(1, "a", 0), (2, "c", 0), (3, "d", 0), (9, "z", 1)])
-    assert "id_bucket=1" not in " ".join(incremental.read_state(spark, loc, first.schema, "id_bucket", ["0"]).inputFiles())
+    folders = incremental.current_folders(spark, loc)
+    assert set(folders) == {"0", "1"} and folders["0"] != folders["1"]
 
 
 def test_batches_push_time_bounds_to_the_scan(spark, sf001):
