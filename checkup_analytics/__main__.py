@@ -4,9 +4,10 @@
     python -m checkup_analytics run JOB --data DIR [--param KEY=VALUE ...] [--show N]
     python -m checkup_analytics load JOB --data DIR --target NAME --mode create|append [--location PATH] [--param KEY=VALUE ...]
     python -m checkup_analytics diagnoses --data DIR --location PATH [--periods P1,P2]
+    python -m checkup_analytics warehouse --source DATABASE --target DATABASE [--mode create|insert]
 
 DIR is a folder of Parquet tables named after the tables (bookings.parquet,
-lab_results.parquet, ...). --param passes a job parameter (for example
+lab_results.parquet, ...) or catalog:DATABASE. --param passes a job parameter (for example
 month=201606, first=201711, k=3); numbers are passed as numbers. A load
 prints the target's row count afterwards; the diagnosis load prints the row
 count of each rule family. For example, a month-named IgM panel table:
@@ -21,7 +22,7 @@ import argparse
 import inspect
 import sys
 
-from checkup_analytics.plans import jobs, loads
+from checkup_analytics.plans import jobs, loads, warehouse
 from checkup_analytics.session import build_session
 
 
@@ -75,6 +76,10 @@ def main(argv: list[str] | None = None) -> int:
     fact.add_argument("--data", required=True)
     fact.add_argument("--location", required=True)
     fact.add_argument("--periods", help="comma-separated periods to replace; all when omitted")
+    build = sub.add_parser("warehouse", help="build all curated tables of a source database in a target database")
+    build.add_argument("--source", required=True)
+    build.add_argument("--target", required=True)
+    build.add_argument("--mode", choices=["create", "insert"], default="create")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -90,10 +95,12 @@ def main(argv: list[str] | None = None) -> int:
         df = job(spark, args.data, **now | parse_params(getattr(jobs, args.job), args.param))
         n = loads.load_table(df, args.target, args.mode, args.location)
         print(f"{args.target}: {n} rows")
+    elif args.command == "warehouse":
+        warehouse.build_warehouse(spark, args.source, args.target, args.mode).show(truncate=False)
     else:
-        periods = args.periods.split(",") if args.periods else None
-        counts = jobs.load_diagnosis_fact(spark, args.data, args.location, periods)
-        for family, n in counts.items():
+        periods = args.periods.split(",") if args.periods else ()
+        counts = jobs.diagnosis_fact_load(spark, args.data, args.location, periods)
+        for family, n in counts.groupBy("rule_family").sum("n_rows").collect():
             print(f"{family}: {n} rows")
     return 0
 

@@ -52,6 +52,10 @@ HEPATITIS_CLASS = "肝炎"
 # Result code for a high or positive reading, and for a low one.
 CODE_HIGH = "2"
 CODE_LOW = "-2"
+CODE_NORMAL = "0"
+
+# Codes of standard result texts: positive, negative, normal.
+RESULT_CODES = {"阳性": CODE_HIGH, "阴性": CODE_NORMAL, "正常": CODE_NORMAL}
 
 # Exam item names used by the body-measure rules.
 SYSTOLIC = "收缩压"

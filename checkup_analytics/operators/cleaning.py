@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checkup_analytics.functions.dates import UNBOOKED_TIME, age_at, load_stamp, period_label
+from checkup_analytics.functions.rules import CODE_HIGH, CODE_LOW, CODE_NORMAL, RESULT_CODES
+from checkup_analytics.functions.text import decimal_value
 from checkup_analytics.operators.lookups import code_dictionary
 from checkup_analytics.session import work_root
 
@@ -135,3 +137,32 @@ def clean_exam_results(raw: DataFrame, bookings: DataFrame, dicts: CleaningDicti
     """As clean_lab_results, plus the day of the booking time as ``period``."""
     cleaned = clean_lab_results(raw, bookings, dicts)
     return cleaned.withColumn("period", period_label("book_time"))
+
+
+CLASS_COLUMNS = ["small_category", "classify", "system", "is_special"]
+
+
+def item_catalogue(lab: DataFrame) -> DataFrame:
+    """The distinct standard items of classified lab rows with their four class columns."""
+    return lab.select("items_name_comm", *CLASS_COLUMNS).dropna().distinct()
+
+
+def rule_ready_results(cleaned: DataFrame, catalogue: DataFrame, codes: dict[str, str] = RESULT_CODES) -> DataFrame:
+    """Cleaned readings coded and classified the way panels and diagnosis rules read them.
+
+    A numeric reading with a numeric bound is '2' above its range, '-2' below
+    it, else '0'. Any other reading takes the code of its standard result, or
+    NULL. Items that the catalogue does not know keep NULL classes; items it
+    lists under several classes give a row for each.
+    """
+    value, low, high = decimal_value("results"), decimal_value("normal_l"), decimal_value("normal_h")
+    by_range = F.when(value > high, CODE_HIGH).when(value < low, CODE_LOW).otherwise(CODE_NORMAL)
+    by_text = F.lit(None).cast("string")
+    for result, code in codes.items():
+        by_text = F.when(F.col("init_result_comm") == result, code).otherwise(by_text)
+    coded = F.when(value.isNotNull() & (low.isNotNull() | high.isNotNull()), by_range).otherwise(by_text)
+    named = cleaned.withColumnRenamed("field_comm", "items_name_comm")
+    return named.join(catalogue, "items_name_comm", "left").select(
+        "vid", "items_name_comm", "results", coded.alias("results_discrete"), "normal_l", "normal_h",
+        F.col("clean_status").cast("string").alias("clean_status"), *CLASS_COLUMNS, "period",
+    )

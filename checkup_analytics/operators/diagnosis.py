@@ -307,7 +307,10 @@ def diagnose_non_combination(lab: DataFrame, rules: RuleTables) -> DataFrame:
     return matched_signatures(rule_signatures(lab, rules, 0), rules, 0)
 
 
-FAMILY_NAMES = ("blood_pressure", "bmi", "psa", "recorded", "any_abnormal", "combination", "non_combination")
+FAMILY_NAMES = (
+    "diagnose_blood_pressure", "diagnose_bmi", "diagnose_psa", "diagnose_recorded", "diagnose_any_abnormal",
+    "diagnose_combination", "diagnose_non_combination",
+)
 
 
 def family_rows(exam: DataFrame, lab: DataFrame, findings: DataFrame, rules: RuleTables) -> dict[str, DataFrame]:
@@ -317,13 +320,13 @@ def family_rows(exam: DataFrame, lab: DataFrame, findings: DataFrame, rules: Rul
     maxima = exam_maxima(exam)
     signatures = rule_signatures(lab, rules, None)
     return {
-        "blood_pressure": blood_pressure_from_maxima(maxima, rules),
-        "bmi": bmi_from_maxima(maxima, rules),
-        "psa": diagnose_psa(lab, rules),
-        "recorded": diagnose_recorded(findings, rules),
-        "any_abnormal": diagnose_any_abnormal(lab, rules),
-        "combination": matched_signatures(signatures, rules, 1),
-        "non_combination": matched_signatures(signatures, rules, 0),
+        "diagnose_blood_pressure": blood_pressure_from_maxima(maxima, rules),
+        "diagnose_bmi": bmi_from_maxima(maxima, rules),
+        "diagnose_psa": diagnose_psa(lab, rules),
+        "diagnose_recorded": diagnose_recorded(findings, rules),
+        "diagnose_any_abnormal": diagnose_any_abnormal(lab, rules),
+        "diagnose_combination": matched_signatures(signatures, rules, 1),
+        "diagnose_non_combination": matched_signatures(signatures, rules, 0),
     }
 
 

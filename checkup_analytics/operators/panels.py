@@ -159,16 +159,21 @@ def routine_abnormal_flags(lab: DataFrame, item_classes: DataFrame | None = None
     """1 per (vid, classify) when any routine usable row is high or low, else 0.
 
     With item_classes (small_category, classify, is_special), class and
-    special flag come from that table, inner-joined on small_category.
+    special flag come from that table: each visit's categories are reduced to
+    one flag first and count under every routine class of their category.
     """
-    rows = lab
-    if item_classes is not None:
-        rows = rows.drop("classify", "is_special").join(
-            item_classes.select("small_category", "classify", "is_special"), "small_category"
-        )
-    rows = rows.filter((F.col("is_special") == 0) & usable(rows))
     hit = F.when(F.col("results_discrete").isin(CODE_HIGH, CODE_LOW), 1).otherwise(0)
-    return rows.groupBy("vid", "classify").agg(F.max(hit).alias("result"))
+    if item_classes is None:
+        rows = lab.filter((F.col("is_special") == 0) & usable(lab))
+        return rows.groupBy("vid", "classify").agg(F.max(hit).alias("result"))
+    by_category = lab.filter(usable(lab)).groupBy("vid", "small_category").agg(F.max(hit).alias("result"))
+    routine = item_classes.filter(F.col("is_special") == 0).select("small_category", "classify").distinct()
+    return by_category.join(routine, "small_category").groupBy("vid", "classify").agg(F.max("result").alias("result"))
+
+
+def item_classes(lab: DataFrame) -> DataFrame:
+    """The item table that the readings imply: distinct category, class and special flag, all known."""
+    return lab.select("small_category", "classify", "is_special").dropna().distinct()
 
 
 def pattern_distribution(masks: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from checkup_analytics.functions.arrays import combinations
 from checkup_analytics.functions.dates import month_of
-from checkup_analytics.functions.rules import BLOOD_PRESSURE_RANK
-from checkup_analytics.functions.text import finding_terms
+from checkup_analytics.functions.rules import BLOOD_PRESSURE_RANK, CODE_HIGH, CODE_LOW
+from checkup_analytics.functions.text import decimal_value, finding_terms, strip_controls
 from checkup_analytics.operators.cleaning import clean_registrations
 
 
@@ -73,13 +73,21 @@ def diagnosis_prevalence_by_company(bookings: DataFrame, diagnoses: DataFrame) -
     )
 
 
-def visit_ages(bookings: DataFrame) -> DataFrame:
-    """Each booked visit's age at its earliest booking (least age on ties)."""
-    regs = clean_registrations(bookings).filter(F.col("book_time").isNotNull())
-    first = regs.groupBy("vid").agg(
-        F.min(F.struct("book_time", F.col("age").isNull().alias("no_age"), "age")).alias("first")
+def visit_age_profile(bookings: DataFrame) -> DataFrame:
+    """Each booked visit's earliest booking time and its age then.
+
+    Ties take the least known age. A visit without a booking time has neither;
+    a later booking never fills in a missing age.
+    """
+    first = clean_registrations(bookings).groupBy("vid").agg(
+        F.min(F.struct(F.col("book_time").isNull().alias("no_time"), "book_time", F.col("age").isNull().alias("no_age"), "age")).alias("first")
     )
-    return first.select("vid", F.col("first.age").alias("age"))
+    return first.select("vid", F.col("first.book_time").alias("book_time"), F.col("first.age").alias("age"))
+
+
+def visit_ages(bookings: DataFrame) -> DataFrame:
+    """Each booked visit's age at its earliest booking, of visits with a booking time."""
+    return visit_age_profile(bookings).filter(F.col("book_time").isNotNull()).drop("book_time")
 
 
 def bmi_by_age_band(bookings: DataFrame, bmi_rows: DataFrame) -> DataFrame:
@@ -211,3 +219,91 @@ def blood_pressure_progression(bookings: DataFrame, bp_rows: DataFrame) -> DataF
         .otherwise("same")
     )
     return with_prev.select("cid", "vid", "period", "grade", "previous_vid", "previous_grade", change.alias("change"))
+
+
+def customer_lab_history(lab: DataFrame) -> DataFrame:
+    """A customer's mean value per item, unit and period, beside the one before it.
+
+    Usable numeric readings count once per id. The window runs over the
+    aggregated periods of one customer, item and unit, at most one row a day.
+    """
+    keys = ["cid", "item", "unit_comm"]
+    readings = lab.filter((F.col("clean_status") == "0") & F.col("items_name_comm").isNotNull()).select(
+        "id", "cid", strip_controls("items_name_comm").alias("item"), "unit_comm", "period", decimal_value("results").alias("value")
+    )
+    values = readings.filter(F.col("value").isNotNull()).distinct().groupBy(*keys, "period").agg(F.avg("value").alias("value"))
+    earlier = Window.partitionBy(*keys).orderBy("period")
+    return values.select(
+        *keys, "period", "value",
+        F.lag("period").over(earlier).alias("previous_period"), F.lag("value").over(earlier).alias("previous_value"),
+    )
+
+
+def next_visits(bookings: DataFrame) -> DataFrame:
+    """Each customer's booked visits with the visit that follows, if any (cid, vid, next_vid).
+
+    Visits are ordered by their earliest booking time, then vid. Windows run
+    over one customer and year; a year's last visit is followed by the first
+    visit of the customer's next year with any.
+    """
+    visits = (
+        bookings.filter(F.col("yysj").isNotNull())
+        .groupBy("cid", "vid")
+        .agg(F.min("yysj").alias("booked"))
+        .withColumn("year", F.substring("booked", 1, 4))
+    )
+    in_year = Window.partitionBy("cid", "year").orderBy("booked", "vid")
+    followed = visits.select("cid", "year", "vid", F.lead("vid").over(in_year).alias("next_in_year"))
+    firsts = visits.groupBy("cid", "year").agg(F.min(F.struct("booked", "vid")).alias("first"))
+    later = firsts.select("cid", "year", F.lead("first.vid").over(Window.partitionBy("cid").orderBy("year")).alias("next_year"))
+    joined = followed.join(
+        later.withColumnsRenamed({"cid": "_cid", "year": "_year"}), F.col("cid").eqNullSafe(F.col("_cid")) & (F.col("year") == F.col("_year"))
+    )
+    return joined.select("cid", "vid", F.coalesce("next_in_year", "next_year").alias("next_vid"))
+
+
+def diagnosis_persistence(bookings: DataFrame, diagnoses: DataFrame) -> DataFrame:
+    """Per label: customer visits carrying it, those followed by another visit,
+    and those whose next visit carries it too."""
+    carried = diagnoses.select("vid", "diagnose_name").distinct()
+    again = carried.select(F.col("vid").alias("next_vid"), "diagnose_name", F.lit(1).alias("again"))
+    visits = next_visits(bookings).join(carried, "vid").join(again, ["next_vid", "diagnose_name"], "left")
+    counts = visits.groupBy("diagnose_name").agg(
+        F.count(F.lit(1)).alias("n_carried"), F.count("next_vid").alias("n_followed"), F.count("again").alias("n_persisted")
+    )
+    rate = F.when(F.col("n_followed") > 0, F.col("n_persisted") / F.col("n_followed"))
+    return counts.withColumn("persistence_rate", rate)
+
+
+def visit_checkup_report(
+    bookings: DataFrame, lab: DataFrame, exam: DataFrame, findings: DataFrame, diagnoses: DataFrame
+) -> DataFrame:
+    """One row per visit: age, abnormal items, finding terms, diagnoses, greatest severity.
+
+    Each table is first reduced to its distinct facts per visit, so the final
+    lists are as long as a visit's different items, terms and labels. Lists are
+    in code-point order and empty when there is nothing to report.
+    """
+    abnormal = (F.col("clean_status") == "0") & F.col("results_discrete").isin(CODE_HIGH, CODE_LOW)
+    item = F.when(abnormal, strip_controls("items_name_comm"))
+    facts = [
+        visit_age_profile(bookings).select("vid", "age"),
+        lab.select("vid", F.when(item != "", item).alias("abnormal_item")).distinct(),
+        exam.select("vid").distinct(),
+        findings.select("vid", F.explode_outer(finding_terms("diagnose_result_comm")).alias("finding")).distinct(),
+        diagnoses.select("vid", F.col("diagnose_name").alias("diagnosis"), "severity").distinct(),
+    ]
+    merged = facts[0]
+    for more in facts[1:]:
+        merged = merged.unionByName(more, allowMissingColumns=True)
+
+    def listed(column: str) -> Column:
+        return F.sort_array(F.collect_set(column))
+
+    return merged.groupBy("vid").agg(
+        F.max("age").alias("age"),
+        listed("abnormal_item").alias("abnormal_items"),
+        listed("finding").alias("findings"),
+        listed("diagnosis").alias("diagnoses"),
+        F.max("severity").alias("max_severity"),
+    )

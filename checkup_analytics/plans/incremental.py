@@ -25,6 +25,7 @@ Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 LOG_SCHEMA = "batch_id string, written string, value string, number long"
+NO_FOLDER = ""
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -41,16 +42,21 @@ def applied_batches(spark: SparkSession, location: str) -> set[str]:
     return {r["batch_id"] for r in _log(spark, location).select("batch_id").distinct().collect()}
 
 
-def record_batch(spark: SparkSession, location: str, batch_id: str, written: str, values: list[str | None], number: int) -> None:
-    """Make a batch count: its partitions are read from the folder written from now on."""
-    rows = [(batch_id, written, v, number) for v in values] or [(batch_id, None, None, number)]
+def record_batch(
+    spark: SparkSession, location: str, batch_id: str, written: str, values: Iterable[str | None], number: int, emptied: Iterable[str | None] = ()
+) -> None:
+    """Make a batch count: its partitions are read from the folder written from
+    now on, and the emptied ones hold no rows."""
+    rows = [(batch_id, written, v, number) for v in values] + [(batch_id, NO_FOLDER, v, number) for v in emptied]
+    rows = rows or [(batch_id, None, None, number)]
     spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/_applied")
 
 
 def current_folders(spark: SparkSession, location: str) -> dict[str | None, str]:
     """The folder that holds each partition value's rows, by the record."""
     log = _log(spark, location).filter(F.col("written").isNotNull())
-    return {r["value"]: r["written"] for r in log.groupBy("value").agg(F.max_by("written", "number").alias("written")).collect()}
+    latest = log.groupBy("value").agg(F.max_by("written", "number").alias("written"))
+    return {r["value"]: r["written"] for r in latest.filter(F.col("written") != NO_FOLDER).collect()}
 
 
 def read_partitions(spark: SparkSession, folders: dict[str | None, str], schema: StructType, partition: str) -> DataFrame:

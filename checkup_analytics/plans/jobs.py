@@ -1,6 +1,7 @@
-"""Runnable jobs over a folder of check-up tables.
+"""Runnable jobs over a folder or database of check-up tables.
 
-Each job takes a session and the folder holding the Parquet tables, plans the
+Each job takes a session and the folder holding the Parquet tables, or
+``catalog:<database>`` (streams read folders only), plans the
 operators over them and returns the result DataFrame (nothing is collected).
 Loading a result into a target is separate (see ``plans.loads``), so the same
 plan can be inspected, counted or written.
@@ -10,13 +11,14 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkup_analytics.operators import cleaning, diagnosis, estimates, findings, linking, models, panels, quality, reports
-from checkup_analytics.plans import incremental, loads
+from checkup_analytics.plans import diagnosis_table, incremental, loads
 from checkup_analytics.session import fresh_location
 from checkup_analytics.sources.conform import conform_source_types as conform_types
 from checkup_analytics.sources.tables import Tables, cached_view, scan_month_range
@@ -58,6 +60,11 @@ def clean_exam_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_exam_results(t.raw_results, t.bookings, cleaning.CleaningDictionaries.from_code_dict(t.code_dict))
 
 
+def rule_ready_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned raw readings coded and classified for panels and diagnosis rules."""
+    return cleaning.rule_ready_results(clean_exam_results(spark, data_dir), cleaning.item_catalogue(Tables(spark, data_dir).lab_results))
+
+
 # Findings
 
 
@@ -132,6 +139,14 @@ def routine_abnormal_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return panels.routine_abnormal_flags(Tables(spark, data_dir).lab_results)
 
 
+def routine_flags_by_item_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routine flags with classes from the item table, loaded into a new table."""
+    lab = Tables(spark, data_dir).lab_results
+    name, location = _fresh_table(spark, "routine_flags")
+    loads.load_table(panels.routine_abnormal_flags(lab, panels.item_classes(lab)), name, "create", location)
+    return spark.table(name)
+
+
 def hbv_pattern_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hepatitis B panels per month by five-marker mask."""
     return panels.pattern_distribution(panels.hepatitis_b_masks(Tables(spark, data_dir).lab_results))
@@ -192,24 +207,25 @@ def diagnosis_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis_rows(Tables(spark, data_dir))
 
 
-def load_diagnosis_fact(spark: SparkSession, data_dir: str, location: str, periods: list[str] | None = None) -> dict[str, int]:
-    """Write all seven families to the period-partitioned fact table in one commit.
+def diagnosis_fact_load(spark: SparkSession, data_dir: str, location: str = "", periods: Sequence[str] = ()) -> DataFrame:
+    """All seven families stored by period at location; rows per family and loaded period.
 
-    The family-tagged rows are first staged in the shared work folder, which
-    cuts the lineage to the inputs; the per-family counts are read from the
-    stage, and the table is written from it in one commit. With periods,
-    only those periods are recomputed and replaced. Returns rows per family.
+    With periods, only those are recomputed and replaced. Read the table with
+    diagnosis_table.stored_periods.
     """
     t = Tables(spark, data_dir)
     tagged = diagnosis.diagnosis_fact(
-        t.exam_results, t.lab_results, t.findings, rule_tables(t), periods=periods, family_column="family"
+        t.exam_results, t.lab_results, t.findings, rule_tables(t), periods=list(periods) or None, family_column=diagnosis_table.FAMILY
+    )
+    return diagnosis_table.load_periods(tagged, location or fresh_location(spark, "diagnoses"), list(periods) or None)
+
+
+def diagnosis_fact_refresh(spark: SparkSession, data_dir: str, location: str = "") -> DataFrame:
+    """The diagnosis table kept current over monthly arrivals of readings and findings."""
+    t = Tables(spark, data_dir)
+    return diagnosis_table.refresh_visits(
+        t.exam_results, t.lab_results, t.findings, rule_tables(t), location or fresh_location(spark, "diagnosis_refresh")
     )
-    stage = fresh_location(spark, "diagnosis_stage")
-    tagged.write.parquet(stage)
-    staged = spark.read.schema(tagged.schema).parquet(stage)
-    counts = {r["family"]: r["count"] for r in staged.groupBy("family").count().collect()}
-    loads.load_partitioned(staged.drop("family"), location, periods=periods)
-    return {name: counts.get(name, 0) for name in diagnosis.FAMILY_NAMES}
 
 
 # Reports over diagnoses, panels and findings
@@ -267,6 +283,28 @@ def diagnosis_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.diagnosis_incidence(t.bookings, diagnosis_rows(t))
 
 
+def diagnosis_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each diagnosis is still present at the customer's next visit."""
+    t = Tables(spark, data_dir)
+    return reports.diagnosis_persistence(t.bookings, diagnosis_rows(t))
+
+
+def customer_lab_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's numeric lab values over time, beside the value before."""
+    return reports.customer_lab_history(Tables(spark, data_dir).lab_results)
+
+
+def visit_age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest booking time and age then, per booked visit."""
+    return reports.visit_age_profile(Tables(spark, data_dir).bookings)
+
+
+def visit_checkup_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age, abnormal items, findings, diagnoses and greatest severity per visit."""
+    t = Tables(spark, data_dir)
+    return reports.visit_checkup_report(t.bookings, t.lab_results, t.exam_results, t.findings, diagnosis_rows(t))
+
+
 def bp_grade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blood-pressure grade per customer visit and its change since the previous visit."""
     t = Tables(spark, data_dir)

@@ -1,7 +1,7 @@
 """Readers for the check-up tables.
 
-A folder of Parquet tables, one ``<name>.parquet`` per table, is the default
-storage. Column pruning and filters reach the Parquet scan because every job
+Tables come from a folder of Parquet tables, one ``<name>.parquet`` per table,
+or from a database of the catalog, written ``catalog:<database>``. Column pruning and filters reach the Parquet scan because every job
 is a lazy DataFrame plan over these readers.
 """
 
@@ -72,8 +72,14 @@ SCHEMAS: dict[str, str] = {
 }
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a Parquet folder, with its declared schema when it has one."""
+    """One table of a Parquet folder, with its declared schema when it has one,
+    or of the database that ``catalog:<database>`` names."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        return scan_table(spark, name, data_dir.removeprefix(CATALOG_PREFIX))
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
@@ -85,6 +91,14 @@ def scan_table(spark: SparkSession, name: str, database: str | None = None) -> D
     return spark.table(f"{database}.{name}" if database else name)
 
 
+def register_folder(spark: SparkSession, data_dir: str, database: str) -> None:
+    """Make the tables of a Parquet folder readable as views of a new catalog database."""
+    spark.sql(f"CREATE DATABASE {database}")
+    for name in FACT_TABLES + DICTIONARY_TABLES:
+        path = f"{data_dir.rstrip('/')}/{name}.parquet".replace("`", "``")
+        spark.sql(f"CREATE VIEW {database}.{name} AS SELECT * FROM parquet.`{path}`")
+
+
 def cached_view(df: DataFrame, name: str, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) -> DataFrame:
     """Name a DataFrame for SQL and keep it cached for the queries that reuse it.
 
@@ -108,7 +122,7 @@ def scan_month_range(df: DataFrame, first: str, last: str, period: str = "period
 
 
 class Tables:
-    """Lazy access to the tables of one Parquet folder by attribute name.
+    """Lazy access to the tables of one Parquet folder or database by attribute name.
 
     ``Tables(spark, path).lab_results`` reads ``path/lab_results.parquet`` on
     first use and returns the same DataFrame afterwards, so one job plans each
