@@ -1,29 +1,28 @@
-"""Array expressions evaluated inside the JVM with higher-order functions."""
+"""Expansion of array columns."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def combinations(items: Column, k: int) -> Column:
-    """All k-element combinations of an array, each in array order.
+def explode_combinations(rows: DataFrame, items: str, k: int, name: str) -> DataFrame:
+    """One row for each k-element combination of the array column items.
 
-    Built from index arrays: start from single indexes and extend each
-    partial combination with every larger index, k - 1 times. Applied to one
-    row's own array, so it never pairs rows across a group.
+    The combination, in array order, becomes column name. One explode adds
+    one element, so a row's combinations stream out one by one and are never
+    held together.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    n = F.size(items)
-    empty = F.array().cast("array<int>")
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(empty)
-    combos = F.transform(F.when(n >= k, idx).otherwise(empty), lambda i: F.array(i))
-    for _ in range(k - 1):
-        combos = F.flatten(
-            F.transform(
-                combos,
-                lambda p: F.transform(F.filter(idx, lambda j: j > F.element_at(p, -1)), lambda j: F.concat(p, F.array(j))),
-            )
+    chosen = rows.withColumn(name, F.slice(items, 1, 0)).withColumn("_rest", F.col(items))
+    for missing in range(k, 0, -1):
+        # The last missing - 1 elements can't come next: too few would follow.
+        possible = F.slice("_rest", F.lit(1), F.greatest(F.size("_rest") - (missing - 1), F.lit(0)))
+        chosen = (
+            chosen.select("*", F.posexplode(possible).alias("_at", "_next"))
+            .withColumn(name, F.concat(name, F.array("_next")))
+            .withColumn("_rest", F.slice("_rest", F.col("_at") + 2, F.size("_rest")))
+            .drop("_at", "_next")
         )
-    return F.transform(combos, lambda p: F.transform(p, lambda i: F.element_at(items, i + 1)))
+    return chosen.drop("_rest")

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from checkup_analytics.functions.arrays import combinations
+from checkup_analytics.functions.arrays import explode_combinations
 from checkup_analytics.functions.rules import COHORT_INDICATORS, Indicator
 from checkup_analytics.functions.text import finding_terms, split_findings
 
@@ -124,8 +124,7 @@ def finding_cooccurrence(findings: DataFrame, k: int = 3) -> DataFrame:
     (within its own row, no join), then counted with map-side partial
     aggregation. Every visit counts in full.
     """
-    per_visit = visit_terms(findings)
-    combos = per_visit.select(F.explode(combinations(F.col("terms"), k)).alias("combo"))
+    combos = explode_combinations(visit_terms(findings), "terms", k, "combo")
     return combos.groupBy(F.concat_ws(",", "combo").alias("combination")).agg(
         F.count(F.lit(1)).alias("n_visits")
     )

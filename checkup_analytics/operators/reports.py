@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from checkup_analytics.functions.arrays import combinations
+from checkup_analytics.functions.arrays import explode_combinations
 from checkup_analytics.functions.dates import month_of
 from checkup_analytics.functions.rules import BLOOD_PRESSURE_RANK, CODE_HIGH, CODE_LOW
 from checkup_analytics.functions.text import decimal_value, finding_terms, strip_controls
@@ -121,7 +121,7 @@ def diagnosis_cooccurrence(diagnoses: DataFrame) -> DataFrame:
     """
     labels = diagnoses.filter(F.col("diagnose_name").isNotNull()).select("vid", "diagnose_name").distinct()
     per_visit = labels.groupBy("vid").agg(F.array_sort(F.collect_list("diagnose_name")).alias("names"))
-    pairs = per_visit.select(F.explode(combinations(F.col("names"), 2)).alias("p"))
+    pairs = explode_combinations(per_visit, "names", 2, "p")
     return pairs.groupBy(F.col("p")[0].alias("name_a"), F.col("p")[1].alias("name_b")).agg(
         F.count(F.lit(1)).alias("n_visits")
     )

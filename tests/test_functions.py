@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from checkup_analytics.functions.arrays import combinations
+from checkup_analytics.functions.arrays import explode_combinations
 from checkup_analytics.functions.dates import age_at, date_key, month_bounds, month_of, period_label
 from checkup_analytics.functions.text import decimal_value, finding_terms, split_findings, strip_controls
 
@@ -65,9 +65,8 @@ def test_periods_and_months(spark):
 def test_combinations_match_itertools(spark):
     import itertools
 
-    items = ["a", "b", "c", "d", "e"]
-    df = spark.createDataFrame([(items,), ([],), (["x"],)], "t array<string>")
+    items = [["a", "b", "c", "d", "e"], [], ["x"]]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(items)], "i int, t array<string>")
     for k in (1, 2, 3, 5, 6):
-        got = [r[0] for r in df.select(combinations(F.col("t"), k)).collect()]
-        expected = [[list(c) for c in itertools.combinations(v, k)] for v in (items, [], ["x"])]
-        assert got == expected
+        got = sorted((r["i"], r["c"]) for r in explode_combinations(df, "t", k, "c").collect())
+        assert got == [(i, list(c)) for i, v in enumerate(items) for c in itertools.combinations(v, k)]
