@@ -46,6 +46,11 @@ DIAGNOSIS_COLUMNS = [
 DICTIONARY_ATTRIBUTES = ["part", "small_classify", "middle_classify", "big_classify", "severity", "system", "sex"]
 
 
+# What the rules read of exam and lab readings.
+EXAM_COLUMNS = ["vid", "period", "item_name_comm", "results"]
+LAB_COLUMNS = ["vid", "period", "small_category", "items_name_comm", "results", "results_discrete", "normal_h"]
+
+
 @dataclass(frozen=True)
 class RuleTables:
     """Dictionary and rule tables of the diagnosis families, size-checked once.

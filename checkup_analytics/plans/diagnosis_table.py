@@ -109,9 +109,14 @@ def refresh_visits(
         touched = lab.filter(new).select("vid").union(exam.filter(new).select("vid")).union(findings.filter(new).select("vid"))
         touched.distinct().withColumn("batch", F.lit(len(done))).write.parquet(f"{written}/visits")
         visits = spark.read.schema(VISIT_SCHEMA).parquet(f"{written}/visits")
-        known = [df.filter(arrived).join(visits, "vid", "left_semi") for df in (exam, lab, findings)]
-        fact = diagnosis.diagnosis_fact(*known, rules)
+        known_exam, known_lab, known_findings = (df.filter(arrived).join(visits, "vid", "left_semi") for df in (exam, lab, findings))
+        # Several rule families read these: find the visits' earlier readings once.
+        known_exam = known_exam.select(*diagnosis.EXAM_COLUMNS).persist()
+        known_lab = known_lab.select(*diagnosis.LAB_COLUMNS).persist()
+        fact = diagnosis.diagnosis_fact(known_exam, known_lab, known_findings, rules)
         fact.withColumn("batch", F.lit(len(done))).write.parquet(f"{written}/diagnoses")
+        known_exam.unpersist()
+        known_lab.unpersist()
         incremental.record_batch(spark, location, batch_id, written, [batch_id], len(done))
     return refreshed_diagnoses(spark, location)
 
