@@ -27,9 +27,13 @@ MIN_ASSIGNED = 8
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-# Wider than ASSIGN in its names, separators and values.
+# Wider than ASSIGN in its names, separators and values. A name can be part of an identifier (DB_PASS, clientSecret,
+# aws_secret_access_key) but not of another word (compass, author, secretary). What follows a name is read once,
+# whether or not a value comes after it, so time follows the text's length.
 CONTEXT = re.compile(
-    r"""(?i:\b(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|secret|token|api[_ -]?key|private[_ -]?key|auth)\b)["']?\s{0,3}(?:[:=]|=>|->|\bis\b)\s{0,3}["']?([^\s"'<>]{6,})""",
+    r"""(?i:pass(?:word|wd|phrase|code)|(?<!com)(?<!by)(?<!sur)(?<!tres)(?<!over)(?<!under)pass|pwd|credential|secret|token|api[_ -]?key|private[_ -]?key|auth)"""
+    r"""(?i:s|(?:access)?keys?)?(?:(?![A-Za-z])|(?<=[a-z])(?=[A-Z]))(?:[A-Za-z0-9_]|-(?=[A-Za-z0-9_]))*+"""
+    r"""(?:["']?\s{0,3}(?:[:=]|=>|->|\bis\b)\s{0,3}["']?([^\s"'<>]{6,}))?""",
     re.ASCII,
 )
 # Values that take fewer guesses (as a power of two) are no secrets worth reporting.
@@ -112,7 +116,7 @@ def find_secrets(text: str | None, min_guess_bits: float = MIN_GUESS_BITS) -> li
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     for match in CONTEXT.finditer(text):
         start, end = match.span(1)
-        if not any(a < end and start < b for a, b, _ in found) and guess_bits(text[start:end]) >= min_guess_bits:
+        if start >= 0 and not any(a < end and start < b for a, b, _ in found) and guess_bits(text[start:end]) >= min_guess_bits:
             found.append((start, end, 3))
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda s: (s[0], s[2]))]
 
