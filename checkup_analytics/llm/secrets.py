@@ -108,7 +108,8 @@ def find_secrets(text: str | None, min_guess_bits: float = MIN_GUESS_BITS) -> li
     """(start, end, kind) of all secrets in text, in code points, end exclusive.
 
     Ordered by start, then kind. The spans of one kind don't overlap. A value
-    that a pattern already reports isn't reported again as hard to guess.
+    that a pattern reports whole isn't reported again as hard to guess; one
+    that it reports in part is.
     """
     text = text or ""
     found = [(m.start(), m.end(), 0) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= MIN_ASSIGNED]
@@ -116,7 +117,7 @@ def find_secrets(text: str | None, min_guess_bits: float = MIN_GUESS_BITS) -> li
     found += [(m.start(), m.end(), 2) for m in HEX.finditer(text)]
     for match in CONTEXT.finditer(text):
         start, end = match.span(1)
-        if start >= 0 and not any(a < end and start < b for a, b, _ in found) and guess_bits(text[start:end]) >= min_guess_bits:
+        if start >= 0 and not any(a <= start and end <= b for a, b, _ in found) and guess_bits(text[start:end]) >= min_guess_bits:
             found.append((start, end, 3))
     return [(a, b, KINDS[k]) for a, b, k in sorted(found, key=lambda s: (s[0], s[2]))]
 
