@@ -9,11 +9,13 @@ stays, so text that whole groups of copied documents share is not lost.
 
 from __future__ import annotations
 
+from math import ceil, floor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A line on at least this many sites is boilerplate.
-MIN_SITES = 10
+# A line on at least this many sites is boilerplate. Low, as most copies of a passage can come from one large site.
+MIN_SITES = 5
 # Shorter lines recur by chance.
 MIN_WORDS = 4
 # 2 ** LG_K registers a sketch; estimates within MARGIN of the threshold are checked.
@@ -46,8 +48,9 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     shared = lines.groupBy("line").agg(F.min("site").alias("_a"), F.max("site").alias("_b")).filter("_a != _b").select("line")
     several = lines.join(shared, "line", "left_semi")
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(LG_K)))
-    estimated = several.groupBy("line").agg(estimate.alias("sites")).filter(F.col("sites") >= min_sites * (1 - MARGIN))
-    near = F.col("sites") <= min_sites * (1 + MARGIN)
+    # Estimates are whole numbers: the margin is one site at least.
+    estimated = several.groupBy("line").agg(estimate.alias("sites")).filter(F.col("sites") >= floor(min_sites * (1 - MARGIN)))
+    near = F.col("sites") <= ceil(min_sites * (1 + MARGIN))
     counted = several.join(estimated.filter(near), "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("sites"))
     return (
         estimated.filter(~near).withColumn("exact", F.lit(False))
