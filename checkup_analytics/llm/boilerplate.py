@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 MIN_SITES = 5
 # Shorter lines recur by chance.
 MIN_WORDS = 4
+# Scripts without spaces between words, by the usual length of a word: two letters and four.
+SHORT_WORDS = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}"
+LONG_WORDS = r"\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+# What counts as a word in a line with few spaces; other runs count again every 20 characters.
+UNSPACED_WORD = rf"[{SHORT_WORDS}]{{1,2}}|[{LONG_WORDS}\p{{M}}]{{1,4}}|[^\s{SHORT_WORDS}{LONG_WORDS}\p{{M}}]{{1,20}}"
 # 2 ** LG_K registers a sketch; estimates within MARGIN of the threshold are checked.
 LG_K = 10
 MARGIN = 0.15
@@ -29,8 +34,9 @@ def line_key(line: Column) -> Column:
 
 
 def _lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """(line, site, doc_id, place) for every line of min_words or more."""
-    long_enough = F.size(F.split(F.btrim("_line"), r"\s+")) >= min_words
+    """(line, site, doc_id, place) for every line of min_words or more, with or without spaces between them."""
+    spaced = F.size(F.split(F.btrim("_line"), r"\s+")) >= min_words
+    long_enough = spaced | (F.regexp_count("_line", F.lit(UNSPACED_WORD)) >= min_words)
     return (
         documents.select("doc_id", F.xxhash64("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "_line"))
         .filter(long_enough)
