@@ -1,14 +1,27 @@
-"""Numbering the rows of large groups without sorting a group in one task."""
+"""Telling rows apart, and numbering those of large groups without sorting a group in one task."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from checkup_analytics.session import fresh_location
+
 # Rows of one group and order value that a single task numbers.
 ROWS_PER_PART = 200_000
 
 
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """rows with ``_row``: a number that no other row has, equal rows included.
+
+    Written to the shared work folder and read again, so a row keeps its
+    number however often the result is computed.
+    """
+    written = fresh_location(rows.sparkSession, "keyed-rows")
+    rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(written)
+    return rows.sparkSession.read.parquet(written)
+
+
 def number_rows(
     rows: DataFrame, group: str, order: str, identity: list[Column], rows_per_part: int = ROWS_PER_PART
 ) -> DataFrame:

@@ -18,6 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from checkup_analytics.llm.numbering import with_row_key
 from checkup_analytics.operators.linking import connected_components
 from checkup_analytics.session import work_root
 
@@ -61,7 +62,8 @@ def simhash(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             prints = np.array([fingerprint(t.as_py(), shingle_words) for t in batch["text"]], np.uint64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints.view(np.int64))], ["doc_id", "fp"])
 
-    return documents.select("doc_id", "text").mapInArrow(digest, "doc_id long, fp long")
+    schema = documents.select("doc_id").schema.add("fp", "long")
+    return documents.select("doc_id", "text").mapInArrow(digest, schema)
 
 
 def _signed(bits: int) -> int:
@@ -160,7 +162,13 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
 
 def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest doc_id of each group of near duplicates."""
-    groups = near_duplicate_groups(documents, shingle_words, max_bits)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return documents.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """One row of each group of near duplicates: the one with the smallest doc_id.
+
+    Rows that share a doc_id, or have none, are separate documents. A row
+    without an id stays only if its whole group has none.
+    """
+    keyed = with_row_key(documents)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = near_duplicate_groups(keyed.select(rank.alias("doc_id"), "text"), shingle_words, max_bits)
+    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id._row")
+    return keyed.join(kept, "_row", "left_semi").select(*documents.columns)
