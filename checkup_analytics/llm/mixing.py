@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from checkup_analytics.llm.numbering import number_rows
+from checkup_analytics.llm.numbering import number_rows, with_row_key
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -66,11 +66,12 @@ def copies_by_source(
     the document, at most max_repeats. Documents without words follow the
     same rate as the rest of their source; in a source without any words they
     are not taken. Equal rows are separate documents. The result depends only
-    on the rows and the seed.
+    on the rows and the seed. If documents has a unique ``_row``, it is kept.
     """
+    key = tuple(c for c in documents.columns if c == "_row")
     # A few bytes per document, read several times below; lost parts are computed again.
     sized = documents.select(
-        "doc_id", "source", word_count(F.col("text")).alias("size"),
+        *key, "doc_id", "source", word_count(F.col("text")).alias("size"),
         # Joins need a key that is never NULL.
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"),
     ).persist()
@@ -80,21 +81,17 @@ def copies_by_source(
         F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("_source"), "source_size", "target",
         F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("_rate"), offset.alias("_offset"),
     )
-    numbered = number_rows(sized, "_source", "size", [F.col("doc_id"), F.lit(seed)]).join(rates, "_source")
+    numbered = number_rows(sized, "_source", "size", [F.col("doc_id"), F.lit(seed)], last=key).join(rates, "_source")
     crossed = F.floor((F.col("position") + 1) * F.col("_rate") + F.col("_offset")) - F.floor(F.col("position") * F.col("_rate") + F.col("_offset"))
-    return numbered.select("doc_id", "source", "size", "source_size", "target", crossed.cast("long").alias("copies"))
+    return numbered.select(*key, "doc_id", "source", "size", "source_size", "target", crossed.cast("long").alias("copies"))
 
 
 def mix_sources(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS) -> DataFrame:
     """The mix itself: the rows of documents, each as often as it is taken.
 
-    doc_id must tell the documents apart: rows that share an id are taken as
-    often as the luckiest of them. A NULL id counts as one id.
+    Rows that share a doc_id, or have none, are separate documents.
     """
-    taken = (
-        copies_by_source(documents, seed, weights, max_repeats)
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-        .filter(F.col("_copies") > 0)
-    )
-    repeated = documents.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
+    keyed = with_row_key(documents)
+    taken = copies_by_source(keyed, seed, weights, max_repeats).filter(F.col("copies") > 0).select("_row", F.col("copies").alias("_copies"))
+    repeated = keyed.join(taken, "_row")
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)

@@ -23,12 +23,13 @@ def with_row_key(rows: DataFrame) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, group: str, order: str, identity: list[Column], rows_per_part: int = ROWS_PER_PART
+    rows: DataFrame, group: str, order: str, identity: list[Column], rows_per_part: int = ROWS_PER_PART, last: tuple[str, ...] = ()
 ) -> DataFrame:
     """rows with ``position``: 0, 1, 2, ... within each group, by ascending order.
 
     group and order are non-NULL columns. Rows with one order value follow
-    each other in a random-looking order that the identity columns fix. They
+    each other in a random-looking order that the identity columns fix, and
+    the columns in last where those are equal. They
     are split by a hash into parts of about rows_per_part rows, numbered part
     by part, and shifted by the rows of the parts before. rows is read three
     times: pass something cheap to recompute or checkpointed.
@@ -48,7 +49,7 @@ def number_rows(
         .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
     )
-    inside = Window.partitionBy(*cell, "_part").orderBy("_hash", *identity)
+    inside = Window.partitionBy(*cell, "_part").orderBy("_hash", *identity, *last)
     return (
         dealt.join(starts, [*cell, "_part"])
         .withColumn("position", F.col("_start") + F.row_number().over(inside) - 1)
