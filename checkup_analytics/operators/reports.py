@@ -209,7 +209,8 @@ def blood_pressure_progression(bookings: DataFrame, bp_rows: DataFrame) -> DataF
         ordered.filter("is_last")
         .select("cid", "year", F.lag(visit).over(Window.partitionBy("cid").orderBy("year")).alias("carried"))
     )
-    with_prev = ordered.join(carried, ["cid", "year"]).withColumn("previous", F.coalesce("previous", "carried")).select(
+    same_year = F.col("cid").eqNullSafe(F.col("_cid")) & (F.col("year") == F.col("_year"))
+    with_prev = ordered.join(carried.withColumnsRenamed({"cid": "_cid", "year": "_year"}), same_year).withColumn("previous", F.coalesce("previous", "carried")).select(
         "*", F.col("previous.rank").alias("prev_rank"), F.col("previous.grade").alias("previous_grade"), F.col("previous.vid").alias("previous_vid")
     )
     change = (

@@ -35,11 +35,13 @@ def test_progression_brute_force(spark):
         {"vid": "v3", "cid": "a", "yysj": "2018-06-01 08:00:00", "status": "s", "yydjsj": "t"},
         {"vid": "v4", "cid": "a", "yysj": "2019-06-01 08:00:00", "status": "s", "yydjsj": "t"},
         {"vid": "w1", "cid": "b", "yysj": None, "status": "s", "yydjsj": "t"},
+        {"vid": "n1", "cid": None, "yysj": "2017-01-01 08:00:00", "status": "s", "yydjsj": "t"},
+        {"vid": "n2", "cid": None, "yysj": "2018-01-01 08:00:00", "status": "s", "yydjsj": "t"},
     ])
     bp = spark.createDataFrame([
         ("v1", "2017-01-01", "血压正常"), ("v2", "2018-01-01", "2级高血压（中度）"), ("v2", "2018-01-01", "血压正常"),
         ("v3", "2018-06-01", "1级高血压（轻度）"), ("v4", "2019-06-01", "单纯收缩期高血压"), ("w1", "2016-01-01", "低血压"),
-        ("x9", "2016-01-01", "低血压"),
+        ("x9", "2016-01-01", "低血压"), ("n1", "2017-01-01", "低血压"), ("n2", "2018-01-01", "血压正常"),
     ], "vid string, period string, diagnose_name string")
     out = {r["vid"]: (r["grade"], r["previous_vid"], r["change"]) for r in reports.blood_pressure_progression(bookings, bp).collect()}
     assert out == {
@@ -48,6 +50,8 @@ def test_progression_brute_force(spark):
         "v3": ("1级高血压（轻度）", "v2", "down"),
         "v4": ("单纯收缩期高血压", "v3", "same"),
         "w1": ("低血压", None, "first"),
+        "n1": ("低血压", None, "first"),
+        "n2": ("血压正常", "n1", "up"),
     }
     assert BLOOD_PRESSURE_RANK["1级高血压（轻度）"] == BLOOD_PRESSURE_RANK["单纯收缩期高血压"]
 
