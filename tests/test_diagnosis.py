@@ -138,7 +138,7 @@ def test_fact_is_sum_of_families(spark, rules):
     f = table(spark, "findings", [{"detail_id": 1, "vid": "w", "diagnose_result_comm": "a", "period": "p"}])
     tagged = diagnosis.diagnosis_fact(ex, lab, f, rules, family_column="family")
     counts = {r["family"]: r["count"] for r in tagged.groupBy("family").count().collect()}
-    assert counts == {"blood_pressure": 1, "bmi": 1, "psa": 1, "recorded": 1, "combination": 1}
+    assert counts == {f"diagnose_{f}": 1 for f in ("blood_pressure", "bmi", "psa", "recorded", "combination")}
     assert diagnosis.diagnosis_fact(ex, lab, f, rules).count() == sum(counts.values())
 
 
