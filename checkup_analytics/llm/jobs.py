@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkup_analytics.llm import boilerplate, language, mixing, neighbours, packing, secrets, sharding, simhash
+from checkup_analytics.llm import boilerplate, collocations, divergence, language, mixing, neighbours, packing, secrets, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -79,3 +79,13 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """All documents, without the lines that many sites share."""
     return boilerplate.without_boilerplate(_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The most closely bound phrases of each language."""
+    return collocations.collocations(_table(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and by which terms."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
