@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkup_analytics.llm import boilerplate, collocations, divergence, language, mixing, neighbours, packing, secrets, sharding, simhash
+from checkup_analytics.llm import boilerplate, collocations, divergence, language, minhash, mixing, neighbours, packing, secrets, sharding, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,6 +86,12 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return collocations.collocations(_table(spark, folder, "documents"))
 
 
+def near_duplicates_by_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of texts that share most word pairs, and whether it stands for its group."""
+    groups = minhash.near_duplicate_groups(_table(spark, folder, "documents"))
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)))
+
+
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language are apart, and by which terms."""
     return divergence.source_divergence(_table(spark, folder, "documents"))
