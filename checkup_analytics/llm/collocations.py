@@ -10,8 +10,10 @@ sorted runs. The runs of one prefix meet in one partition, which adds them up.
 
 from __future__ import annotations
 
+import gc
 import re
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -32,6 +34,8 @@ SCORE_UNIT = 2_000_000
 UNKNOWN = "und"
 # Words, and phrases with their counts, that a task holds before subtrees leave.
 ENTRIES_IN_MEMORY = 800_000
+# Longer pieces of text are counted in parts of so many words.
+WORDS_AT_A_TIME = 100_000
 # A hash table with more phrases is divided by their second word.
 BURST_SIZE = 4_096
 # Size of the filter of frequent pairs, whatever the corpus: a full one only saves less counting.
@@ -58,16 +62,20 @@ class PhraseTrie:
     def __len__(self) -> int:
         return self.phrases + len(self.ids)
 
-    def add(self, words: list[bytes]) -> None:
-        """Count the longest phrase that starts at each word, if it is no more than one word short."""
-        self.words += len(words)
+    def add(self, words: list[bytes], starts: int | None = None) -> None:
+        """Count the longest phrase that starts at each word, if it is no more than one word short.
+
+        With starts, only phrases that start at one of so many first words count.
+        """
         ids, subtrees, longest = self.ids, self.subtrees, self.longest
+        starts = len(words) if starts is None else min(starts, len(words))
+        self.words += starts
         coded = [ids.setdefault(w, len(ids) + 1) for w in words]
         following = [*coded[1:], 0]
         for place in range(2, longest):
             shift = _ID_BITS * (place - 1)
             following = [f | w << shift for f, w in zip(following, [*coded[place:], *[0] * place])]
-        for first, rest in zip(coded[:len(coded) - longest + 2], following):
+        for first, rest in zip(coded[:min(starts, len(coded) - longest + 2)], following):
             table = subtrees.get(first)
             if table is None:
                 table = subtrees[first] = {}
@@ -95,16 +103,18 @@ class PhraseTrie:
         """
         tables = [(self.subtrees, first, first) for first, t in self.subtrees.items() if type(t) is not Branch]
         tables += [(t, second, first) for first, t in self.subtrees.items() if type(t) is Branch for second in t]
-        firsts, rests, counts = [], [], []
-        for parent, key, first in sorted(tables, key=lambda t: -len(t[0][t[1]])):
+        firsts, taken = [], []
+        for parent, key, first in sorted(tables, key=lambda t: -len(t[0][t[1]])) if keep else tables:
             if self.phrases <= keep:
                 break
-            table = parent.pop(key)
-            self.phrases -= len(table)
-            firsts.append(np.full(len(table), first, np.int64))
-            rests.append(np.fromiter(table.keys(), np.int64, len(table)))
-            counts.append(np.fromiter(table.values(), np.int64, len(table)))
-        run = self._run(*(np.concatenate([np.empty(0, np.int64), *parts]) for parts in (firsts, rests, counts)))
+            firsts.append(first)
+            taken.append(parent.pop(key))
+            self.phrases -= len(taken[-1])
+        sizes = np.fromiter(map(len, taken), np.int64, len(taken))
+        rests, counts = chain.from_iterable(taken), chain.from_iterable(t.values() for t in taken)
+        run = self._run(
+            np.repeat(np.array(firsts, np.int64), sizes), np.fromiter(rests, np.int64, sizes.sum()), np.fromiter(counts, np.int64, sizes.sum())
+        )
         if not self.phrases:
             self.ids, self.subtrees = {}, {}
         return run
@@ -153,6 +163,8 @@ def _counted(documents: DataFrame, longest: int, min_count: int, pairs: bytes |
             for batch in run.to_batches(max_chunksize=50_000):
                 yield pa.RecordBatch.from_arrays([pa.repeat(lang, len(batch)), *batch.columns], ["lang", "phrase", "n"])
 
+        # Tries are many small tables without cycles, which the collector would search again and again.
+        gc.disable()
         held = 0
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"].cast(pa.binary())):
@@ -161,9 +173,10 @@ def _counted(documents: DataFrame, longest: int, min_count: int, pairs: bytes |
                 for piece in PIECE_END.split(text.as_py().lower()):
                     words = piece.split()
                     for stretch in [words] if pairs is None else _frequent_stretches(words, pairs):
-                        trie.add(stretch)
-                        if len(trie) > ENTRIES_IN_MEMORY:
-                            yield from rows(lang, trie.spill(0 if len(trie.ids) * 2 > ENTRIES_IN_MEMORY else trie.phrases // 2))
+                        for start in range(0, len(stretch), WORDS_AT_A_TIME):
+                            trie.add(stretch[start:start + WORDS_AT_A_TIME + longest - 1], WORDS_AT_A_TIME)
+                            if len(trie) > ENTRIES_IN_MEMORY:
+                                yield from rows(lang, trie.spill(0 if len(trie.ids) * 2 > ENTRIES_IN_MEMORY else trie.phrases // 2))
                 held += len(trie)
                 while held > ENTRIES_IN_MEMORY:
                     largest = max(tries, key=lambda x: len(tries[x]))
@@ -173,6 +186,7 @@ def _counted(documents: DataFrame, longest: int, min_count: int, pairs: bytes |
             yield from rows(lang, trie.spill())
             if pairs is None:
                 yield from rows(lang, pa.table({"phrase": pa.array([None], pa.string()), "n": [trie.words]}))
+        gc.enable()
 
     texts = documents.filter("text IS NOT NULL").select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
     runs = texts.mapInArrow(count, "lang string, phrase string, n long")

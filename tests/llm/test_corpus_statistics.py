@@ -55,6 +55,7 @@ def test_collocations_equal_plain_counts(documents, monkeypatch, entries, burst)
     # Tries that spill and burst all the time must give the same counts.
     monkeypatch.setattr(collocations, "ENTRIES_IN_MEMORY", entries)
     monkeypatch.setattr(collocations, "BURST_SIZE", burst)
+    monkeypatch.setattr(collocations, "WORDS_AT_A_TIME", entries)
     trie = collocations.PhraseTrie(3)
     runs = []
     for word in (b"a b c a b d a b c", b"a", b"b c"):
