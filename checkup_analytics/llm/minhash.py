@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -37,8 +37,12 @@ MARGIN = 0.15
 # Lists of each document, at least 32. Two sets at the least similarity miss all common ones once in some 10 million.
 LISTS = 40
 HASH_SEED = 42
-# Odd factors that spread the values of small sets anew for each round of lists.
-_SPREAD = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(LISTS)], np.uint64)
+# Bits of a set's mark, each one taken from its lowest value after another spreading.
+MARK_BITS = 128
+# Marks of similar sets differ in a tenth of the bits on average, and over five standard deviations more hardly ever.
+MAX_MARK_BITS = 32
+# Odd factors that spread the retained values anew.
+_SPREAD = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(MARK_BITS)], np.uint64)
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
@@ -91,8 +95,16 @@ def list_names(values: np.ndarray, min_percent: int = MIN_PERCENT) -> np.ndarray
     return np.concatenate(names)
 
 
+def mark(values: np.ndarray) -> np.ndarray:
+    """Two 64-bit numbers that differ in the fewer bits the more similar two sets are."""
+    if not len(values):
+        return np.zeros(2, np.uint64)
+    lowest = (values[:SKETCH] * _SPREAD[:, None]).min(axis=1)
+    return np.packbits((lowest >> np.uint64(17) & np.uint64(1)).astype(np.uint8)).view("<u8")
+
+
 def sketches(documents: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """(doc_id, text_hash, n, digest, sketch, lists) for each document.
+    """(doc_id, text_hash, n, digest, mark_1, mark_2, sketch, lists) for each document.
 
     n is the size of its set and digest names the set: equal sets, equal digests.
     """
@@ -100,17 +112,20 @@ def sketches(documents: DataFrame, size: int = SHINGLE_WORDS, min_percent: int =
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hashes = [shingle_hashes(t.as_py(), size) for t in batch["text"]]
+            marks = np.array([mark(h) for h in hashes], np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"], batch["text_hash"], pa.array(map(len, hashes), pa.int64()),
                     pa.array([xxhash.xxh3_128_digest(h.tobytes()) for h in hashes], pa.binary()),
+                    pa.array(marks[:, 0]), pa.array(marks[:, 1]),
                     _lists([h[:SKETCH] for h in hashes]), _lists([list_names(h, min_percent) for h in hashes]),
                 ],
-                ["doc_id", "text_hash", "n", "digest", "sketch", "lists"],
+                ["doc_id", "text_hash", "n", "digest", "mark_1", "mark_2", "sketch", "lists"],
             )
 
     read = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    schema = read.drop("text").schema.add("n", "long").add("digest", "binary").add("sketch", ArrayType(LongType())).add("lists", ArrayType(LongType()))
+    schema = read.drop("text").schema.add("n", "long").add("digest", "binary").add("mark_1", "long").add("mark_2", "long")
+    schema = schema.add("sketch", ArrayType(LongType())).add("lists", ArrayType(LongType()))
     return read.mapInArrow(digest, schema)
 
 
@@ -182,25 +197,36 @@ def near_duplicate_groups(documents: DataFrame, size: int = SHINGLE_WORDS, min_p
     sets.write.parquet(representatives)
     sets = spark.read.parquet(representatives)
 
-    members = sets.select(F.explode("lists").alias("list"), "digest")
-    shared = members.groupBy("list").agg(F.min("digest").alias("a"), F.count(F.lit(1)).alias("size")).filter("size > 1")
-    pairs = members.join(shared, "list").filter("digest != a").select("a", F.col("digest").alias("b")).distinct()
+    def near(a: str, b: str) -> Column:
+        """Whether the sizes and marks of two sets allow them to be similar."""
+        one, other = ({c: F.col(f"{x}.{c}") for c in ("n", "mark_1", "mark_2")} for x in (a, b))
+        differing = sum(F.bit_count(one[c].bitwiseXOR(other[c])) for c in ("mark_1", "mark_2"))
+        in_size = F.least(one["n"], other["n"]) * 100 >= F.greatest(one["n"], other["n"]) * min_percent
+        return in_size & (differing <= MAX_MARK_BITS)
+
+    members = sets.select(F.explode("lists").alias("list"), F.struct("digest", "n", "mark_1", "mark_2").alias("set"))
+    shared = members.groupBy("list").agg(F.min("set").alias("first"), F.count(F.lit(1)).alias("size")).filter("size > 1")
+    pairs = (
+        members.join(shared, "list").filter((F.col("set.digest") != F.col("first.digest")) & near("set", "first"))
+        .select(F.col("first.digest").alias("a"), F.col("set.digest").alias("b")).distinct()
+    )
     links = _confirmed(pairs, sets, documents, size, min_percent).checkpoint()
     groups = connected_components(links)
 
     # Lists of three or more whose members are not all in one group yet.
-    grouped = members.join(shared.filter("size > 2").select("list"), "list", "left_semi").join(groups, F.col("digest") == F.col("node"), "left").select(
-        "list", "digest", F.coalesce("component", "digest").alias("component")
+    grouped = members.join(shared.filter("size > 2").select("list"), "list", "left_semi").join(groups, F.col("set.digest") == F.col("node"), "left").select(
+        "list", "set", F.coalesce("component", "set.digest").alias("component")
     )
     main = (
         grouped.groupBy("list", "component").agg(F.count(F.lit(1)).alias("size"))
         .groupBy("list").agg(F.max(F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
         .select("list", F.col("main.component").alias("main"))
     )
-    outside = grouped.join(main, "list").filter("component != main").select("list", F.col("digest").alias("other"), F.col("component").alias("other_component"))
+    outside = grouped.join(main, "list").filter("component != main").select("list", F.col("set").alias("other"), F.col("component").alias("other_component"))
+    across = (F.col("component") != F.col("other_component")) & near("set", "other")
     further = (
-        grouped.join(outside, "list").filter("component != other_component")
-        .select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct()
+        grouped.alias("g").join(outside.alias("o"), (F.col("g.list") == F.col("o.list")) & across)
+        .select(F.least("set.digest", "other.digest").alias("a"), F.greatest("set.digest", "other.digest").alias("b")).distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
     groups = connected_components(links.union(_confirmed(further, sets, documents, size, min_percent)))

@@ -67,6 +67,7 @@ def test_similar_sets_share_a_list():
             cut = values.permutation(n)[:n // 5]
             a, b = np.delete(union, cut[::2]), np.delete(union, cut[1::2])
             missed += not np.isin(minhash.list_names(a), minhash.list_names(b)).any()
+            missed += np.bitwise_count(minhash.mark(a) ^ minhash.mark(b)).sum() > minhash.MAX_MARK_BITS
         assert missed == 0, n
 
 
