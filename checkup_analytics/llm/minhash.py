@@ -31,7 +31,7 @@ SHINGLE_WORDS = 2
 # Least similarity in percent: shared shingles among all shingles of both.
 MIN_PERCENT = 80
 # Values retained of each document. A smaller set is retained whole.
-SKETCH = 256
+SKETCH = 192
 # The estimate from two sketches may miss the similarity by so much: over five standard deviations.
 MARGIN = 0.15
 # Lists of each document, at least 32. Two sets at the least similarity miss all common ones once in some 10 million.
@@ -134,24 +134,38 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.empty(0, np.uint64), *arrays]).view(np.int64)))
 
 
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """rows written to the shared work folder and read again, so that joins know their size."""
+    written = fresh_location(rows.sparkSession, name)
+    rows.write.parquet(written)
+    return rows.sparkSession.read.parquet(written)
+
+
+def _both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
+    """pairs (a, b, ...) with table's columns for both rows, named a_ and b_; only rows in pairs are moved."""
+    needed = table.join(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row", "left_semi")
+    for x in "ab":
+        pairs = pairs.join(needed.select(F.col("row").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in table.columns if c != "row")), x)
+    return pairs
+
+
+def _near(a: str, b: str, min_percent: int) -> Column:
+    """Whether the sizes and marks of two sets, in columns with these prefixes, allow them to be similar."""
+    differing = sum(F.bit_count(F.col(f"{a}{c}").bitwiseXOR(F.col(f"{b}{c}"))) for c in ("mark_1", "mark_2"))
+    in_size = F.least(f"{a}n", f"{b}n") * 100 >= F.greatest(f"{a}n", f"{b}n") * min_percent
+    return in_size & (differing <= MAX_MARK_BITS)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """The pairs (a, b) of digests whose sets are similar enough."""
-    own = ("n", "sketch", "doc_id", "text_hash")
-    a, b = (sets.select(F.col("digest").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in own)) for x in "ab")
-    near_in_size = F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * min_percent
-    lowest = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, SKETCH)
-    whole = F.greatest("a_n", "b_n") <= SKETCH
+    """The pairs (a, b) of rows whose sets are similar enough."""
     shared = F.size(F.array_intersect("a_sketch", "b_sketch"))
+    lowest = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, SKETCH)
     estimate = F.size(F.array_intersect(lowest, F.array_intersect("a_sketch", "b_sketch"))) / F.size(lowest)
+    whole = F.greatest("a_n", "b_n") <= SKETCH
     similar = F.when(whole, shared * 100 >= (F.col("a_n") + F.col("b_n") - shared) * min_percent).otherwise(estimate >= min_percent / 100 - MARGIN)
-    # Written once: its whole sets are final, the others still need their texts.
-    written = fresh_location(pairs.sparkSession, "likely-duplicates")
-    (
-        pairs.join(a, "a").join(b, "b").filter(near_in_size & similar)
-        .select("a", "b", whole.alias("whole"), *(f"{x}_{c}" for x in "ab" for c in ("doc_id", "text_hash")))
-        .write.parquet(written)
-    )
-    likely = pairs.sparkSession.read.parquet(written)
+    # Sketches that hold whole sets are final, the others still need their texts.
+    likely = _stored(_both_ends(pairs, sets.select("row", "n", "sketch")).filter(similar).select("a", "b", whole.alias("whole")), "likely-duplicates")
+    unsure = likely.filter("NOT whole").select("a", "b")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,14 +176,13 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: in
                 keep.append(both * 100 >= (len(x) + len(y) - both) * min_percent)
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-
-    def with_text(pairs: DataFrame, x: str) -> DataFrame:
-        same = F.col("doc_id").eqNullSafe(F.col(f"{x}_doc_id")) & (F.col("text_hash") == F.col(f"{x}_text_hash"))
-        return pairs.join(texts, same).drop("doc_id", "text_hash").withColumnRenamed("text", f"{x}_text")
-
-    open_pairs = with_text(with_text(likely.filter("NOT whole"), "a"), "b").select("a", "b", "a_text", "b_text")
-    return likely.filter("whole").select("a", "b").union(open_pairs.mapInArrow(compare, "a binary, b binary"))
+    ends = unsure.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+    wanted = _stored(sets.select("row", F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash")).join(ends, "row"), "wanted-texts")
+    same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_hash"))
+    # Repeated rows have the same text.
+    texts = documents.select("doc_id", "text").join(wanted, same).select("row", "text").dropDuplicates(["row"])
+    compared = _both_ends(unsure, texts).select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
+    return likely.filter("whole").select("a", "b").union(compared)
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -181,57 +194,40 @@ def near_duplicate_groups(documents: DataFrame, size: int = SHINGLE_WORDS, min_p
     one, however many documents have them. Rows that share a doc_id, or have
     none, are separate documents; a group without any id has component NULL.
     """
-    spark = documents.sparkSession
-    written = fresh_location(spark, "sketches")
-    sketches(documents, size, min_percent).write.parquet(written)
-    all_sets = spark.read.parquet(written)
+    all_sets = _stored(sketches(documents, size, min_percent).withColumn("row", F.monotonically_increasing_id()), "sketches")
     filled = all_sets.filter("n > 0")
-    firsts = filled.groupBy("digest").agg(F.min("doc_id").alias("first"), F.min(F.struct("doc_id", "text_hash")).alias("one"))
-    one = firsts.select("digest", F.col("one.doc_id").alias("doc_id"), F.col("one.text_hash").alias("text_hash"))
-    sets = (
-        filled.join(one.withColumnsRenamed({"digest": "_d", "doc_id": "_i", "text_hash": "_t"}),
-                    (F.col("digest") == F.col("_d")) & F.col("doc_id").eqNullSafe(F.col("_i")) & (F.col("text_hash") == F.col("_t")), "left_semi")
-        .dropDuplicates(["digest"])
-    )
-    representatives = fresh_location(spark, "different-sets")
-    sets.write.parquet(representatives)
-    sets = spark.read.parquet(representatives)
-
-    def near(a: str, b: str) -> Column:
-        """Whether the sizes and marks of two sets allow them to be similar."""
-        one, other = ({c: F.col(f"{x}.{c}") for c in ("n", "mark_1", "mark_2")} for x in (a, b))
-        differing = sum(F.bit_count(one[c].bitwiseXOR(other[c])) for c in ("mark_1", "mark_2"))
-        in_size = F.least(one["n"], other["n"]) * 100 >= F.greatest(one["n"], other["n"]) * min_percent
-        return in_size & (differing <= MAX_MARK_BITS)
-
-    members = sets.select(F.explode("lists").alias("list"), F.struct("digest", "n", "mark_1", "mark_2").alias("set"))
-    shared = members.groupBy("list").agg(F.min("set").alias("first"), F.count(F.lit(1)).alias("size")).filter("size > 1")
-    pairs = (
-        members.join(shared, "list").filter((F.col("set.digest") != F.col("first.digest")) & near("set", "first"))
-        .select(F.col("first.digest").alias("a"), F.col("set.digest").alias("b")).distinct()
-    )
+    firsts = _stored(filled.groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("first")), "different-sets")
+    sets = filled.join(firsts.select("row"), "row", "left_semi")
+    marks = sets.select("row", "n", "mark_1", "mark_2")
+
+    members = sets.select(F.explode("lists").alias("list"), "row")
+    shared = _stored(members.groupBy("list").agg(F.min("row").alias("a"), F.count(F.lit(1)).alias("size")).filter("size > 1"), "shared-lists")
+    met = members.join(shared, "list").filter("row != a").select("a", F.col("row").alias("b")).distinct()
+    pairs = _stored(_both_ends(met, marks).filter(_near("a_", "b_", min_percent)).select("a", "b"), "pairs")
     links = _confirmed(pairs, sets, documents, size, min_percent).checkpoint()
     groups = connected_components(links)
 
     # Lists of three or more whose members are not all in one group yet.
-    grouped = members.join(shared.filter("size > 2").select("list"), "list", "left_semi").join(groups, F.col("set.digest") == F.col("node"), "left").select(
-        "list", "set", F.coalesce("component", "set.digest").alias("component")
+    grouped = members.join(shared.filter("size > 2").select("list"), "list", "left_semi").join(groups, F.col("row") == F.col("node"), "left").select(
+        "list", "row", F.coalesce("component", "row").alias("component")
     )
     main = (
         grouped.groupBy("list", "component").agg(F.count(F.lit(1)).alias("size"))
         .groupBy("list").agg(F.max(F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
         .select("list", F.col("main.component").alias("main"))
     )
-    outside = grouped.join(main, "list").filter("component != main").select("list", F.col("set").alias("other"), F.col("component").alias("other_component"))
-    across = (F.col("component") != F.col("other_component")) & near("set", "other")
+    mixed = _stored(grouped.join(main, "list").join(marks, "row"), "lists-of-several-groups")
+    outside = mixed.filter("component != main").select("list", *(F.col(c).alias(f"other_{c}") for c in mixed.columns if c != "list"))
+    across = (F.col("component") != F.col("other_component")) & _near("", "other_", min_percent)
     further = (
-        grouped.alias("g").join(outside.alias("o"), (F.col("g.list") == F.col("o.list")) & across)
-        .select(F.least("set.digest", "other.digest").alias("a"), F.greatest("set.digest", "other.digest").alias("b")).distinct()
+        mixed.alias("g").join(outside.alias("o"), (F.col("g.list") == F.col("o.list")) & across)
+        .select(F.least("row", "other_row").alias("a"), F.greatest("row", "other_row").alias("b")).distinct()
         .join(pairs, ["a", "b"], "left_anti")
     )
-    groups = connected_components(links.union(_confirmed(further, sets, documents, size, min_percent)))
+    more = _confirmed(_stored(further, "further-pairs"), sets, documents, size, min_percent)
+    groups = connected_components(links.union(more))
 
-    named = firsts.join(groups, F.col("digest") == F.col("node"), "left").select("digest", "first", F.coalesce("component", "digest").alias("component"))
+    named = firsts.join(groups, F.col("row") == F.col("node"), "left").select("digest", "first", F.coalesce("component", "row").alias("component"))
     lowest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     found = named.join(lowest, "component").select("digest", "component_id")
     alone = all_sets.filter("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
