@@ -17,7 +17,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checkup_analytics.operators import cleaning, diagnosis, estimates, findings, linking, models, panels, quality, reports
+from checkup_analytics.operators import (
+    cleaning, diagnosis, estimates, findings, follow_up, linking, models, panels, quality, reports, suggestions,
+)
 from checkup_analytics.plans import diagnosis_table, incremental, loads
 from checkup_analytics.session import fresh_location
 from checkup_analytics.sources.conform import conform_source_types as conform_types
@@ -305,6 +307,36 @@ def visit_checkup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.visit_checkup_report(t.bookings, t.lab_results, t.exam_results, t.findings, diagnosis_rows(t))
 
 
+def nearest_prior_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each abnormal lab result beside the customer's last blood pressure before it."""
+    t = Tables(spark, data_dir)
+    return follow_up.nearest_prior_pressure(t.lab_results, t.exam_results)
+
+
+def diagnosis_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prevalence of each diagnosis by employer, sex, age band and month, with all subtotals."""
+    t = Tables(spark, data_dir)
+    return follow_up.diagnosis_cube(t.bookings, diagnosis_rows(t))
+
+
+def time_to_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers stay free of each diagnosis."""
+    t = Tables(spark, data_dir)
+    return follow_up.time_to_diagnosis(t.bookings, diagnosis_rows(t))
+
+
+def diagnosis_sequences(spark: SparkSession, data_dir: str, min_customers: int = 20, min_percent: float = 1) -> DataFrame:
+    """Diagnoses that often follow each other over customers' visits."""
+    t = Tables(spark, data_dir)
+    return follow_up.diagnosis_sequences(t.bookings, diagnosis_rows(t), min_customers, min_percent)
+
+
+def analyser_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lab items whose readings at one shop have shifted over time."""
+    t = Tables(spark, data_dir)
+    return follow_up.analyser_drift(t.lab_results, t.bookings)
+
+
 def bp_grade_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Blood-pressure grade per customer visit and its change since the previous visit."""
     t = Tables(spark, data_dir)
@@ -359,6 +391,14 @@ def unmapped_item_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unmapped_item_report(clean_lab_results(spark, data_dir))
 
 
+def item_name_suggestions(spark: SparkSession, data_dir: str, min_similarity: float = 0.3) -> DataFrame:
+    """The standard item that each unmapped raw item name probably means."""
+    entries = Tables(spark, data_dir).code_dict.filter(
+        "kind = 'item' AND clean_status = 0 AND del_flag = 0 AND code IS NOT NULL AND code_comm IS NOT NULL AND code_comm != ''"
+    )
+    return suggestions.suggest_items(unmapped_item_report(spark, data_dir).drop("n_visits"), entries, min_similarity)
+
+
 def dictionary_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary keys listed more than once."""
     t = Tables(spark, data_dir)
@@ -546,3 +586,9 @@ def abnormal_counts_stream(spark: SparkSession, data_dir: str, location: str = "
     """Abnormal lab results per hour and category from a stream."""
     lab = table_stream(spark, data_dir, "lab_results")
     return streams.abnormal_counts_stream(spark, lab, _folders(spark, "abnormal_counts_stream", location))
+
+
+def overdue_results_stream(spark: SparkSession, data_dir: str, location: str = "", max_wait: str = "4 hours") -> DataFrame:
+    """Booked visits whose lab results haven't arrived in time, from streams of both."""
+    bookings, raw = (table_stream(spark, data_dir, name) for name in ("bookings", "raw_results"))
+    return streams.overdue_results_stream(spark, bookings, raw, _folders(spark, "overdue_results", location), max_wait)

@@ -126,3 +126,50 @@ def abnormal_counts_stream(spark: SparkSession, lab: DataFrame, folders: StreamF
     if snapshot:
         snapshot_log(spark, folders.log, totals.schema, keys, reduce)
     return current_values(spark, folders.log, totals.schema, keys, reduce)
+
+
+# Later than any input: the time that ends a stream.
+END_OF_TIME = "9999-12-31 00:00:00"
+
+
+def overdue_results_stream(
+    spark: SparkSession, bookings: DataFrame, readings: DataFrame, folders: StreamFolders,
+    max_wait: str = "4 hours", max_delay: str = "3650 days", complete: bool = True,
+) -> DataFrame:
+    """Booked visits (vid, book_time, deadline) without a reading within max_wait of the booking.
+
+    An outer join of both streams: a booking is reported once the watermark,
+    max_delay behind the latest times of both, has passed its deadline. Any
+    reading counts, also one without a value. Rows without a valid time take
+    no part. With complete, all input has arrived: a last tick of the clock
+    lets every deadline pass, and rows that come after it are too late.
+    """
+    clock = f"{folders.root}/clock"
+    spark.createDataFrame([], "at string").write.mode("ignore").parquet(clock)
+    ticks = spark.readStream.schema("at string").parquet(clock)
+    valid = "{0} RLIKE '^[0-9]{{4}}(-[0-9]{{2}}){{2}} [0-9]{{2}}(:[0-9]{{2}}){{2}}$' AND length({0}) = 19 AND try_cast({0} AS timestamp_ntz) IS NOT NULL"
+
+    def timed(stream: DataFrame, time: str, name: str) -> DataFrame:
+        """(name_vid, name_text, name_time) with the clock's ticks, whose vid is ''."""
+        rows = stream.filter(valid.format(time)).select("vid", F.col(time).alias("text"))
+        # Read as UTC, so that no time is skipped or repeated.
+        at = F.to_timestamp(F.concat("text", F.lit("+00:00")), "yyyy-MM-dd HH:mm:ssXXX")
+        return (
+            rows.unionByName(ticks.select(F.lit("").alias("vid"), F.col("at").alias("text")))
+            .select(F.col("vid").alias(f"{name}_vid"), F.col("text").alias(f"{name}_text"), at.alias(f"{name}_time"))
+            .withWatermark(f"{name}_time", max_delay)
+        )
+
+    in_time = F.expr(f"booked_vid = read_vid AND read_time >= booked_time AND read_time <= booked_time + INTERVAL '{max_wait}'")
+    overdue = (
+        timed(bookings, "yysj", "booked").join(timed(readings, "op_datetime", "read"), in_time, "leftOuter")
+        # A condition on the text or vid would take the ticks away before the watermark sees them.
+        .filter(f"read_vid IS NULL AND booked_time < TIMESTAMP '{END_OF_TIME}+00:00'")
+        .selectExpr("booked_vid AS vid", "booked_text AS book_time", f"CAST(CAST(booked_text AS timestamp_ntz) + INTERVAL '{max_wait}' AS string) AS deadline")
+    )
+    append_files(overdue, folders.output, folders.checkpoint)
+    if complete:
+        spark.createDataFrame([(END_OF_TIME,)], "at string").write.mode("append").parquet(clock)
+        append_files(overdue, folders.output, folders.checkpoint)
+    # A visit that is booked for one time twice is reported once.
+    return spark.read.schema("vid string, book_time string, deadline string").parquet(folders.output).distinct()
