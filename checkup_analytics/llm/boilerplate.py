@@ -14,6 +14,8 @@ from math import ceil, floor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from checkup_analytics.llm.numbering import with_row_key
+
 # A line on at least this many sites is boilerplate. Low, as most copies of a passage can come from one large site.
 MIN_SITES = 5
 # Shorter lines recur by chance.
@@ -33,14 +35,14 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.btrim(line))
 
 
-def _lines(documents: DataFrame, min_words: int) -> DataFrame:
-    """(line, site, doc_id, place) for every line of min_words or more, with or without spaces between them."""
+def _lines(keyed: DataFrame, min_words: int) -> DataFrame:
+    """(line, site, doc_id, _row, place) for every line of min_words or more, with or without spaces between them."""
     spaced = F.size(F.split(F.btrim("_line"), r"\s+")) >= min_words
     long_enough = spaced | (F.regexp_count("_line", F.lit(UNSPACED_WORD)) >= min_words)
     return (
-        documents.select("doc_id", F.xxhash64("source").alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "_line"))
+        keyed.select("record.doc_id", "_row", F.xxhash64("record.source").alias("site"), F.posexplode(F.split("record.text", "\n")).alias("place", "_line"))
         .filter(long_enough)
-        .select(line_key(F.col("_line")).alias("line"), "site", "doc_id", "place")
+        .select(line_key(F.col("_line")).alias("line"), "site", "doc_id", "_row", "place")
     )
 
 
@@ -65,28 +67,36 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     )
 
 
+def _without(text: Column, places: Column) -> Column:
+    """A text without the lines at places, in time linear in its length."""
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+
+    # As a lambda's variable the lines are split once, not for every place.
+    return F.transform(F.array(F.split(text, "\n")), rest)[0]
+
+
 def without_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES, min_words: int = MIN_WORDS) -> DataFrame:
     """documents with boilerplate lines cut out of text.
 
     Adds ``removed_lines``, the numbers of the lines taken out (from 0). The
     site is the document's source, NULL being one too. Of each boilerplate
     line the occurrence with the smallest doc_id, and place in it, stays.
+    Rows that share a doc_id, or have none, are separate documents.
     NULL texts and all documents stay; a text of nothing else becomes empty.
     """
-    lines = _lines(documents, min_words)
-    found = lines.join(widespread_lines(lines, min_sites), "line").select("line", "doc_id", "place")
-    kept = found.groupBy("line").agg(F.min(F.struct("doc_id", "place")).alias("_first"))
+    keyed = with_row_key(documents)
+    lines = _lines(keyed, min_words)
+    found = lines.join(widespread_lines(lines, min_sites), "line").select("line", F.struct("doc_id", "_row", "place").alias("at"))
+    kept = found.groupBy("line").agg(F.min("at").alias("first"))
     removed = (
-        found.join(kept, "line").filter(~F.struct("doc_id", "place").eqNullSafe(F.col("_first")))
-        .groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set("place")).alias("removed_lines"))
-    )
-    text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(
-        F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed_lines", i)), "\n")
+        found.join(kept, "line").filter("at._row != first._row OR at.place != first.place")
+        .groupBy("at._row").agg(F.sort_array(F.collect_set("at.place")).alias("removed_lines"))
     )
-    rest = [c for c in documents.columns if c != "removed_lines"]
-    return (
-        documents.select(*rest).join(removed, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-        .withColumn("text", text)
-        .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
-        .select(*rest, "removed_lines")
+    text = F.when(F.col("removed_lines").isNull(), F.col("record.text")).otherwise(_without(F.col("record.text"), F.col("removed_lines")))
+    return keyed.join(removed, "_row", "left").select(
+        *(text.alias(c) if c == "text" else F.col("record")[c].alias(c) for c in documents.columns if c != "removed_lines"),
+        F.coalesce("removed_lines", F.array().cast("array<int>")).alias("removed_lines"),
     )

@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from checkup_analytics.llm.batches import text_batches
 
@@ -29,7 +30,7 @@ SAMPLE_LETTERS = 30_000
 # The language of texts without letters.
 UNKNOWN = "und"
 # Bytes of text parsed at a time.
-BATCH_BYTES = 3_000_000
+BATCH_BYTES = 1_000_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -135,7 +136,7 @@ class LanguageModel:
         )
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
     """Built once per worker."""
     return LanguageModel(samples)
@@ -174,15 +175,16 @@ def identify_language(documents: DataFrame, samples: tuple[tuple[str, str], ...]
     ones are replaced.
     """
     rest = [c for c in documents.columns if c not in ("lang_pred", "score")]
-    kept = documents.select(*rest)
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only texts go to Python, and only predictions come back.
+    @F.arrow_udf(StructType().add("lang_pred", StringType()).add("score", DoubleType()))
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = _model(samples)
-        for batch in text_batches(batches, BATCH_BYTES):
-            languages, scores = model.predict(batch["text"].to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], [*rest, "lang_pred", "score"]
-            )
-
-    schema = kept.withColumn("lang_pred", F.lit("")).withColumn("score", F.lit(0.0)).schema
-    return kept.mapInArrow(predict, schema)
+        for column in texts:
+            found = [model.predict(batch["text"].to_pylist()) for batch in text_batches([pa.record_batch([column], ["text"])], BATCH_BYTES)]
+            languages, scores = pa.array([x for f in found for x in f[0]], pa.string()), pa.array([x for f in found for x in f[1]], pa.float64())
+            yield pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
+            # Workers are used again: what Arrow no longer needs goes back to the system.
+            pa.default_memory_pool().release_unused()
+
+    return documents.select(*rest, predict("text").alias("_found")).select(*rest, "_found.lang_pred", "_found.score")

@@ -92,6 +92,7 @@ def mix_sources(documents: DataFrame, seed: int = 0, weights: tuple[int, ...] =
     Rows that share a doc_id, or have none, are separate documents.
     """
     keyed = with_row_key(documents)
-    taken = copies_by_source(keyed, seed, weights, max_repeats).filter(F.col("copies") > 0).select("_row", F.col("copies").alias("_copies"))
+    counted = keyed.select("_row", "record.doc_id", "record.source", "record.text")
+    taken = copies_by_source(counted, seed, weights, max_repeats).filter(F.col("copies") > 0).select("_row", F.col("copies").alias("_copies"))
     repeated = keyed.join(taken, "_row")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*documents.columns)
+    return repeated.select("record", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("record.*")

@@ -12,13 +12,13 @@ ROWS_PER_PART = 200_000
 
 
 def with_row_key(rows: DataFrame) -> DataFrame:
-    """rows with ``_row``: a number that no other row has, equal rows included.
+    """(_row, record): a number that no other row has, equal rows included, and the row itself.
 
-    Written to the shared work folder and read again, so a row keeps its
+    Whatever the rows' columns are called, they don't clash with ours. Written to the shared work folder and read again, so a row keeps its
     number however often the result is computed.
     """
     written = fresh_location(rows.sparkSession, "keyed-rows")
-    rows.withColumn("_row", F.monotonically_increasing_id()).write.parquet(written)
+    rows.select(F.monotonically_increasing_id().alias("_row"), F.struct(*rows.columns).alias("record")).write.parquet(written)
     return rows.sparkSession.read.parquet(written)
 
 

@@ -33,7 +33,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Ends every document.
 END_ID = 0
 # Bytes of text tokenized at a time.
-BATCH_BYTES = 6_000_000
+BATCH_BYTES = 2_000_000
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -67,6 +67,8 @@ def token_pieces(documents: DataFrame, tokenizer: str | None = None, capacity: i
                     part = ids[start:start + capacity]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes()), *[part.astype("i4")] * with_ids))
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+            del rows
+            pa.default_memory_pool().release_unused()
 
     return documents.select("doc_id", "text").mapInArrow(cut, PIECES + ", ids array<int>" * with_ids)
 

@@ -168,7 +168,7 @@ def without_near_duplicates(documents: DataFrame, shingle_words: int = SHINGLE_W
     without an id stays only if its whole group has none.
     """
     keyed = with_row_key(documents)
-    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
-    groups = near_duplicate_groups(keyed.select(rank.alias("doc_id"), "text"), shingle_words, max_bits)
+    rank = F.struct(F.col("record.doc_id").isNull().alias("unnamed"), F.col("record.doc_id").alias("doc_id"), "_row")
+    groups = near_duplicate_groups(keyed.select(rank.alias("doc_id"), "record.text"), shingle_words, max_bits)
     kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id._row")
-    return keyed.join(kept, "_row", "left_semi").select(*documents.columns)
+    return keyed.join(kept, "_row", "left_semi").select("record.*")

@@ -15,8 +15,14 @@ from checkup_analytics.session import fresh_location
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set lang to the language found; documents without any language go."""
-    found = language.identify_language(docs, language.labelled_samples(docs))
+    """Set lang to the language found; documents without any language go.
+
+    Without any labelled document there is nothing to learn from: all stay as they are.
+    """
+    samples = language.labelled_samples(docs)
+    if not samples:
+        return docs
+    found = language.identify_language(docs, samples)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
 
@@ -37,8 +43,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenize the mix and pack it into sequences."""
-    return packing.pack_documents(docs)
+    """Tokenize the mix and pack it into sequences, token ids included."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [
