@@ -14,11 +14,21 @@ from checkup_analytics.llm import boilerplate, language, mixing, packing, simhas
 from checkup_analytics.session import fresh_location
 
 
+# Rows that go to a Python worker at a time. Texts can be long, and executors hold several stages' workers.
+ROWS_PER_BATCH = 1_000
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    """Bound the rows of an Arrow batch for this and later queries of the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_PER_BATCH)
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Set lang to the language found; documents without any language go.
 
     Without any labelled document there is nothing to learn from: all stay as they are.
     """
+    _bound_batches(spark)
     samples = language.labelled_samples(docs)
     if not samples:
         return docs
@@ -34,6 +44,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    _bound_batches(spark)
     return simhash.without_near_duplicates(docs)
 
 
@@ -44,6 +55,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize the mix and pack it into sequences, token ids included."""
+    _bound_batches(spark)
     return packing.pack_documents(docs, with_ids=True)
 
 
