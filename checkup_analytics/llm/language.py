@@ -30,7 +30,7 @@ SAMPLE_LETTERS = 30_000
 # The language of texts without letters.
 UNKNOWN = "und"
 # Bytes of text parsed at a time.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_000_000
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -74,7 +74,8 @@ class CrossParser:
         # Codes of the letters; 0 stands for all letters that text doesn't have.
         self.codes = np.zeros(0x110000, np.int16)
         self.codes[[ord(x) for x in letters]] = np.arange(1, len(letters) + 1)
-        self.steps = np.zeros((len(steps), len(letters) + 1), np.int32)
+        # Every worker holds one table for each language: two bytes a step are enough for most.
+        self.steps = np.zeros((len(steps), len(letters) + 1), np.uint16 if len(steps) <= 1 << 16 else np.int32)
         for state, following in enumerate(steps):
             for letter, to in following.items():
                 self.steps[state, self.codes[ord(letter)]] = to
@@ -86,7 +87,7 @@ class CrossParser:
         text = "".join(f" {w} " for w in words).encode("utf-32-le", "surrogatepass")
         codes = self.codes[np.frombuffer(text, "<u4")]
         starts = (np.cumsum(lengths) - lengths)[longest_first]
-        states, counts = np.zeros(len(words), np.int32), np.zeros(len(words), np.int64)
+        states, counts = np.zeros(len(words), self.steps.dtype), np.zeros(len(words), np.int64)
         # How many words have a letter at each place.
         active = len(words) - np.searchsorted(np.sort(lengths), np.arange(lengths.max(initial=0)), "right")
         for place, n in enumerate(active.tolist()):
