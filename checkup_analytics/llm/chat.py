@@ -1,9 +1,9 @@
 """Chat formatting: records of many layouts to one template with a loss mask.
 
 Chat data comes as prompts, instructions or lists of messages under many
-names. The field paths of a record, nested ones included, are hashed to a
-schema fingerprint, which selects the declarative mapping that turns the
-record into canonical turns of a role and a text. The template then marks the
+names. The field paths of a record that any mapping uses, nested ones
+included, are hashed to a schema fingerprint, which selects the declarative
+mapping that turns the record into canonical turns of a role and a text. The template then marks the
 turns. Control strings inside roles and texts are escaped, so the formatted
 text can be read back exactly, and only assistant texts carry loss.
 """
@@ -69,6 +69,13 @@ def _fingerprints(mapping: Mapping) -> Iterator[str]:
 
 
 MAPPING_BY_FINGERPRINT = {f: m for m in MAPPINGS for f in _fingerprints(m)}
+# Other fields, such as ids, names and tags, don't make another layout.
+MAPPED_PATHS = {p for m in MAPPINGS for p in (*m.needed, *m.others)}
+
+
+def layout_paths(value) -> set[str]:
+    """The paths of a parsed record that mappings use. A field with parts in it, such as list content, is one field."""
+    return {used for path in field_paths(value) for used in MAPPED_PATHS if path == used or path.startswith((f"{used}[]", f"{used}."))}
 
 
 def _values(record, path: str) -> list:
@@ -89,7 +96,7 @@ def canonical_turns(record: str | None) -> tuple[str | None, list[tuple[str, str
         parsed = json.loads(record or "null")
     except ValueError:
         parsed = None
-    mapping = MAPPING_BY_FINGERPRINT.get(schema_fingerprint(field_paths(parsed)))
+    mapping = MAPPING_BY_FINGERPRINT.get(schema_fingerprint(layout_paths(parsed)))
     if not mapping:
         return None, []
     turns = []
@@ -105,6 +112,9 @@ def canonical_turns(record: str | None) -> tuple[str | None, list[tuple[str, str
 def _as_text(value) -> str:
     if value is None:
         return ""
+    # Content as a list of parts: the texts follow each other, other parts have none.
+    if isinstance(value, list) and all(isinstance(v, str) or isinstance(v, dict) and "type" in v for v in value):
+        return "".join(v if isinstance(v, str) else v["text"] for v in value if isinstance(v, str) or isinstance(v.get("text"), str))
     return value if isinstance(value, str) else json.dumps(value, ensure_ascii=False)
 
 
@@ -189,7 +199,7 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         done: list[tuple] = []
 
         def close() -> None:
-            if current is not None:
+            if current is not start:
                 done.append((current, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars))
 
         def flush() -> pa.RecordBatch:
@@ -197,7 +207,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
             done.clear()
             return pa.RecordBatch.from_arrays(columns, list(names))
 
-        current = None
+        # No conversation's id, not even a missing one.
+        current = start = object()
         for batch in batches:
             for conv_id, text, spans in zip(*(batch[c].to_pylist() for c in ("conv_id", "formatted", "loss_spans"))):
                 if conv_id != current:
