@@ -1,17 +1,17 @@
 """The stored diagnosis table: loads by period and refreshes by arriving readings.
 
-Both keep their table and its record in a folder that the caller names. Rows
-are written to a new folder first and count once they are recorded, so a stop
-at any point leaves the table as it was, and a rerun completes it.
+Both keep it in a catalog table that the caller names. Rows are written to a
+new folder before the catalog points to them, so a stop at any point leaves
+whole periods or batches, and a rerun completes the table.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from checkup_analytics.functions.dates import month_bounds, month_of
 from checkup_analytics.operators import diagnosis
@@ -25,59 +25,58 @@ FACT_SCHEMA = (
     "vid string, diagnose_id bigint, diagnose_name string, flag int, period string, source_type int, part string, "
     "small_classify string, middle_classify string, big_classify string, severity int, system string, sex string"
 )
+BATCH_SCHEMA = f"{FACT_SCHEMA}, batch int"
+
+
+def _schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
 
 
 # Loads by period
 
 
-def load_periods(tagged: DataFrame, location: str, periods: Sequence[str] | None = None) -> DataFrame:
+def load_periods(tagged: DataFrame, table: str, periods: Sequence[str] | None = None) -> DataFrame:
     """Store diagnosis rows, tagged with their rule family, partitioned by period.
 
     The given periods are replaced and all others stay; one without new rows
-    ends up empty. Without periods the whole table is replaced. One record
-    makes all families count at once. Returns each family's rows per loaded
-    period, 0 included.
+    ends up empty. Without periods the whole table is replaced. All families
+    are written together, and a period's families count at once. Returns each
+    family's rows per loaded period, 0 included.
     """
     spark = tagged.sparkSession
-    stored = incremental.current_folders(spark, location)
-    number = len(incremental.applied_batches(spark, location)) + 1
-    load_id = f"load-{uuid.uuid4().hex[:12]}"
-    written = f"{location.rstrip('/')}/{load_id}"
+    incremental.create_table(spark, table, tagged.schema, "period")
     rows = tagged if periods is None else tagged.filter(F.col("period").isin(*periods))
-    clustered(rows, "period").write.partitionBy("period").parquet(written)
-
-    loaded = spark.read.schema(tagged.schema).parquet(written)
-    filled = {r[0] for r in loaded.select("period").distinct().collect()}
-    emptied = set(stored if periods is None else periods) - filled
-    incremental.record_batch(spark, location, load_id, written, filled, number, emptied)
+    filled = incremental.replace_partitions(clustered(rows, "period"), table, "period", periods)
 
+    loaded = incremental.read_table(spark, table, tagged.schema, "period", filled)
     chosen = spark.createDataFrame([(p,) for p in (filled if periods is None else dict.fromkeys(periods))], "period string")
     families = F.explode(F.array(*[F.lit(name) for name in diagnosis.FAMILY_NAMES]))
-    counts = loaded.groupBy(FAMILY, "period").agg(F.count(F.lit(1)).alias("n_rows"))
-    return chosen.select(families.alias(FAMILY), "period").join(counts, [FAMILY, "period"], "left").select(
+    counts = loaded.groupBy(F.col(FAMILY).alias("family"), F.col("period").alias("stored")).agg(F.count(F.lit(1)).alias("n_rows"))
+    same = (F.col(FAMILY) == F.col("family")) & F.col("period").eqNullSafe(F.col("stored"))
+    return chosen.select(families.alias(FAMILY), "period").join(counts, same, "left").select(
         FAMILY, "period", F.coalesce("n_rows", F.lit(0)).alias("n_rows")
     )
 
 
-def stored_periods(spark: SparkSession, location: str) -> DataFrame:
-    """The diagnosis table that load_periods keeps at location."""
-    schema = spark.createDataFrame([], FACT_SCHEMA).schema
-    return incremental.read_state(spark, location, schema, "period")
+def stored_periods(spark: SparkSession, table: str) -> DataFrame:
+    """The diagnosis table that load_periods keeps."""
+    return incremental.read_table(spark, table, _schema(FACT_SCHEMA), "period")
 
 
 # Refreshes by arriving readings
 
 
 def refresh_visits(
-    exam: DataFrame, lab: DataFrame, findings: DataFrame, rules: diagnosis.RuleTables, location: str, time_column: str = "create_time"
+    exam: DataFrame, lab: DataFrame, findings: DataFrame, rules: diagnosis.RuleTables, table: str, time_column: str = "create_time"
 ) -> DataFrame:
     """Keep the diagnosis table current over monthly arrivals of readings and findings.
 
     A batch holds the rows of one month of time_column. It redoes the visits
     it has rows for, over all their rows so far, and appends their diagnoses
     under its number; a visit's latest batch holds what is true of it, even if
-    that is no diagnosis at all. Batches recorded at location are skipped, so
-    a month must be complete before it is applied.
+    that is no diagnosis at all. Applied batches are skipped, so a month must
+    be complete before it is applied. The touched visits of each batch are
+    kept beside the table, in one named <table>_visits.
     Returns the table after the last batch.
     """
     spark = lab.sparkSession
@@ -88,7 +87,10 @@ def refresh_visits(
     # Rows without a readable month arrive last.
     batches = sorted(found - {None}) + [None] * (None in found)
 
-    done = incremental.applied_batches(spark, location)
+    visit_table = f"{table}_visits"
+    incremental.create_table(spark, table, _schema(BATCH_SCHEMA), "batch")
+    incremental.create_table(spark, visit_table, _schema(VISIT_SCHEMA), "batch")
+    done = incremental.applied_batches(spark, table)
     for batch in batches:
         batch_id = batch or UNDATED
         if batch_id in done:
@@ -105,28 +107,24 @@ def refresh_visits(
             low, high = month_bounds(batch, batch)
             new = (time >= low) & (time < high) & month.isNotNull()
 
-        written = f"{location.rstrip('/')}/refresh-{uuid.uuid4().hex[:12]}"
+        number = len(done)
         touched = lab.filter(new).select("vid").union(exam.filter(new).select("vid")).union(findings.filter(new).select("vid"))
-        touched.distinct().withColumn("batch", F.lit(len(done))).write.parquet(f"{written}/visits")
-        visits = spark.read.schema(VISIT_SCHEMA).parquet(f"{written}/visits")
+        incremental.replace_partitions(touched.distinct().withColumn("batch", F.lit(number)), visit_table, "batch", [number])
+        visits = incremental.read_table(spark, visit_table, _schema(VISIT_SCHEMA), "batch", [number]).select("vid")
         known_exam, known_lab, known_findings = (df.filter(arrived).join(visits, "vid", "left_semi") for df in (exam, lab, findings))
         # Several rule families read these: find the visits' earlier readings once.
         known_exam = known_exam.select(*diagnosis.EXAM_COLUMNS).persist()
         known_lab = known_lab.select(*diagnosis.LAB_COLUMNS).persist()
         fact = diagnosis.diagnosis_fact(known_exam, known_lab, known_findings, rules)
-        fact.withColumn("batch", F.lit(len(done))).write.parquet(f"{written}/diagnoses")
+        incremental.replace_partitions(fact.withColumn("batch", F.lit(number)), table, "batch", [number])
         known_exam.unpersist()
         known_lab.unpersist()
-        incremental.record_batch(spark, location, batch_id, written, [batch_id], len(done))
-    return refreshed_diagnoses(spark, location)
-
-
-def refreshed_diagnoses(spark: SparkSession, location: str) -> DataFrame:
-    """The diagnosis table that refresh_visits keeps at location."""
-    folders = incremental.current_folders(spark, location).values()
-    if not folders:
-        return spark.createDataFrame([], FACT_SCHEMA)
-    visits = spark.read.schema(VISIT_SCHEMA).parquet(*[f"{w}/visits" for w in folders])
-    latest = visits.groupBy("vid").agg(F.max("batch").alias("batch"))
-    rows = spark.read.schema(f"{FACT_SCHEMA}, batch int").parquet(*[f"{w}/diagnoses" for w in folders])
-    return rows.join(latest, ["vid", "batch"]).select(*diagnosis.DIAGNOSIS_COLUMNS)
+        incremental.record_batch(spark, table, batch_id)
+    return refreshed_diagnoses(spark, table)
+
+
+def refreshed_diagnoses(spark: SparkSession, table: str) -> DataFrame:
+    """The diagnosis table that refresh_visits keeps, after its last applied batch."""
+    applied = F.col("batch") <= len(incremental.applied_batches(spark, table))
+    latest = spark.table(f"{table}_visits").filter(applied).groupBy("vid").agg(F.max("batch").alias("batch"))
+    return spark.table(table).filter(applied).join(latest, ["vid", "batch"]).select(*diagnosis.DIAGNOSIS_COLUMNS)

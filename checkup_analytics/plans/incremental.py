@@ -1,108 +1,138 @@
-"""Incremental loads: apply batches of new rows to a partitioned state table.
-
-Each batch writes the partitions it touches, merged with their stored rows,
-to a new folder, and then records the batch with the folder that now holds
-each of these partitions. Readers follow the record, so the old data stays
-readable until the new data counts: a stop between the two loses nothing, and
-a restart applies that batch again from the old data. A restart skips recorded
-batches. Folders that no record needs any more are left for retention.
+"""Incremental loads: apply batches of new rows to a partitioned catalog table.
+
+A batch writes the partitions it touches, merged with their stored rows, to a
+new folder. The catalog then points these partitions to it, one after the
+other, and the table's properties note the batch as applied. Until a partition
+is switched its old rows stay readable, and a rerun skips applied batches. A
+batch that stopped halfway is applied again, which the merges here allow:
+applying a batch twice gives what applying it once does. Folders that no
+partition points to any more are left for retention.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from checkup_analytics.functions.dates import month_bounds, month_of
 from checkup_analytics.operators.panels import PANEL_KEYS, hbv_flag, hepatitis_b_rows, marker_masks
+from checkup_analytics.session import fresh_location
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-
-LOG_SCHEMA = "batch_id string, written string, value string, number long"
-NO_FOLDER = ""
+APPLIED = "applied."
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# The catalog has no empty partition value. Values made of this mark alone, '' among them, are stored with one more.
+MARK = "-"
+FOLDER = "stored_partition"
+
+
+def create_table(spark: SparkSession, table: str, schema: StructType, partition: str) -> None:
+    """Create the catalog table if there is none, in a new folder."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet PARTITIONED BY (`{partition}`) "
+        f"LOCATION {_quoted(fresh_location(spark, 'stored-table'))}"
+    )
 
 
-def _log(spark: SparkSession, location: str) -> DataFrame:
-    """What each applied batch wrote: (batch_id, folder, partition value, batch number)."""
-    try:
-        return spark.read.schema(LOG_SCHEMA).parquet(f"{location.rstrip('/')}/_applied")
-    except AnalysisException:
-        return spark.createDataFrame([], LOG_SCHEMA)
+def applied_batches(spark: SparkSession, table: str) -> set[str]:
+    """Ids of the batches applied to the table; none if it doesn't exist."""
+    if not spark.catalog.tableExists(table):
+        return set()
+    keys = [r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()]
+    return {k.removeprefix(APPLIED) for k in keys if k.startswith(APPLIED)}
 
 
-def applied_batches(spark: SparkSession, location: str) -> set[str]:
-    """Batch ids recorded as applied."""
-    return {r["batch_id"] for r in _log(spark, location).select("batch_id").distinct().collect()}
+def record_batch(spark: SparkSession, table: str, batch_id: str) -> None:
+    """Note a batch as applied."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ({_quoted(APPLIED + batch_id)} = 'yes')")
 
 
-def record_batch(
-    spark: SparkSession, location: str, batch_id: str, written: str, values: Iterable[str | None], number: int, emptied: Iterable[str | None] = ()
-) -> None:
-    """Make a batch count: its partitions are read from the folder written from
-    now on, and the emptied ones hold no rows."""
-    rows = [(batch_id, written, v, number) for v in values] + [(batch_id, NO_FOLDER, v, number) for v in emptied]
-    rows = rows or [(batch_id, None, None, number)]
-    spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{location.rstrip('/')}/_applied")
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def current_folders(spark: SparkSession, location: str) -> dict[str | None, str]:
-    """The folder that holds each partition value's rows, by the record."""
-    log = _log(spark, location).filter(F.col("written").isNotNull())
-    latest = log.groupBy("value").agg(F.max_by("written", "number").alias("written"))
-    return {r["value"]: r["written"] for r in latest.filter(F.col("written") != NO_FOLDER).collect()}
+def _stored_value(value: object) -> str:
+    """A partition value as the catalog has it."""
+    if value is None:
+        return NULL_PARTITION
+    return f"{value}{MARK}" if not str(value).strip(MARK) else str(value)
 
 
-def read_partitions(spark: SparkSession, folders: dict[str | None, str], schema: StructType, partition: str) -> DataFrame:
-    """The rows of the given partition values, each from its folder; nothing else is read."""
-    paths = [f"{written}/{partition}={NULL_PARTITION if v is None else v}" for v, written in folders.items()]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    rest = StructType([f for f in schema if f.name != partition])
-    # Each path lies in a folder of its own batch, so the value is read off it.
-    value = F.regexp_extract(F.col("_metadata.file_path"), f"/{partition}=([^/]*)/[^/]*$", 1)
-    rows = spark.read.schema(rest).parquet(*paths).withColumn(partition, F.when(value != NULL_PARTITION, value).cast(schema[partition].dataType))
+def _spec(partition: str, stored: str) -> str:
+    return f"PARTITION (`{partition}` = {'NULL' if stored == NULL_PARTITION else _quoted(stored)})"
+
+
+def read_table(spark: SparkSession, table: str, schema: StructType, partition: str, values: Iterable | None = None) -> DataFrame:
+    """The table's rows with the columns of schema; of the given partition values only, if there are any."""
+    rows, column = spark.table(table), F.col(partition)
+    if values is not None:
+        stored = {_stored_value(v) for v in values}
+        wanted = column.isin(*[F.lit(v).cast(schema[partition].dataType) for v in sorted(stored - {NULL_PARTITION})])
+        rows = rows.filter(wanted | column.isNull() if NULL_PARTITION in stored else wanted)
+    if isinstance(schema[partition].dataType, StringType):
+        rows = rows.withColumn(partition, F.when(column.rlike(rf"\A{MARK}+\z"), F.substring(column, 2, 1 << 30)).otherwise(column))
     return rows.select(*schema.fieldNames())
 
 
-def read_state(spark: SparkSession, location: str, schema: StructType, partition: str) -> DataFrame:
-    """All stored rows that recorded batches left."""
-    return read_partitions(spark, current_folders(spark, location), schema, partition)
+def replace_partitions(rows: DataFrame, table: str, partition: str, values: Iterable | None) -> set[str | None]:
+    """Replace the partitions of the given values by their rows; with None, the whole table.
+
+    All rows must belong to these values. A value without rows loses its
+    partition. Returns the values that have rows, as text.
+    """
+    spark = rows.sparkSession
+    written = fresh_location(spark, "stored-partitions")
+    # Folders are named by the value's bytes, so that any text makes a plain path.
+    name: Column = F.concat(F.lit("v"), F.hex(F.encode(F.col(partition).cast("string"), "UTF-8")))
+    named = rows.withColumn(FOLDER, F.coalesce(name, F.lit("null"))).drop(partition)
+    named.write.partitionBy(FOLDER).parquet(written)
+    folders = [r[0] for r in spark.read.schema(named.schema).parquet(written).select(FOLDER).distinct().collect()]
+    filled = {None if f == "null" else bytes.fromhex(f[1:]).decode(): f"{written}/{FOLDER}={f}" for f in folders}
+
+    places = {_stored_value(v): place for v, place in filled.items()}
+    present = {unquote(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    added = [f"{_spec(partition, v)} LOCATION {_quoted(place)}" for v, place in places.items() if v not in present]
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    for value in places.keys() & present:
+        spark.sql(f"ALTER TABLE {table} {_spec(partition, value)} SET LOCATION {_quoted(places[value])}")
+    emptied = (present if values is None else present & {_stored_value(v) for v in values}) - places.keys()
+    if emptied:
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(_spec(partition, v) for v in emptied)}")
+    return set(filled)
 
 
 def apply_batches(
     spark: SparkSession,
     batches: Iterable[tuple[str, DataFrame]],
-    location: str,
+    table: str,
     schema: StructType,
     partition: str,
     merge: Merge,
 ) -> DataFrame:
-    """Apply (batch_id, rows) in order to the state table at location.
+    """Apply (batch_id, rows) in order to the catalog table, which is created if there is none.
 
     merge(existing rows of the touched partitions, batch rows) returns the
-    new rows of those partitions, with the partition column. Partition values
-    are numbers or plain labels. Returns the state table after the last batch.
+    new rows of those partitions, with the partition column. Returns the
+    table after the last batch.
     """
-    done, folders = applied_batches(spark, location), current_folders(spark, location)
+    create_table(spark, table, schema, partition)
+    done = applied_batches(spark, table)
     for batch_id, rows in batches:
         if batch_id in done:
             continue
-        touched = [r[0] for r in rows.select(F.col(partition).cast("string")).distinct().collect()]
-        written = f"{location.rstrip('/')}/batch-{uuid.uuid4().hex[:12]}"
+        touched = [r[0] for r in rows.select(partition).distinct().collect()]
         if touched:
-            existing = read_partitions(spark, {v: folders[v] for v in touched if v in folders}, schema, partition)
-            merge(existing, rows).write.partitionBy(partition).parquet(written)
+            replace_partitions(merge(read_table(spark, table, schema, partition, touched), rows), table, partition, touched)
+        record_batch(spark, table, batch_id)
         done.add(batch_id)
-        record_batch(spark, location, batch_id, written, touched, len(done))
-        folders.update(dict.fromkeys(touched, written))
-    return read_partitions(spark, folders, schema, partition)
+    return read_table(spark, table, schema, partition)
 
 
 def monthly_batches(df: DataFrame, time_column: str = "create_time") -> list[tuple[str, DataFrame]]:
@@ -142,15 +172,15 @@ def id_bucket(key: str = "id", bucket_width: int = 1_000_000):
 
 
 def merge_readings_by_id(
-    spark: SparkSession, lab: DataFrame, location: str, bucket_width: int = 1_000_000
+    spark: SparkSession, lab: DataFrame, table: str, bucket_width: int = 1_000_000
 ) -> DataFrame:
-    """Apply the lab table's monthly arrival batches as upserts keyed by id.
+    """Apply the lab readings' monthly arrival batches to the catalog table as upserts keyed by id.
 
     Returns one row per distinct id, with the lab table's columns.
     """
     columns = lab.columns
     bucketed = lab.withColumn("id_bucket", id_bucket("id", bucket_width))
-    state = apply_batches(spark, monthly_batches(bucketed), location, bucketed.schema, "id_bucket", upsert_by_id("id"))
+    state = apply_batches(spark, monthly_batches(bucketed), table, bucketed.schema, "id_bucket", upsert_by_id("id"))
     return state.select(*columns)
 
 
@@ -179,7 +209,7 @@ def merge_masks(existing: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_panel_masks(spark: SparkSession, lab: DataFrame, location: str) -> DataFrame:
+def merge_panel_masks(spark: SparkSession, lab: DataFrame, table: str) -> DataFrame:
     """Apply monthly batches of lab readings to stored per-group panel masks.
 
     Each batch is reduced to masks per panel group, then ORed into the stored
@@ -190,5 +220,5 @@ def merge_panel_masks(spark: SparkSession, lab: DataFrame, location: str) -> Dat
     for batch_id, rows in monthly_batches(lab):
         masks = marker_masks(hepatitis_b_rows(rows), PANEL_KEYS).withColumn("month", month_of("period"))
         batches.append((batch_id, masks.select(*MASK_SCHEMA.fieldNames())))
-    state = apply_batches(spark, batches, location, MASK_SCHEMA, "month", merge_masks)
+    state = apply_batches(spark, batches, table, MASK_SCHEMA, "month", merge_masks)
     return state.select(*PANEL_KEYS, "mask", hbv_flag(F.col("mask")).alias("eval_result"))

@@ -209,8 +209,8 @@ def diagnosis_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnosis_rows(Tables(spark, data_dir))
 
 
-def diagnosis_fact_load(spark: SparkSession, data_dir: str, location: str = "", periods: Sequence[str] = ()) -> DataFrame:
-    """All seven families stored by period at location; rows per family and loaded period.
+def diagnosis_fact_load(spark: SparkSession, data_dir: str, table: str = "", periods: Sequence[str] = ()) -> DataFrame:
+    """All seven families stored by period in a catalog table; rows per family and loaded period.
 
     With periods, only those are recomputed and replaced. Read the table with
     diagnosis_table.stored_periods.
@@ -219,14 +219,14 @@ def diagnosis_fact_load(spark: SparkSession, data_dir: str, location: str = "",
     tagged = diagnosis.diagnosis_fact(
         t.exam_results, t.lab_results, t.findings, rule_tables(t), periods=list(periods) or None, family_column=diagnosis_table.FAMILY
     )
-    return diagnosis_table.load_periods(tagged, location or fresh_location(spark, "diagnoses"), list(periods) or None)
+    return diagnosis_table.load_periods(tagged, table or _fresh_name("diagnoses"), list(periods) or None)
 
 
-def diagnosis_fact_refresh(spark: SparkSession, data_dir: str, location: str = "") -> DataFrame:
+def diagnosis_fact_refresh(spark: SparkSession, data_dir: str, table: str = "") -> DataFrame:
     """The diagnosis table kept current over monthly arrivals of readings and findings."""
     t = Tables(spark, data_dir)
     return diagnosis_table.refresh_visits(
-        t.exam_results, t.lab_results, t.findings, rule_tables(t), location or fresh_location(spark, "diagnosis_refresh")
+        t.exam_results, t.lab_results, t.findings, rule_tables(t), table or _fresh_name("diagnosis_refresh")
     )
 
 
@@ -458,8 +458,12 @@ def customer_identity_linking(spark: SparkSession, data_dir: str) -> DataFrame:
 # Loads, sinks and sources
 
 
+def _fresh_name(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def _fresh_table(spark: SparkSession, prefix: str) -> tuple[str, str]:
-    name = f"{prefix}_{uuid.uuid4().hex[:12]}"
+    name = _fresh_name(prefix)
     return name, fresh_location(spark, name)
 
 
@@ -533,19 +537,19 @@ def conform_source_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_types(Tables(spark, data_dir).lab_results)
 
 
-# Incremental merges. A run given the location of an earlier one resumes there.
+# Incremental merges. A run given the catalog table of an earlier one resumes there.
 
 
-def late_lab_results_merge(spark: SparkSession, data_dir: str, location: str = "") -> DataFrame:
+def late_lab_results_merge(spark: SparkSession, data_dir: str, table: str = "") -> DataFrame:
     """Lab readings applied in monthly arrival batches as upserts by id."""
     lab = Tables(spark, data_dir).lab_results
-    return incremental.merge_readings_by_id(spark, lab, location or fresh_location(spark, "lab_by_id"))
+    return incremental.merge_readings_by_id(spark, lab, table or _fresh_name("lab_by_id"))
 
 
-def panel_mask_incremental_merge(spark: SparkSession, data_dir: str, location: str = "") -> DataFrame:
+def panel_mask_incremental_merge(spark: SparkSession, data_dir: str, table: str = "") -> DataFrame:
     """Hepatitis B panel masks maintained over monthly arrival batches."""
     lab = Tables(spark, data_dir).lab_results
-    return incremental.merge_panel_masks(spark, lab, location or fresh_location(spark, "panel_masks"))
+    return incremental.merge_panel_masks(spark, lab, table or _fresh_name("panel_masks"))
 
 
 # Streams over the table folder (each file of a table arrives once). A run given

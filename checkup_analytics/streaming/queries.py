@@ -4,9 +4,7 @@ Each job runs a Structured Streaming query over all available input
 (``availableNow``) with its progress and keyed state in a checkpoint folder,
 then returns the current output as a batch DataFrame. Run again with the
 same folders, a job resumes from its checkpoint: input already processed is
-not read again, and new files are. With snapshot, a job also writes the
-current values as a snapshot after its run, so later reads combine the
-snapshot with newer change-log epochs only.
+not read again, and new files are.
 """
 
 from __future__ import annotations
@@ -20,7 +18,7 @@ from checkup_analytics.functions.dates import hour_of
 from checkup_analytics.functions.rules import CODE_HIGH, CODE_LOW, DIASTOLIC, SYSTOLIC
 from checkup_analytics.operators import cleaning, diagnosis
 from checkup_analytics.operators.panels import PANEL_KEYS, hbv_flag, hepatitis_b_rows, marker_masks
-from checkup_analytics.streaming.sinks import append_files, change_log, current_values, snapshot_log
+from checkup_analytics.streaming.sinks import append_files, change_log, current_values
 
 
 @dataclass(frozen=True)
@@ -55,7 +53,7 @@ def clean_lab_stream(
     return spark.read.schema(schema).parquet(folders.output)
 
 
-def panel_flags_stream(spark: SparkSession, lab: DataFrame, folders: StreamFolders, snapshot: bool = False) -> DataFrame:
+def panel_flags_stream(spark: SparkSession, lab: DataFrame, folders: StreamFolders) -> DataFrame:
     """Hepatitis B panel flags kept current as lab readings arrive.
 
     The state store keeps each panel group's OR of positive marker bits; each
@@ -65,14 +63,12 @@ def panel_flags_stream(spark: SparkSession, lab: DataFrame, folders: StreamFolde
     masks = marker_masks(hepatitis_b_rows(lab), PANEL_KEYS)
     change_log(masks, folders.log, folders.checkpoint)
     reduce = [F.bit_or("mask").cast("int").alias("mask")]
-    if snapshot:
-        snapshot_log(spark, folders.log, masks.schema, PANEL_KEYS, reduce)
     current = current_values(spark, folders.log, masks.schema, PANEL_KEYS, reduce)
     return current.select(*PANEL_KEYS, hbv_flag(F.col("mask")).alias("eval_result"))
 
 
 def blood_pressure_stream(
-    spark: SparkSession, exam: DataFrame, rules: diagnosis.RuleTables, folders: StreamFolders, snapshot: bool = False
+    spark: SparkSession, exam: DataFrame, rules: diagnosis.RuleTables, folders: StreamFolders
 ) -> DataFrame:
     """Blood-pressure grades kept current as exam readings arrive.
 
@@ -85,12 +81,10 @@ def blood_pressure_stream(
     maxima = diagnosis.exam_maxima(exam, [SYSTOLIC, DIASTOLIC])
     change_log(maxima, folders.log, folders.checkpoint)
     keys, reduce = ["vid", "period"], [F.max("systolic").alias("systolic"), F.max("diastolic").alias("diastolic")]
-    if snapshot:
-        snapshot_log(spark, folders.log, maxima.schema, keys, reduce)
     return diagnosis.blood_pressure_from_maxima(current_values(spark, folders.log, maxima.schema, keys, reduce), rules)
 
 
-def registration_stream_dedup(spark: SparkSession, bookings: DataFrame, folders: StreamFolders, snapshot: bool = False) -> DataFrame:
+def registration_stream_dedup(spark: SparkSession, bookings: DataFrame, folders: StreamFolders) -> DataFrame:
     """One current booking per visit: the row with the greatest booking time.
 
     NULL times rank below any time; exact repeats collapse; among different
@@ -103,13 +97,11 @@ def registration_stream_dedup(spark: SparkSession, bookings: DataFrame, folders:
     best = bookings.groupBy("vid").agg(F.max(rank).alias("best"))
     change_log(best, folders.log, folders.checkpoint)
     reduce = [F.max("best").alias("best")]
-    if snapshot:
-        snapshot_log(spark, folders.log, best.schema, ["vid"], reduce)
     current = current_values(spark, folders.log, best.schema, ["vid"], reduce)
     return current.select(*[F.col(f"best.{c}").alias(c) if c != "vid" else F.col("vid") for c in columns])
 
 
-def abnormal_counts_stream(spark: SparkSession, lab: DataFrame, folders: StreamFolders, snapshot: bool = False) -> DataFrame:
+def abnormal_counts_stream(spark: SparkSession, lab: DataFrame, folders: StreamFolders) -> DataFrame:
     """Rows and abnormal results per hour of result time and lab category.
 
     A stateful aggregation without a watermark (so late rows still count)
@@ -123,8 +115,6 @@ def abnormal_counts_stream(spark: SparkSession, lab: DataFrame, folders: StreamF
     )
     change_log(totals, folders.log, folders.checkpoint)
     keys, reduce = ["hour", "small_category"], [F.max("n_rows").alias("n_rows"), F.max("n_abnormal").alias("n_abnormal")]
-    if snapshot:
-        snapshot_log(spark, folders.log, totals.schema, keys, reduce)
     return current_values(spark, folders.log, totals.schema, keys, reduce)
 
 

@@ -53,51 +53,6 @@ def read_log(spark: SparkSession, log: str, schema: StructType) -> DataFrame:
         return spark.createDataFrame([], full)
 
 
-def _snapshots(log: str) -> str:
-    return f"{log.rstrip('/')}_snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, log: str, schema: StructType) -> tuple[DataFrame | None, int]:
-    full = StructType(schema.fields + [StructField("upto", LongType())])
-    try:
-        snaps = spark.read.schema(full).parquet(_snapshots(log))
-    except AnalysisException:
-        return None, -1
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None, -1
-    return snaps.filter(F.col("upto") == upto).drop("upto"), int(upto)
-
-
 def current_values(spark: SparkSession, log: str, schema: StructType, keys: list[str], aggs: list) -> DataFrame:
-    """The current value per key: the latest snapshot plus the epochs logged after it.
-
-    aggs must be maxima or ORs, so reducing a snapshot together with later
-    epochs equals reducing the whole log.
-    """
-    snapshot, upto = _latest_snapshot(spark, log, schema)
-    rows = read_log(spark, log, schema).filter(F.col("epoch") > upto).drop("epoch")
-    if snapshot is not None:
-        rows = snapshot.unionByName(rows)
-    return rows.groupBy(*keys).agg(*aggs)
-
-
-def snapshot_log(spark: SparkSession, log: str, schema: StructType, keys: list[str], aggs: list) -> int:
-    """Write the current values up to the log's latest epoch as a new snapshot.
-
-    Later reads combine this snapshot with newer epochs only, so reading cost
-    stays bounded by the state plus recent changes. The snapshot goes to a
-    new folder; earlier snapshots and epoch folders are left for retention
-    to remove. Returns the epoch the snapshot covers (-1 for an empty log).
-    """
-    upto = read_log(spark, log, schema).agg(F.max("epoch")).first()[0]
-    if upto is None:
-        return -1
-    snapshot, before = _latest_snapshot(spark, log, schema)
-    if before >= upto:
-        return before
-    rows = read_log(spark, log, schema).filter((F.col("epoch") > before) & (F.col("epoch") <= upto)).drop("epoch")
-    if snapshot is not None:
-        rows = snapshot.unionByName(rows)
-    rows.groupBy(*keys).agg(*aggs).write.parquet(f"{_snapshots(log)}/upto={upto}")
-    return int(upto)
+    """The current value per key. aggs must be maxima or ORs."""
+    return read_log(spark, log, schema).groupBy(*keys).agg(*aggs)

@@ -101,32 +101,48 @@ def test_merge_by_id_restarts_and_reruns(spark, sf001):
     columns = lab.columns
     bucketed = lab.withColumn("id_bucket", incremental.id_bucket("id", 500))
     batches = incremental.monthly_batches(bucketed)
-    loc = fresh_location(spark, "merge")
+    name = "t_merge_" + os.urandom(4).hex()
     merge = incremental.upsert_by_id("id")
-    incremental.apply_batches(spark, batches[:2], loc, bucketed.schema, "id_bucket", merge)
+    incremental.apply_batches(spark, batches[:2], name, bucketed.schema, "id_bucket", merge)
     # a stop after two batches: the rerun skips them and applies the rest
-    state = incremental.apply_batches(spark, batches, loc, bucketed.schema, "id_bucket", merge)
+    state = incremental.apply_batches(spark, batches, name, bucketed.schema, "id_bucket", merge)
     assert bag(state.select(*columns)) == bag(lab.distinct())
     # replaying an applied batch under a new id changes nothing
-    again = incremental.apply_batches(spark, [("replay", batches[0][1])], loc, bucketed.schema, "id_bucket", merge)
+    again = incremental.apply_batches(spark, [("replay", batches[0][1])], name, bucketed.schema, "id_bucket", merge)
     assert bag(again.select(*columns)) == bag(lab.distinct())
 
 
-def test_merge_stopped_before_its_record_loses_nothing(spark, monkeypatch):
+def test_merge_stopped_anywhere_loses_nothing(spark, monkeypatch):
     # made-up readings
     schema = "id long, v string, id_bucket long"
     first, second = (spark.createDataFrame(r, schema) for r in ([(1, "a", 0), (2, "b", 0), (9, "z", 1)], [(2, "c", 0), (3, "d", 0)]))
-    loc, merge = fresh_location(spark, "stopped"), incremental.upsert_by_id("id")
-    incremental.apply_batches(spark, [("1", first)], loc, first.schema, "id_bucket", merge)
-    with monkeypatch.context() as patch:
-        patch.setattr(incremental, "record_batch", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
-        with pytest.raises(KeyboardInterrupt):
-            incremental.apply_batches(spark, [("2", second)], loc, first.schema, "id_bucket", merge)
-    assert bag(incremental.read_state(spark, loc, first.schema, "id_bucket")) == bag(first)
-    state = incremental.apply_batches(spark, [("1", first), ("2", second)], loc, first.schema, "id_bucket", merge)
-    assert bag(state) == Counter([(1, "a", 0), (2, "c", 0), (3, "d", 0), (9, "z", 1)])
-    folders = incremental.current_folders(spark, loc)
-    assert set(folders) == {"0", "1"} and folders["0"] != folders["1"]
+    merged = Counter([(1, "a", 0), (2, "c", 0), (3, "d", 0), (9, "z", 1)])
+    for step, left in (("_spec", bag(first)), ("record_batch", merged)):
+        name, merge = "t_stopped_" + os.urandom(4).hex(), incremental.upsert_by_id("id")
+        incremental.apply_batches(spark, [("1", first)], name, first.schema, "id_bucket", merge)
+        with monkeypatch.context() as patch:
+            patch.setattr(incremental, step, lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+            with pytest.raises(KeyboardInterrupt):
+                incremental.apply_batches(spark, [("2", second)], name, first.schema, "id_bucket", merge)
+        assert incremental.applied_batches(spark, name) == {"1"}
+        assert bag(incremental.read_table(spark, name, first.schema, "id_bucket")) == left
+        state = incremental.apply_batches(spark, [("1", first), ("2", second)], name, first.schema, "id_bucket", merge)
+        assert bag(state) == merged
+
+
+def test_partitions_keep_any_text(spark):
+    # made-up partition values
+    odd = ["", "-", "--", None, "2019/01/01", "2019-01-01 08:00", "007", "it's", "a=b%2F", "\\", "月"]
+    rows = spark.createDataFrame(list(enumerate(odd)), "n int, period string")
+    name = "t_odd_" + os.urandom(4).hex()
+    incremental.create_table(spark, name, rows.schema, "period")
+    read = lambda *values: bag(incremental.read_table(spark, name, rows.schema, "period", *values))
+    for _ in range(2):
+        assert incremental.replace_partitions(rows, name, "period", None) == set(odd)
+        assert read() == bag(rows)
+    assert read(["", None, "007"]) == Counter([(0, ""), (3, None), (6, "007")])
+    assert incremental.replace_partitions(rows.filter("n = 1"), name, "period", ["", "-", None, "it's"]) == {"-"}
+    assert read() == bag(rows.filter("n not in (0, 3, 7)"))
 
 
 def test_batches_push_time_bounds_to_the_scan(spark, sf001):
@@ -149,7 +165,7 @@ def test_stream_jobs_read_folders_of_part_files_and_resume(spark, sf0001, job):
 
 def test_panel_masks_any_split(spark, sf001):
     lab = Tables(spark, sf001).lab_results
-    got = incremental.merge_panel_masks(spark, lab, fresh_location(spark, "masks"))
+    got = incremental.merge_panel_masks(spark, lab, "t_masks_" + os.urandom(4).hex())
     masks = panels.hepatitis_b_masks(lab).withColumn("eval_result", panels.hbv_flag(F.col("mask")))
     assert bag(got) == bag(masks)
 
@@ -219,11 +235,7 @@ def test_keyed_streams_resume_without_loss_or_repeats(spark, sf001):
 
     def run():
         lab = table_stream(spark, folder, "lab_results", files_per_trigger=1, pattern="*.parquet")
-        # each run also snapshots its change logs, so the next run reads a snapshot plus newer epochs
-        return (
-            streams.panel_flags_stream(spark, lab, flags_at, snapshot=True),
-            streams.abnormal_counts_stream(spark, lab, counts_at, snapshot=True),
-        )
+        return streams.panel_flags_stream(spark, lab, flags_at), streams.abnormal_counts_stream(spark, lab, counts_at)
 
     run()
     t.lab_results.filter("create_time >= '2017-07'").repartition(3).write.mode("append").parquet(folder)
@@ -233,4 +245,3 @@ def test_keyed_streams_resume_without_loss_or_repeats(spark, sf001):
     from checkup_analytics.plans import compare, sql
     assert compare.diff(counts, sql.load("abnormal_counts_stream"), sf001) is None
     assert bag(counts_again) == bag(counts)
-    assert any(name.startswith("upto=") for name in os.listdir(flags_at.log.replace("file:", "") + "_snapshots"))

@@ -1,5 +1,7 @@
 """The stored diagnosis table: period loads, refreshes by arrival, and restarts. All rows are made up."""
 
+import os
+
 import pytest
 from builders import table
 
@@ -32,12 +34,12 @@ def labels(df):
     return sorted((r["vid"], r["period"], r["diagnose_name"]) for r in df.collect())
 
 
-def test_reload_replaces_and_empties_chosen_periods_only(spark, rules, tmp_path):
+def test_reload_replaces_and_empties_chosen_periods_only(spark, rules):
     def tagged(exam):
         lab, findings = table(spark, "lab_results", []), table(spark, "findings", [])
         return diagnosis.diagnosis_fact(exam, lab, findings, rules, family_column=diagnosis_table.FAMILY)
 
-    place = str(tmp_path / "diagnoses")
+    place = "t_diagnoses_" + os.urandom(4).hex()
     first = diagnosis_table.load_periods(tagged(pressures(spark, [("a", "01", "145", "95"), ("b", "02", "120", "80"), ("c", "03", "120", "80")])), place)
     assert first.count() == 3 * 7
     assert first.groupBy().sum("n_rows").first()[0] == 3
@@ -49,12 +51,12 @@ def test_reload_replaces_and_empties_chosen_periods_only(spark, rules, tmp_path)
     assert labels(diagnosis_table.stored_periods(spark, place)) == [("a", "2018-01-01", "血压正常"), ("c", "2018-03-01", "血压正常")]
 
 
-def test_refresh_redoes_touched_visits_and_resumes(spark, rules, tmp_path, monkeypatch):
+def test_refresh_redoes_touched_visits_and_resumes(spark, rules, monkeypatch):
     # Visit a turns normal with its later reading ('99' is the greatest text), b is never
     # touched again, c gets its second half in March.
     exam = pressures(spark, [("a", "01", "145", "95"), ("b", "01", "145", "95"), ("c", "02", "120", None), ("c", "03", None, "80"), ("a", "03", "99", "95")])
     lab, findings = table(spark, "lab_results", []), table(spark, "findings", [])
-    place = str(tmp_path / "refresh")
+    place = "t_refresh_" + os.urandom(4).hex()
 
     record, calls = incremental.record_batch, []
 
