@@ -67,12 +67,14 @@ def build_index(vectors: DataFrame, seed: int = SEED) -> DataFrame:
 
 
 def _search(vectors: pd.DataFrame, queries: pd.DataFrame, n: int, seed: int) -> pd.DataFrame:
-    """The n nearest of a block of vectors for each of a block of queries."""
+    """The n nearest ids in a block of vectors for each of a block of queries."""
     found = []
     if len(vectors) and len(queries):
         vectors = vectors.sort_values("vec_id")
         ids, exact = vectors["vec_id"].to_numpy(), np.stack(vectors["embedding"])
         size = exact.shape[1]
+        # So many vectors have at least n ids, even if some ids have several.
+        enough = n * int(np.unique(ids, return_counts=True)[1].max())
         bits = np.frombuffer(b"".join(vectors["code"]), np.uint8).reshape(len(ids), -1)
         signs = np.unpackbits(bits, axis=1, count=size).astype(np.float32) * 2 - 1
         length, alignment = vectors["length"].to_numpy(), vectors["alignment"].to_numpy()
@@ -87,8 +89,8 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, n: int, seed: int) ->
             bound = np.linalg.norm(part, axis=1)[:, None].astype(np.float32) * error
             own = part_ids[:, None] == ids
             estimate[own] = -np.inf
-            # The exact products of the n best estimates set what others must be able to reach.
-            first = np.argpartition(estimate, -n, axis=1)[:, -n:] if len(ids) > n else np.zeros((len(part), 0), int)
+            # The exact products of the best estimates set what others must be able to reach.
+            first = np.argpartition(estimate, -enough, axis=1)[:, -enough:] if len(ids) > enough else np.zeros((len(part), 0), int)
             products = np.where(np.take_along_axis(own, first, 1), -np.inf, np.einsum("qd,qnd->qn", part, exact[first]))
             reached = products.min(axis=1, initial=np.inf) if first.size else np.full(len(part), -np.inf)
             slack = 1e-6 * (1 + np.abs(reached))
@@ -96,7 +98,8 @@ def _search(vectors: pd.DataFrame, queries: pd.DataFrame, n: int, seed: int) ->
                 rows = np.flatnonzero(chosen)
                 # Summed row by row, so that equal vectors score exactly alike.
                 scores = (exact[rows] * part[i]).sum(axis=1)
-                best = np.lexsort((ids[rows], -scores))[:n]
+                best = np.lexsort((ids[rows], -scores))
+                best = best[np.sort(np.unique(ids[rows[best]], return_index=True)[1])][:n]
                 found.append(pd.DataFrame({"query_id": part_ids[i], "vec_id": ids[rows[best]], "score": scores[best]}))
     return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
@@ -105,7 +108,8 @@ def nearest(index: DataFrame, queries: DataFrame, n: int = N_NEAREST, seed: int
     """The n rows of index nearest to each query: query_id, rank, vec_id, score.
 
     queries are rows of an index too; a query's own vec_id is no candidate.
-    score is the exact inner product; ties go to the smaller vec_id. Vectors
+    score is the exact inner product; ties go to the smaller vec_id. Repeated
+    rows count once; if different vectors share a vec_id, the nearest counts. Vectors
     are compared with queries of their own size. Vectors and queries meet in
     blocks of bounded size, so no task holds all of either.
     """
@@ -117,12 +121,14 @@ def nearest(index: DataFrame, queries: DataFrame, n: int = N_NEAREST, seed: int
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1).cast("long")))
 
     n_vectors, n_queries = blocks(index, VECTORS_PER_BLOCK), blocks(queries, QUERIES_PER_BLOCK)
-    own, size = F.xxhash64("vec_id"), F.size("embedding").alias("size")
+    own, size = F.xxhash64("vec_id", "embedding"), F.size("embedding").alias("size")
+    index, queries = (rows.dropDuplicates(["vec_id", "embedding"]) for rows in (index, queries))
     vectors = index.select("*", size, F.pmod(own, F.lit(n_vectors)).alias("v"), every(n_queries).alias("q"))
     wanted = queries.select("vec_id", "embedding", size, every(n_vectors).alias("v"), F.pmod(own, F.lit(n_queries)).alias("q"))
     key = ["size", "v", "q"]
     found = vectors.groupBy(*key).cogroup(wanted.groupBy(*key)).applyInPandas(
         lambda left, right: _search(left, right, n, seed), "query_id long, vec_id long, score double"
     )
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= n).select("query_id", "rank", "vec_id", "score")

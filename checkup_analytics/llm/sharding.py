@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 N_SHARDS = 24
 # Bytes of text that one bucket holds on average.
@@ -27,12 +28,15 @@ def shuffled_shards(documents: DataFrame, n_shards: int = N_SHARDS, seed: int =
     empty result. Columns named shard or slot are replaced.
     """
     rest = [c for c in documents.columns if c not in ("shard", "slot")]
+    # Maps have no order, so they travel as lists of their entries.
+    maps = {f.name for f in documents.schema if isinstance(f.dataType, MapType)}
+    fields = [F.array_sort(F.map_entries(F.col(c))).alias(c) if c in maps else F.col(c) for c in rest]
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
     total = documents.agg(F.sum(size)).first()[0] or 0
     n_buckets = -(-total // bucket_bytes) or 1
     scattered = documents.select(
         F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.crc32(F.coalesce("text", F.lit("")))), F.lit(n_buckets)).alias("_bucket"),
-        F.struct(*rest).alias("_record"),
+        F.struct(*fields).alias("_record"),
     )
     # One short row per bucket, so a few MB even for many TB of text.
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +61,7 @@ def shuffled_shards(documents: DataFrame, n_shards: int = N_SHARDS, seed: int =
         .select("_start", "_total", F.posexplode("_records").alias("_pos", "_record"))
         .select("_record.*", shard.cast("int").alias("shard"), place.alias("_place"), "_total")
         .withColumn("slot", F.col("_place") - F.floor(F.col("shard") * F.col("_total") / n_shards))
-        .select(*rest, "shard", "slot")
+        .select(*[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in rest], "shard", "slot")
     )
 
 
