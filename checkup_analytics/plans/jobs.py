@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checkup_analytics.operators import (
-    cleaning, diagnosis, estimates, findings, follow_up, linking, models, panels, quality, reports, suggestions,
+    anonymity, cleaning, diagnosis, estimates, findings, follow_up, linking, models, panels, quality, reports, suggestions,
 )
-from checkup_analytics.plans import diagnosis_table, incremental, loads
+from checkup_analytics.plans import diagnosis_table, erasure, incremental, lab_intake, loads, profile_history, quantile_store
 from checkup_analytics.session import fresh_location
 from checkup_analytics.sources.conform import conform_source_types as conform_types
 from checkup_analytics.sources.tables import Tables, cached_view, scan_month_range
@@ -552,6 +552,58 @@ def panel_mask_incremental_merge(spark: SparkSession, data_dir: str, table: str
     return incremental.merge_panel_masks(spark, lab, table or _fresh_name("panel_masks"))
 
 
+def lab_intake_by_day(spark: SparkSession, data_dir: str, table: str = "", days: Sequence[str] = ()) -> DataFrame:
+    """Raw lab readings loaded or quarantined by day; received, repeated, loaded and quarantined ones per day.
+
+    Good readings go to the given table and bad ones to <table>_quarantine.
+    With days, only those are taken in.
+    """
+    t, loaded = Tables(spark, data_dir), table or _fresh_name("lab_intake")
+    dicts = cleaning.CleaningDictionaries.from_code_dict(t.code_dict)
+    return lab_intake.take_in(t.raw_results, t.bookings, dicts, loaded, f"{loaded}_quarantine", list(days) or None)
+
+
+def customer_profile_history(spark: SparkSession, data_dir: str, table: str = "") -> DataFrame:
+    """Each customer's employer and membership over time, with the folder's bookings added to the stored history."""
+    return profile_history.add_registrations(Tables(spark, data_dir).bookings, table or _fresh_name("profile_history"))
+
+
+# Ranges of periods reported by default: each year, and all three.
+DEFAULT_RANGES = ("2016-01-01:2016-12-31", "2017-01-01:2017-12-31", "2018-01-01:2018-12-31", "2016-01-01:2018-12-31")
+
+
+def reading_quantile_store(
+    spark: SparkSession, data_dir: str, table: str = "", ranges: Sequence[str] = DEFAULT_RANGES
+) -> DataFrame:
+    """Percentiles of numeric lab readings over ranges of periods, from stored summaries.
+
+    A range is written first:last. Periods that the table lacks are summarised first.
+    """
+    store = table or _fresh_name("reading_quantiles")
+    quantile_store.add_periods(Tables(spark, data_dir).lab_results, store)
+    return quantile_store.range_percentiles(spark, store, [tuple(r.split(":", 1)) for r in ranges])
+
+
+# Privacy
+
+
+def anonymous_visit_export(spark: SparkSession, data_dir: str, k: int = 10, location: str = "") -> DataFrame:
+    """Visits with their diagnoses, written so that each looks like at least k - 1 others."""
+    t, location = Tables(spark, data_dir), location or fresh_location(spark, "anonymous_visits")
+    anonymity.anonymous_visits(t.bookings, diagnosis_rows(t), k).write.parquet(location)
+    export = spark.read.parquet(location)
+    least = anonymity.smallest_group(export)
+    if least is not None and least < k:
+        raise RuntimeError(f"a group in {location} has {least} visits; {k} are needed")
+    return export
+
+
+def customer_erasure(spark: SparkSession, data_dir: str, cids: Sequence[str] = (), location: str = "") -> DataFrame:
+    """All customer tables written to a new folder without the given customers; rows removed and kept per table."""
+    requested = spark.createDataFrame([(c,) for c in cids], "cid string")
+    return erasure.erase_customers(Tables(spark, data_dir), requested, location or fresh_location(spark, "erased"))
+
+
 # Streams over the table folder (each file of a table arrives once). A run given
 # the location of an earlier one goes on from its checkpoint.
 
