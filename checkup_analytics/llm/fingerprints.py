@@ -1,10 +1,10 @@
 """Document fingerprints: a Merkle tree over sections and paragraphs.
 
 Empty lines end sections, line breaks end paragraphs, and sentences (long ones
-cut) are the leaves. A paragraph's hash covers its text, a section's the
-hashes of its paragraphs, and the root those of the sections: equal roots mean
-equal texts, and the branches that differ show where a text was edited. The
-leaves tell how much two texts share.
+cut) are the leaves. A paragraph's hash covers those of its sentences, a
+section's the hashes of its paragraphs, and the root those of the sections:
+equal roots mean equal texts, and the branches that differ show where a text
+was edited. The leaves tell how much two texts share.
 """
 
 from __future__ import annotations
@@ -14,12 +14,20 @@ from pyspark.sql import functions as F
 
 # A sentence, or the next 40 characters of a longer one.
 LEAF = r"[^.!?\n]{1,40}[.!?]{0,8}|[.!?]{1,8}"
-# The low bits of a leaf hold its length, the others its hash.
+# The low bits of a leaf hold its length, the other 56 its hash.
 LENGTH_BITS = 8
 
 
 def _leaf(piece: Column) -> Column:
-    return F.shiftleft(F.crc32(piece), LENGTH_BITS).bitwiseOR(F.char_length(piece))
+    return F.shiftleft(F.xxhash64(piece), LENGTH_BITS).bitwiseOR(F.char_length(piece))
+
+
+def _leaves(paragraph: Column) -> Column:
+    return F.transform(F.regexp_extract_all(paragraph, F.lit(LEAF), F.lit(0)), _leaf)
+
+
+def _paragraph(leaves: Column) -> Column:
+    return F.sha2(F.array_join(leaves.cast("array<string>"), ","), 256)
 
 
 def merkle_tree(text: Column) -> Column:
@@ -28,16 +36,18 @@ def merkle_tree(text: Column) -> Column:
     NULL counts as empty; the empty text has one section with one empty
     paragraph and no leaves.
     """
-    text = F.coalesce(text, F.lit(""))
-    hashed = F.transform(F.split(text, "\n\n"), lambda s: F.transform(F.split(s, "\n"), lambda p: F.sha2(p, 256)))
-    leaves = F.transform(F.regexp_extract_all(text, F.lit(LEAF), F.lit(0)), _leaf)
-    # A transform of one element names the paragraph hashes, so that they are computed once.
+    sections = F.split(F.coalesce(text, F.lit("")), "\n\n")
+    leaves = F.transform(sections, lambda s: F.transform(F.split(s, "\n"), _leaves))
+    # Transforms of one element name the levels, so that each is computed once.
+    hashed = F.transform(
+        F.array(leaves), lambda t: F.struct(F.transform(t, lambda s: F.transform(s, _paragraph)).alias("hashes"), F.flatten(F.flatten(t)).alias("leaves"))
+    )
     levels = F.transform(
-        F.array(hashed),
-        lambda sections: F.struct(
-            F.transform(sections, lambda s: F.sha2(F.array_join(s, ""), 256)).alias("sections"),
-            F.flatten(sections).alias("paragraphs"),
-            leaves.alias("leaves"),
+        hashed,
+        lambda t: F.struct(
+            F.transform(t["hashes"], lambda s: F.sha2(F.array_join(s, ""), 256)).alias("sections"),
+            F.flatten(t["hashes"]).alias("paragraphs"),
+            t["leaves"].alias("leaves"),
         ),
     )
     return F.element_at(levels, 1)
@@ -50,7 +60,7 @@ def root(tree: Column) -> Column:
 
 def fingerprint(tree: Column) -> Column:
     """The tree as text: its root, a colon and its leaves, in hexadecimal."""
-    leaves = F.transform(tree["leaves"], lambda x: F.lpad(F.hex(x), 10, "0"))
+    leaves = F.transform(tree["leaves"], lambda x: F.lpad(F.hex(x), 16, "0"))
     return F.concat(root(tree), F.lit(":"), F.array_join(leaves, ""))
 
 
@@ -71,10 +81,12 @@ def likeness(a: Column, b: Column) -> Column:
 
 
 def edited_paragraphs(a: Column, b: Column) -> Column:
-    """Struct (first, last_in_a, last_in_b): paragraphs, from 0, between which two texts differ.
+    """Struct (first, last_in_a, last_in_b, changed_in_a): where two texts differ, in paragraphs from 0.
 
     Before first and after the last ones the paragraphs are equal; a last one
-    below first means that nothing was there. NULL for equal texts.
+    below first means that nothing was there. changed_in_a lists the differing
+    paragraphs between them: one by one if both texts have as many, else all.
+    NULL for equal texts.
     """
 
     def common(x: Column, y: Column) -> Column:
@@ -86,5 +98,9 @@ def edited_paragraphs(a: Column, b: Column) -> Column:
     before = common(x, y)
     shorter = F.least(F.size(x), F.size(y))
     after = F.least(common(F.reverse(x), F.reverse(y)), shorter - before)
-    ends = F.struct(before.alias("first"), (F.size(x) - after - 1).alias("last_in_a"), (F.size(y) - after - 1).alias("last_in_b"))
+    last_in_a, last_in_b = F.size(x) - after - 1, F.size(y) - after - 1
+    # Places of equal paragraphs are marked -1; arrays of unequal length are only trimmed at both ends.
+    differing = F.transform(x, lambda p, i: F.when((F.size(x) == F.size(y)) & (p == F.get(y, i)), -1).otherwise(i))
+    changed = F.filter(differing, lambda i: (i >= before) & (i <= last_in_a))
+    ends = F.struct(before.alias("first"), last_in_a.alias("last_in_a"), last_in_b.alias("last_in_b"), changed.alias("changed_in_a"))
     return F.when(a["sections"] != b["sections"], ends)
