@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from checkup_analytics.functions.text import EDGE_CONTROLS, decimal_value
 from checkup_analytics.operators.estimates import uniform_draw
+from checkup_analytics.session import work_root
 
 # Codes the model assigns, in label-index order: normal, high, low.
 CODES = ("0", "2", "-2")
@@ -232,7 +233,9 @@ def profile_clusters(indicators: DataFrame, classes: list[str], k: int = 6, seed
     from pyspark.ml.clustering import KMeans
 
     cols = [f"c{i}" for i in range(len(classes))]
-    vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(indicators)
+    work_root(indicators.sparkSession)  # ensures a checkpoint folder is set
+    # k-means reads its input twice side by side in one task, which a sort in the input's own plan doesn't survive.
+    vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(indicators.checkpoint())
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vectors)
     assigned = model.transform(vectors).select("vid", "cluster", *cols)
     shares = assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n_visits"), *[F.avg(c).alias(c) for c in cols])

@@ -92,6 +92,19 @@ def test_profile_clusters_cover_the_cohort(spark, sf001):
     assert indicators.count() == members
 
 
+def test_profile_clusters_of_visits_found_by_a_sorted_join(spark):
+    classes = ["heart", "lung"]
+    found = spark.range(4000).selectExpr("cast(id % 2000 as string) AS vid", "if(id % 3 = 0, 'heart', 'lung') AS first_level_classify")
+    cohort = spark.range(1500).selectExpr("cast(id as string) AS vid")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, profiles = models.profile_clusters(models.class_indicators(found, cohort, classes), classes, k=2)
+        assert sum({r["cluster"]: r["n_visits"] for r in profiles.collect()}.values()) == 1500
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_progression_carries_the_last_visit_into_the_next_year(spark):
     from checkup_analytics.operators import reports
 
