@@ -14,6 +14,9 @@ from checkup_analytics.sources.tables import Tables, read_table
 # Tables whose rows name a customer. The cohort names visits only.
 CUSTOMER_TABLES = ("bookings", "raw_results", "lab_results", "exam_results", "findings")
 
+# As many ids fit in every executor's memory (about 150 MB).
+BROADCAST_IDS = 2_000_000
+
 
 def ids_of_persons(bookings: DataFrame, requested: DataFrame) -> DataFrame:
     """The requested cids and all others of the same persons, who are linked by shared id cards."""
@@ -22,6 +25,11 @@ def ids_of_persons(bookings: DataFrame, requested: DataFrame) -> DataFrame:
     return requested.select("cid").union(people.join(persons, "person_id", "left_semi").select("cid")).dropna().distinct()
 
 
+def _sent_whole(ids: DataFrame) -> DataFrame:
+    """Stored ids, sent to all tasks unless there are too many, so that the tables they are looked up for aren't shuffled."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def erase_customers(tables: Tables, requested: DataFrame, location: str) -> DataFrame:
     """Write the tables without the rows of the requested customers (column cid) to a new folder.
 
@@ -33,8 +41,9 @@ def erase_customers(tables: Tables, requested: DataFrame, location: str) -> Data
     spark = requested.sparkSession
     work_root(spark)  # ensures a checkpoint folder is set
     erased = ids_of_persons(tables.bookings, requested).checkpoint()
+    erased = _sent_whole(erased)
     named = [tables.frames(name)[name].select("cid", "vid").join(erased, "cid", "left_semi").select("vid") for name in CUSTOMER_TABLES]
-    visits = reduce(DataFrame.union, named).dropna().distinct().checkpoint()
+    visits = _sent_whole(reduce(DataFrame.union, named).dropna().distinct().checkpoint())
 
     counts, left = [], []
     for name in (*CUSTOMER_TABLES, "cohort"):

@@ -5,6 +5,7 @@ import uuid
 
 import pytest
 from builders import table
+from plan_text import plan_text
 
 from checkup_analytics.operators import anonymity, cleaning
 from checkup_analytics.plans import erasure, lab_intake, profile_history, quantile_store
@@ -139,6 +140,20 @@ def test_erasure_takes_all_ids_of_a_person_and_leaves_the_rest(spark, tmp_path):
     assert {r["n_removed"] for r in again.collect()} == {0}
 
 
+def test_erasing_shuffles_no_table_unless_the_ids_are_too_many(spark, monkeypatch):
+    ids, readings = spark.range(5).checkpoint(), spark.range(20)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, shuffled in ((5, False), (4, True)):
+            monkeypatch.setattr(erasure, "BROADCAST_IDS", most)
+            kept = readings.join(erasure._sent_whole(ids), "id", "left_anti")
+            assert ("hashpartitioning" in plan_text(kept)) == shuffled
+            assert kept.count() == 15
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 # Anonymous exports
 
 
