@@ -162,30 +162,35 @@ def diagnosis_sequences(bookings: DataFrame, diagnoses: DataFrame, min_customers
     visits = bookings.filter("yysj IS NOT NULL").groupBy("cid", "vid").agg(F.min("yysj").alias("booked"))
     least = max(min_customers, -(-visits.agg(F.count_distinct("cid")).first()[0] * min_percent // 100))
     written = fresh_location(spark, "diagnosis-sequences")
-    steps = visits.join(diagnoses.select("vid", "diagnose_name").distinct(), "vid").select("cid", F.struct("booked", "vid").alias("visit"), "diagnose_name")
-    steps.write.parquet(f"{written}/visits")
-    steps = spark.read.parquet(f"{written}/visits")
-
-    def frequent(grown: DataFrame, length: int) -> DataFrame:
-        path = f"{written}/length={length}"
-        grown.groupBy("cid", "sequence").agg(F.min("visit").alias("visit")).write.parquet(f"{path}/all")
-        found = spark.read.parquet(f"{path}/all")
-        enough = found.groupBy("sequence").agg(F.count(F.lit(1)).alias("n_customers")).filter(F.col("n_customers") >= least)
-        enough.write.parquet(f"{path}/frequent")
-        return found.join(spark.read.parquet(f"{path}/frequent"), "sequence")
-
-    current = frequent(steps.select("cid", F.array("diagnose_name").alias("sequence"), "visit"), 1)
-    names = current.select(F.element_at("sequence", 1).alias("diagnose_name")).distinct()
-    steps = steps.join(names, "diagnose_name", "left_semi")
-    result, length = current.select("sequence", "n_customers").limit(0), 1
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{written}/{name}")
+        return spark.read.parquet(f"{written}/{name}")
+
+    # Visits, names and sequences are numbers: the rows of a customer's sequences stay short.
+    numbered = visits.select("cid", "vid", F.row_number().over(Window.partitionBy("cid").orderBy("booked", "vid")).alias("visit"))
+    steps = stored(numbered.join(diagnoses.select("vid", "diagnose_name").distinct(), "vid").select("cid", "visit", "diagnose_name"), "visits")
+    number, enough = F.monotonically_increasing_id().alias("number"), F.col("n_customers") >= least
+    counted = steps.select("cid", "diagnose_name").distinct().groupBy("diagnose_name").agg(F.count(F.lit(1)).alias("n_customers"))
+    names = stored(counted.filter(enough).select("diagnose_name", F.array("diagnose_name").alias("sequence"), "n_customers", number), "names")
+    steps = steps.join(names, "diagnose_name").select("cid", "visit", F.col("number").alias("name"))
+    following = steps.withColumnsRenamed({"visit": "next", "cid": "_cid"})
+    endings = names.select(F.col("number").alias("name"), "diagnose_name")
+
+    current = steps.groupBy("cid", F.col("name").alias("start")).agg(F.min("visit").alias("visit"))
+    listed, length = names, 1
+    result = names.select("sequence", "n_customers").limit(0)
     while not current.isEmpty():
         length += 1
-        following = steps.withColumnsRenamed({"visit": "next", "cid": "_cid"})
-        grown = current.join(following, (F.col("cid") == F.col("_cid")) & (F.col("next") > F.col("visit"))).select(
-            "cid", F.concat("sequence", F.array("diagnose_name")).alias("sequence"), F.col("next").alias("visit")
+        grown = current.join(following, (F.col("cid") == F.col("_cid")) & (F.col("next") > F.col("visit")))
+        found = stored(grown.groupBy("cid", "start", "name").agg(F.min("next").alias("visit")), f"length={length}/all")
+        counted = found.groupBy("start", "name").agg(F.count(F.lit(1)).alias("n_customers")).filter(enough)
+        longer = counted.join(listed.select(F.col("number").alias("start"), "sequence"), "start").join(endings, "name")
+        listed = stored(
+            longer.select("start", "name", F.concat("sequence", F.array("diagnose_name")).alias("sequence"), "n_customers", number), f"length={length}/frequent"
         )
-        current = frequent(grown, length)
-        result = result.union(spark.read.parquet(f"{written}/length={length}/frequent").select("sequence", "n_customers"))
+        current = found.join(listed, ["start", "name"]).select("cid", F.col("number").alias("start"), "visit")
+        result = result.union(listed.select("sequence", "n_customers"))
     return result
 
 

@@ -127,3 +127,14 @@ def test_overdue_visits_are_reported_after_their_deadline_only(spark, tmp_path):
     expected = [("late", day(1), "2018-05-01 12:00:00"), ("new", day(4), "2018-05-04 12:00:00"), ("open", day(5), "2018-05-05 12:00:00")]
     assert run(True) == expected
     assert run(True) == expected
+
+
+def test_sequences_of_a_customer_are_kept_as_numbers(spark, tmp_path, monkeypatch):
+    # made-up visits; text and arrays would make the rows that one task adds up many times larger
+    monkeypatch.setattr(follow_up, "fresh_location", lambda *_: str(tmp_path / "mined"))
+    bookings = spark.createDataFrame([("c", "v2", "2018-02-01"), ("c", "v1", "2018-01-01")], "cid string, vid string, yysj string")
+    diagnoses = spark.createDataFrame([("v1", "a"), ("v2", "b")], "vid string, diagnose_name string")
+    found = follow_up.diagnosis_sequences(bookings, diagnoses, min_customers=1).collect()
+    assert [tuple(r) for r in found] == [(["a", "b"], 1)]
+    kept = spark.read.parquet(f"{tmp_path}/mined/length=2/all")
+    assert dict(kept.dtypes) == {"cid": "string", "start": "bigint", "name": "bigint", "visit": "int"}
