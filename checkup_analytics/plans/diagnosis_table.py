@@ -8,18 +8,21 @@ whole periods or batches, and a rerun completes the table.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from checkup_analytics.functions.dates import month_bounds, month_of
+from checkup_analytics.functions.dates import month_of
 from checkup_analytics.operators import diagnosis
 from checkup_analytics.plans import incremental
 from checkup_analytics.plans.loads import clustered
+from checkup_analytics.session import fresh_location
 
 FAMILY = "rule_family"
 UNDATED = "undated"
+ARRIVAL = "arrival"
 VISIT_SCHEMA = "vid string, batch int"
 FACT_SCHEMA = (
     "vid string, diagnose_id bigint, diagnose_name string, flag int, period string, source_type int, part string, "
@@ -80,41 +83,40 @@ def refresh_visits(
     Returns the table after the last batch.
     """
     spark = lab.sparkSession
-    time = F.col(time_column)
-    month = month_of(F.substring(time_column, 1, 10))
-    exam_months, lab_months, finding_months = (df.select(month.alias("month")).distinct() for df in (exam, lab, findings))
-    found = {r[0] for r in exam_months.union(lab_months).union(finding_months).distinct().collect()}
-    # Rows without a readable month arrive last.
-    batches = sorted(found - {None}) + [None] * (None in found)
+    arrival = F.coalesce(month_of(F.substring(time_column, 1, 10)), F.lit(UNDATED)).alias(ARRIVAL)
+    found = {r[0] for r in reduce(DataFrame.union, [df.select(arrival).distinct() for df in (exam, lab, findings)]).distinct().collect()}
 
     visit_table = f"{table}_visits"
     incremental.create_table(spark, table, _schema(BATCH_SCHEMA), "batch")
     incremental.create_table(spark, visit_table, _schema(VISIT_SCHEMA), "batch")
     done = incremental.applied_batches(spark, table)
-    for batch in batches:
-        batch_id = batch or UNDATED
-        if batch_id in done:
-            continue
+    # Rows without a readable month arrive last.
+    batches = sorted(found - done, key=lambda b: (b == UNDATED, b))
+    if not batches:
+        return refreshed_diagnoses(spark, table)
+
+    # Stored by arrival once, so that a batch reads its own month and those in which its visits came before.
+    place = fresh_location(spark, "arrivals")
+    read = {"exam": exam.select(*diagnosis.EXAM_COLUMNS, arrival), "lab": lab.select(*diagnosis.LAB_COLUMNS, arrival), "findings": findings.select("*", arrival)}
+    exam, lab, findings = (_by_arrival(rows, f"{place}/{name}") for name, rows in read.items())
+    came = _by_arrival(reduce(DataFrame.union, [df.select("vid", ARRIVAL).distinct() for df in (exam, lab, findings)]).distinct(), f"{place}/visits")
+    for batch_id in batches:
+        new, before = F.col(ARRIVAL) == batch_id, F.col(ARRIVAL).isin(*done)
         done.add(batch_id)
-        latest = max(done - {UNDATED}, default=None)
-        arrived = F.lit(False)
-        if latest:
-            arrived = (time < month_bounds(latest, latest)[1]) & month.isNotNull()
-        if UNDATED in done:
-            arrived = arrived | month.isNull()
-        new = month.isNull()
-        if batch:
-            low, high = month_bounds(batch, batch)
-            new = (time >= low) & (time < high) & month.isNotNull()
-
         number = len(done)
-        touched = lab.filter(new).select("vid").union(exam.filter(new).select("vid")).union(findings.filter(new).select("vid"))
-        incremental.replace_partitions(touched.distinct().withColumn("batch", F.lit(number)), visit_table, "batch", [number])
-        visits = incremental.read_table(spark, visit_table, _schema(VISIT_SCHEMA), "batch", [number]).select("vid")
-        known_exam, known_lab, known_findings = (df.filter(arrived).join(visits, "vid", "left_semi") for df in (exam, lab, findings))
+        visits = came.filter(new).select("vid")
+        incremental.replace_partitions(visits.withColumn("batch", F.lit(number)), visit_table, "batch", [number])
+        known_before = came.filter(before).join(visits, "vid", "left_semi")
+        known_before.write.parquet(f"{place}/known_before_{number}")
+        known_before = spark.read.schema(came.schema).parquet(f"{place}/known_before_{number}")
+        months = [r[0] for r in known_before.select(ARRIVAL).distinct().collect()]
+
+        def known(rows: DataFrame) -> DataFrame:
+            earlier = rows.filter(F.col(ARRIVAL).isin(*months)).join(known_before.select("vid"), "vid", "left_semi")
+            return rows.filter(new).unionByName(earlier).drop(ARRIVAL)
+
         # Several rule families read these: find the visits' earlier readings once.
-        known_exam = known_exam.select(*diagnosis.EXAM_COLUMNS).persist()
-        known_lab = known_lab.select(*diagnosis.LAB_COLUMNS).persist()
+        known_exam, known_lab, known_findings = known(exam).persist(), known(lab).persist(), known(findings)
         fact = diagnosis.diagnosis_fact(known_exam, known_lab, known_findings, rules)
         incremental.replace_partitions(fact.withColumn("batch", F.lit(number)), table, "batch", [number])
         known_exam.unpersist()
@@ -123,6 +125,12 @@ def refresh_visits(
     return refreshed_diagnoses(spark, table)
 
 
+def _by_arrival(rows: DataFrame, place: str) -> DataFrame:
+    """The rows, stored in one folder per arrival."""
+    clustered(rows, ARRIVAL).write.partitionBy(ARRIVAL).parquet(place)
+    return rows.sparkSession.read.schema(rows.schema).parquet(place)
+
+
 def refreshed_diagnoses(spark: SparkSession, table: str) -> DataFrame:
     """The diagnosis table that refresh_visits keeps, after its last applied batch."""
     applied = F.col("batch") <= len(incremental.applied_batches(spark, table))

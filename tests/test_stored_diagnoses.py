@@ -1,9 +1,11 @@
 """The stored diagnosis table: period loads, refreshes by arrival, and restarts. All rows are made up."""
 
 import os
+import re
 
 import pytest
 from builders import table
+from plan_text import plan_text
 
 from checkup_analytics.operators import diagnosis
 from checkup_analytics.plans import diagnosis_table, incremental
@@ -77,3 +79,18 @@ def test_refresh_redoes_touched_visits_and_resumes(spark, rules, monkeypatch):
     assert len(calls) == 4
     assert labels(diagnosis_table.refresh_visits(exam, lab, findings, rules, place)) == whole
     assert len(calls) == 4
+
+
+def test_refresh_reads_only_the_months_its_visits_came_in(spark, rules, monkeypatch):
+    came = [("a", "01"), ("b", "02"), ("a", "03")]
+    findings = table(spark, "findings", [{"vid": v, "create_time": f"2018-{m}-01 08:00:00", "period": f"2018-{m}-01"} for v, m in came])
+    fact, read = diagnosis.diagnosis_fact, []
+
+    def noted(exam, lab, known, rules):
+        read.append({month for line in plan_text(known).splitlines() if "PartitionFilters" in line for month in re.findall("20180[123]", line)})
+        return fact(exam, lab, known, rules)
+
+    monkeypatch.setattr(diagnosis, "diagnosis_fact", noted)
+    exam, lab = table(spark, "exam_results", []), table(spark, "lab_results", [])
+    diagnosis_table.refresh_visits(exam, lab, findings, rules, "t_months_" + os.urandom(4).hex())
+    assert read == [{"201801"}, {"201802"}, {"201801", "201803"}]
