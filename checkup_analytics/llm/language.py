@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
 from checkup_analytics.llm.batches import text_batches
+from checkup_analytics.llm.workers import held
 
 # Labelled documents per language, and letters of their words, that are learned from.
 SAMPLE_DOCUMENTS = 100
@@ -137,12 +137,6 @@ class LanguageModel:
         )
 
 
-@lru_cache(maxsize=1)
-def _model(samples: tuple[tuple[str, str], ...]) -> LanguageModel:
-    """Built once per worker."""
-    return LanguageModel(samples)
-
-
 def labelled_samples(
     labelled: DataFrame, n_documents: int = SAMPLE_DOCUMENTS, n_letters: int = SAMPLE_LETTERS
 ) -> tuple[tuple[str, str], ...]:
@@ -180,7 +174,7 @@ def identify_language(documents: DataFrame, samples: tuple[tuple[str, str], ...]
     # Only texts go to Python, and only predictions come back.
     @F.arrow_udf(StructType().add("lang_pred", StringType()).add("score", DoubleType()))
     def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        model = _model(samples)
+        model = held(LanguageModel, samples)
         for column in texts:
             found = [model.predict(batch["text"].to_pylist()) for batch in text_batches([pa.record_batch([column], ["text"])], BATCH_BYTES)]
             languages, scores = pa.array([x for f in found for x in f[0]], pa.string()), pa.array([x for f in found for x in f[1]], pa.float64())

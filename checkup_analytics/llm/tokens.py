@@ -1,15 +1,15 @@
 """Token ids of texts for tokenizers that lower-case and mark word ends.
 
 Such a tokenizer splits a text into words before it merges, so a text's ids
-are its words' ids in order. A batch of texts holds few different words
-compared with its length: only these are encoded, many in one call, and their
-ids are then gathered into the texts with array operations.
+are its words' ids in order. Texts hold few different words compared with
+their length: only these are encoded, many in one call, and their ids are then
+gathered into the texts with array operations. The ids of words that keep
+coming back are remembered from one batch of texts to the next.
 """
 
 from __future__ import annotations
 
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +17,14 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+from checkup_analytics.llm.workers import held
+
 # The tokenizer file's own split pattern.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 # The tokenizer needs much memory for each word of a call.
 WORDS_PER_CALL = 20_000
+# Strings between white space whose ids are remembered.
+REMEMBERED = 200_000
 CLOSING = ".,;:!?|"
 # Special tokens, and separators that only Python takes for white space.
 UNUSUAL = ("<|", "\x1c", "\x1d", "\x1e", "\x1f")
@@ -55,6 +59,38 @@ class WordTokenizer:
         )
         self.ends_word = np.zeros(self.whole.get_vocab_size(), bool)
         self.ends_word[[i for token, i in self.whole.get_vocab().items() if token.endswith("</w>")]] = True
+        # Numbers of the remembered strings, where the ids of each end, and how often batches had it.
+        self.known: dict[str, int] = {}
+        self.ids, self.stops, self.uses = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _forget(self, keep: int) -> None:
+        """Remember only the keep strings used most."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[:keep])
+        self.ids, self.stops = _gather(self.ids, self.stops, kept)
+        # Earlier uses count less and less.
+        self.uses = self.uses[kept] // 2
+        strings = list(self.known)
+        self.known = {strings[i]: n for n, i in enumerate(kept.tolist())}
+
+    def _numbers(self, strings: list[str]) -> np.ndarray:
+        """The numbers of different lower-case strings without white space; new ones are encoded."""
+        if len(self.known) > REMEMBERED:
+            self._forget(REMEMBERED // 2)
+        new = [s for s in strings if s not in self.known]
+        words = [_words(s) for s in new]
+        parts = pa.array([w for ws in words for w in ws], pa.string()).dictionary_encode()
+        different = parts.dictionary.to_pylist()
+        calls = (different[i:i + WORDS_PER_CALL] for i in range(0, len(different), WORDS_PER_CALL))
+        ids = np.concatenate([np.empty(0, "<u4"), *(np.array(_ids(self.single, " ".join(c)), "<u4") for c in calls)])
+        ids, stops = _gather(ids, np.flatnonzero(self.ends_word[ids]) + 1, parts.indices.to_numpy())
+        stops = np.append(0, stops)[np.cumsum([len(ws) for ws in words], dtype=int)]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.stops = np.append(self.stops, stops + len(self.ids))
+        self.ids = np.append(self.ids, ids)
+        self.uses = np.append(self.uses, np.zeros(len(new), np.int64))
+        numbers = np.fromiter(map(self.known.__getitem__, strings), np.int64, len(strings))
+        self.uses[numbers] += 1
+        return numbers
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as unsigned 32-bit integers."""
@@ -63,14 +99,8 @@ class WordTokenizer:
         lower = ["" if i in alone else unicodedata.normalize("NFC", t).replace("Σ", "σ").lower() for i, t in enumerate(texts)]
         split = pc.utf8_split_whitespace(pa.array(lower, pa.large_string()))
         strings = split.flatten().dictionary_encode()
-        words = [_words(s) for s in strings.dictionary.to_pylist()]
-        parts = pa.array([w for ws in words for w in ws], pa.string()).dictionary_encode()
-        different = parts.dictionary.to_pylist()
-        calls = (different[i:i + WORDS_PER_CALL] for i in range(0, len(different), WORDS_PER_CALL))
-        ids = np.concatenate([np.empty(0, "<u4"), *(np.array(_ids(self.single, " ".join(c)), "<u4") for c in calls)])
-        ids, stops = _gather(ids, np.flatnonzero(self.ends_word[ids]) + 1, parts.indices.to_numpy())
-        stops = np.append(0, stops)[np.cumsum([len(ws) for ws in words], dtype=int)]
-        ids, stops = _gather(ids, stops, strings.indices.to_numpy())
+        numbers = self._numbers(strings.dictionary.to_pylist())
+        ids, stops = _gather(self.ids, self.stops, numbers[strings.indices.to_numpy()])
         bounds = np.append(0, stops)[split.offsets.to_numpy() - split.offsets[0].as_py()]
         return [
             np.array(_ids(self.whole, t), "<u4") if i in alone else ids[bounds[i]:bounds[i + 1]]
@@ -82,7 +112,6 @@ def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-@lru_cache(maxsize=4)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer per worker and file."""
-    return WordTokenizer(path)
+    """One tokenizer per worker."""
+    return held(WordTokenizer, path)
