@@ -18,7 +18,7 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     number however often the result is computed.
     """
     written = fresh_location(rows.sparkSession, "keyed-rows")
-    rows.select(F.monotonically_increasing_id().alias("_row"), F.struct(*rows.columns).alias("record")).write.parquet(written)
+    rows.select(F.monotonically_increasing_id().alias("_row"), F.struct(*rows.columns).alias("record")).write.parquet(written, compression="zstd")
     return rows.sparkSession.read.parquet(written)
 
 

@@ -144,20 +144,24 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """pieces (doc_id, piece, length and more) with their sequence_id and offset.
 
     pieces is read several times: pass something checkpointed. Repeated rows
-    are separate pieces.
+    are separate pieces. Places are found without the pieces' other columns,
+    such as their ids, so these are moved once.
     """
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most capacity rows
     schema = "_length long, _first long, _last long, _sequence long, _offset long, _copies long"
     plan = pieces.sparkSession.createDataFrame(packing_plan(counts, capacity), schema)
-    numbered = number_rows(pieces.withColumn("_one", F.lit(0)), "length", "_one", [F.col("doc_id"), F.col("piece")])
+    keyed = pieces.withColumn("_piece", F.monotonically_increasing_id())
+    narrow = keyed.select("_piece", "doc_id", "piece", "length", F.lit(0).alias("_one"))
+    numbered = number_rows(narrow, "length", "_one", [F.col("doc_id"), F.col("piece")], last=("_piece",))
     number = F.col("position") - F.col("_first")
-    return (
+    places = (
         # A few rows for each length, whatever the number of pieces.
         numbered.join(F.broadcast(plan), (F.col("length") == F.col("_length")) & (F.col("position") >= F.col("_first")) & (F.col("position") < F.col("_last")))
         .withColumn("sequence_id", F.col("_sequence") + F.floor(number / F.col("_copies")))
         .withColumn("offset", F.col("_offset") + F.pmod(number, F.col("_copies")) * F.col("length"))
-        .select(*pieces.columns, "sequence_id", "offset")
+        .select("_piece", "sequence_id", "offset")
     )
+    return keyed.join(places, "_piece").select(*pieces.columns, "sequence_id", "offset")
 
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
