@@ -80,9 +80,14 @@ class WordTokenizer:
         words = [_words(s) for s in new]
         parts = pa.array([w for ws in words for w in ws], pa.string()).dictionary_encode()
         different = parts.dictionary.to_pylist()
-        calls = (different[i:i + WORDS_PER_CALL] for i in range(0, len(different), WORDS_PER_CALL))
+        # Many words are known without the punctuation that now follows them.
+        unknown = [w for w in different if w not in self.known]
+        calls = (unknown[i:i + WORDS_PER_CALL] for i in range(0, len(unknown), WORDS_PER_CALL))
         ids = np.concatenate([np.empty(0, "<u4"), *(np.array(_ids(self.single, " ".join(c)), "<u4") for c in calls)])
-        ids, stops = _gather(ids, np.flatnonzero(self.ends_word[ids]) + 1, parts.indices.to_numpy())
+        stops = np.append(self.stops, np.flatnonzero(self.ends_word[ids]) + 1 + len(self.ids))
+        place = dict(zip(unknown, range(len(self.known), len(stops))))
+        places = np.array([place[w] if w in place else self.known[w] for w in different], np.int64)
+        ids, stops = _gather(np.append(self.ids, ids), stops, places[parts.indices.to_numpy()])
         stops = np.append(0, stops)[np.cumsum([len(ws) for ws in words], dtype=int)]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.stops = np.append(self.stops, stops + len(self.ids))
