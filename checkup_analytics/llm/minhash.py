@@ -7,10 +7,14 @@ values are dealt into classes, and the three lowest of a class name a list.
 Near duplicates share many lists, others hardly any.
 
 A list links its members to its first one, not all pairs. A link counts if the
-sketch of the united sets makes it likely and the full sets confirm it. Only
-lists whose members are then not all linked are compared further, across the
-groups. So a large group of copies costs a few links a member, and no link
-between groups is lost.
+sketch of the united sets makes it likely and the full sets confirm it. So a
+large group of copies costs a few links a member.
+
+Sets that are linked to no common one may still be similar. Marks, which are
+short, collect whatever could be linked in families. The sets of a family that
+holds several groups meet in blocks of bounded size, and a block returns only
+which groups belong together, not the pairs. So no link between groups is
+lost, and texts just below the threshold make no rows.
 """
 
 from __future__ import annotations
@@ -41,6 +45,11 @@ HASH_SEED = 42
 MARK_BITS = 128
 # Marks of similar sets differ in a tenth of the bits on average, and over five standard deviations more hardly ever.
 MAX_MARK_BITS = 32
+# Shingles, with so many more for each set, that a block of sets has at most, unless one set is larger.
+BLOCK_SIZE = 600_000
+SET_SIZE = 500
+# Different shingles that a block counts at a time.
+SHINGLES_AT_A_TIME = 1_024
 # Odd factors that spread the retained values anew.
 _SPREAD = np.array([pow(0x9E3779B97F4A7C15, i, 1 << 64) for i in range(MARK_BITS)], np.uint64)
 _MIX = np.uint64(0xC2B2AE3D27D4EB4F)
@@ -149,6 +158,14 @@ def _both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
     return pairs
 
 
+def _texts(sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """(row, text) for sets (row, doc_id, text_hash)."""
+    wanted = _stored(sets.select("row", F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash")), "wanted-texts")
+    same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_hash"))
+    # Repeated rows have the same text.
+    return documents.select("doc_id", "text").join(wanted, same).select("row", "text").dropDuplicates(["row"])
+
+
 def _near(a: str, b: str, min_percent: int) -> Column:
     """Whether the sizes and marks of two sets, in columns with these prefixes, allow them to be similar."""
     differing = sum(F.bit_count(F.col(f"{a}{c}").bitwiseXOR(F.col(f"{b}{c}"))) for c in ("mark_1", "mark_2"))
@@ -177,14 +194,83 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: in
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     ends = unsure.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    wanted = _stored(sets.select("row", F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash")).join(ends, "row"), "wanted-texts")
-    same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_hash"))
-    # Repeated rows have the same text.
-    texts = documents.select("doc_id", "text").join(wanted, same).select("row", "text").dropDuplicates(["row"])
+    texts = _texts(sets.join(ends, "row").select("row", "doc_id", "text_hash"), documents)
     compared = _both_ends(unsure, texts).select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
     return likely.filter("whole").select("a", "b").union(compared)
 
 
+def _of_several_groups(rows: DataFrame, whole: str) -> DataFrame:
+    """(whole, main): the largest component of each list or family in rows that has several."""
+    return (
+        rows.groupBy(whole, "component").agg(F.count(F.lit(1)).alias("size"))
+        .groupBy(whole).agg(F.max(F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
+        .select(whole, F.col("main.component").alias("main"))
+    )
+
+
+def linked_groups(sets: list[np.ndarray], groups: np.ndarray, min_percent: int = MIN_PERCENT) -> np.ndarray:
+    """For each set's group, the least group that a chain of similar sets reaches.
+
+    Sets are ascending hashes. Sets of one group count as linked.
+    """
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    shingles, holders = np.unique(np.concatenate(sets), return_inverse=True)[1], np.repeat(np.arange(len(sets)), sizes)
+    # A shingle that one set alone has is in no intersection.
+    often = np.bincount(shingles) > 1
+    holders, shingles = holders[often[shingles]], (np.cumsum(often) - 1)[shingles[often[shingles]]]
+    order = np.argsort(shingles, kind="stable")
+    holders, shingles = holders[order], shingles[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(often.sum()), SHINGLES_AT_A_TIME):
+        part = slice(*np.searchsorted(shingles, (first, first + SHINGLES_AT_A_TIME)))
+        held = np.zeros((len(sets), min(SHINGLES_AT_A_TIME, int(often.sum()) - first)), np.float32)
+        held[holders[part], shingles[part] - first] = 1
+        shared += held @ held.T
+    names, group = np.unique(groups, return_inverse=True)
+    links = []
+    for i, both in enumerate(shared):
+        similar = both.astype(np.int64) * (100 + min_percent) >= (sizes[i] + sizes) * min_percent
+        others = np.unique(group[similar & (group != group[i])])
+        links.append(np.stack([np.full(len(others), group[i]), others]))
+    one, other = np.concatenate(links, axis=1)
+    least, before = np.arange(len(names)), None
+    while not np.array_equal(least, before):
+        before = least.copy()
+        np.minimum.at(least, one, before[other])
+    return names[least[group]]
+
+
+def _links_in_families(families: DataFrame, sets: DataFrame, documents: DataFrame, size: int, min_percent: int) -> DataFrame:
+    """Pairs (a, b) of components that similar sets link, for families (row, family, component) of sets.
+
+    Each family's rows outside its main component are dealt into blocks, and
+    so are those inside. Each block from outside meets all other blocks.
+    """
+    inside = F.col("component") == F.col("main")
+    rows = _stored(families.join(_of_several_groups(families, "family"), "family").join(sets.select("row", "doc_id", "text_hash", "n"), "row"), "families")
+    weight = F.col("n") + SET_SIZE
+
+    def blocks(of):
+        return F.ceil(F.sum(F.when(of, weight)) / BLOCK_SIZE)
+
+    numbers = rows.groupBy("family").agg(blocks(~inside).alias("outer"), blocks(inside).alias("inner"))
+    mixed = F.xxhash64("row")
+    block = F.when(inside, F.col("outer") + F.pmod(mixed, "inner")).otherwise(F.pmod(mixed, "outer"))
+    met = F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
+    dealt = (
+        rows.join(numbers, "family").withColumn("block", block).withColumn("other", F.explode(met)).filter("block != other")
+        .select("row", "family", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+    )
+
+    def compare(block: pa.Table) -> pa.Table:
+        groups = block["component"].to_numpy()
+        least = linked_groups([shingle_hashes(t.as_py(), size) for t in block["text"]], groups, min_percent)
+        links = np.unique(np.stack([groups, least])[:, groups != least], axis=1)
+        return pa.table({"a": links[0], "b": links[1]})
+
+    return dealt.join(_texts(rows, documents), "row").groupBy("family", "one", "two").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicate_groups(documents: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every document (doc_id, text).
 
@@ -207,24 +293,21 @@ def near_duplicate_groups(documents: DataFrame, size: int = SHINGLE_WORDS, min_p
     links = _confirmed(pairs, sets, documents, size, min_percent).checkpoint()
     groups = connected_components(links)
 
-    # Lists of three or more whose members are not all in one group yet.
-    grouped = members.join(shared.filter("size > 2").select("list"), "list", "left_semi").join(groups, F.col("row") == F.col("node"), "left").select(
+    # Lists of three or more whose members are not all in one family yet.
+    families = connected_components(pairs)
+    grouped = members.join(shared.filter("size > 2").select("list"), "list", "left_semi").join(families, F.col("row") == F.col("node"), "left").select(
         "list", "row", F.coalesce("component", "row").alias("component")
     )
-    main = (
-        grouped.groupBy("list", "component").agg(F.count(F.lit(1)).alias("size"))
-        .groupBy("list").agg(F.max(F.struct("size", "component")).alias("main"), F.count(F.lit(1)).alias("groups")).filter("groups > 1")
-        .select("list", F.col("main.component").alias("main"))
-    )
-    mixed = _stored(grouped.join(main, "list").join(marks, "row"), "lists-of-several-groups")
+    mixed = _stored(grouped.join(_of_several_groups(grouped, "list"), "list").join(marks, "row"), "lists-of-several-families")
     outside = mixed.filter("component != main").select("list", *(F.col(c).alias(f"other_{c}") for c in mixed.columns if c != "list"))
     across = (F.col("component") != F.col("other_component")) & _near("", "other_", min_percent)
     further = (
         mixed.alias("g").join(outside.alias("o"), (F.col("g.list") == F.col("o.list")) & across)
-        .select(F.least("row", "other_row").alias("a"), F.greatest("row", "other_row").alias("b")).distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+        .select(F.least("component", "other_component").alias("node"), F.greatest("component", "other_component").alias("component")).distinct()
     )
-    more = _confirmed(_stored(further, "further-pairs"), sets, documents, size, min_percent)
+    families = connected_components(families.union(further)).select(F.col("node").alias("row"), F.col("component").alias("family"))
+    split = families.join(groups, F.col("row") == F.col("node"), "left").select("row", "family", F.coalesce("component", "row").alias("component"))
+    more = _links_in_families(split, sets, documents, size, min_percent)
     groups = connected_components(links.union(more))
 
     named = firsts.join(groups, F.col("row") == F.col("node"), "left").select("digest", "first", F.coalesce("component", "row").alias("component"))

@@ -42,6 +42,11 @@ def plain_groups(rows):
     return sorted(((d, len(sets[i]), min((x for x in groups[root(i)] if x is not None), default=None)) for i, (d, _) in enumerate(rows)), key=str)
 
 
+def found(spark, rows):
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    return sorted(map(tuple, minhash.near_duplicate_groups(table).collect()), key=str)
+
+
 def test_groups_equal_a_comparison_of_all_pairs(spark):
     texts = [None, "", " \n", "One", "one", "one two", "One  two", "é \U0001F600 x"]
     # Texts of every size, with copies at all distances around the threshold.
@@ -58,6 +63,35 @@ def test_groups_equal_a_comparison_of_all_pairs(spark):
     assert sorted(map(tuple, minhash.near_duplicate_groups(table).collect()), key=str) == plain_groups(rows)
 
 
+def test_texts_just_below_the_threshold_make_no_pairs(spark, monkeypatch):
+    # One base with every seventeenth word replaced: pairs share 61 or 78 % of their word pairs.
+    base = rng.choices(COMMON, k=150)
+    texts = []
+    for i in range(400):
+        words = list(base)
+        for place in range(i % 7, 150, 17):
+            words[place] = f"own{i}x{place}"
+        texts.append(" ".join(words))
+    stored, store = {}, minhash._stored
+
+    def counted(rows, name):
+        table = store(rows, name)
+        stored[name] = max(stored.get(name, 0), table.count())
+        return table
+
+    monkeypatch.setattr(minhash, "_stored", counted)
+    rows = list(enumerate(texts))
+    assert found(spark, rows) == plain_groups(rows)
+    assert max(stored.values()) < 50 * len(rows), stored
+
+
+def test_blocks_link_groups_whatever_their_size(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "BLOCK_SIZE", 3_000)
+    base = " ".join(rng.choices(COMMON, k=150))
+    rows = list(enumerate(changed(base, rng.uniform(0.01, 0.09)) for _ in range(120)))
+    assert found(spark, rows) == plain_groups(rows)
+
+
 def test_similar_sets_share_a_list():
     values = np.random.default_rng(5)
     for n in (4, 5, 8, 10, 16, 30, 40, 70, 110, 128, 200, 300, 1000, 5000):
