@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from checkup_analytics.llm.batches import text_batches
 from checkup_analytics.llm.numbering import number_rows
-from checkup_analytics.session import work_root
+from checkup_analytics.session import fresh_location
 
 CAPACITY = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -143,14 +143,17 @@ def packing_plan(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """pieces (doc_id, piece, length and more) with their sequence_id and offset.
 
-    pieces is read several times: pass something checkpointed. Repeated rows
-    are separate pieces. Places are found without the pieces' other columns,
-    such as their ids, so these are moved once.
+    pieces is computed once and written to the shared work folder, where token
+    ids take less room than in a checkpoint. Repeated rows are separate pieces.
+    Places are found without the pieces' other columns, such as their ids, so
+    these are moved once.
     """
-    counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most capacity rows
+    written = fresh_location(pieces.sparkSession, "pieces")
+    pieces.withColumn("_piece", F.monotonically_increasing_id()).write.parquet(written, compression="zstd")
+    keyed = pieces.sparkSession.read.parquet(written)
+    counts = {r["length"]: r["count"] for r in keyed.groupBy("length").count().collect()}  # at most capacity rows
     schema = "_length long, _first long, _last long, _sequence long, _offset long, _copies long"
     plan = pieces.sparkSession.createDataFrame(packing_plan(counts, capacity), schema)
-    keyed = pieces.withColumn("_piece", F.monotonically_increasing_id())
     narrow = keyed.select("_piece", "doc_id", "piece", "length", F.lit(0).alias("_one"))
     numbered = number_rows(narrow, "length", "_one", [F.col("doc_id"), F.col("piece")], last=("_piece",))
     number = F.col("position") - F.col("_first")
@@ -166,5 +169,4 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
     """Tokenize documents and pack them: token_pieces with sequence_id and offset."""
-    work_root(documents.sparkSession)  # ensures a checkpoint folder is set
-    return pack_pieces(token_pieces(documents, tokenizer, capacity, with_ids).checkpoint(), capacity)
+    return pack_pieces(token_pieces(documents, tokenizer, capacity, with_ids), capacity)
