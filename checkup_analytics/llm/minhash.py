@@ -6,15 +6,13 @@ many documents use, so the inverted lists hold groups of three: retained
 values are dealt into classes, and the three lowest of a class name a list.
 Near duplicates share many lists, others hardly any.
 
-A list links its members to its first one, not all pairs. A link counts if the
-sketch of the united sets makes it likely and the full sets confirm it. So a
-large group of copies costs a few links a member.
-
-Sets that are linked to no common one may still be similar. Marks, which are
-short, collect whatever could be linked in families. The sets of a family that
-holds several groups meet in blocks of bounded size, and a block returns only
-which groups belong together, not the pairs. So no link between groups is
-lost, and texts just below the threshold make no rows.
+Marks, which are short, collect whatever could be linked in families. Only the
+texts of families are read again, each one once, and compared on their full
+sets in blocks of bounded size. A family that fits in one block is settled
+there. Larger ones are first grouped block by block; then the sets outside
+the largest group meet all other blocks. A block returns only which sets or
+groups belong together, not the pairs. So no link is lost, and texts just
+below the threshold make no rows.
 """
 
 from __future__ import annotations
@@ -36,8 +34,6 @@ SHINGLE_WORDS = 2
 MIN_PERCENT = 80
 # Values retained of each document. A smaller set is retained whole.
 SKETCH = 192
-# The estimate from two sketches may miss the similarity by so much: over five standard deviations.
-MARGIN = 0.15
 # Lists of each document, at least 32. Two sets at the least similarity miss all common ones once in some 10 million.
 LISTS = 40
 HASH_SEED = 42
@@ -48,6 +44,8 @@ MAX_MARK_BITS = 32
 # Shingles, with so many more for each set, that a block of sets has at most, unless one set is larger.
 BLOCK_SIZE = 600_000
 SET_SIZE = 500
+# Size of the filter of texts that are read again: a full one only moves more texts.
+FILTER_BITS = 1 << 25
 # Different shingles that a block counts at a time.
 SHINGLES_AT_A_TIME = 1_024
 # Odd factors that spread the retained values anew.
@@ -113,29 +111,34 @@ def mark(values: np.ndarray) -> np.ndarray:
 
 
 def sketches(documents: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
-    """(doc_id, text_hash, n, digest, mark_1, mark_2, sketch, lists) for each document.
+    """(doc_id, text_hash, n, set, mark_1, mark_2, lists) for each document.
 
-    n is the size of its set and digest names the set: equal sets, equal digests.
+    n is the size of its set and the number in set names it: a hash of 64
+    bits, the same for equal sets. Of those in one partition, only the first
+    one lists anything.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = set()
         for batch in batches:
             hashes = [shingle_hashes(t.as_py(), size) for t in batch["text"]]
+            names = [xxhash.xxh3_64_intdigest(h.tobytes()) for h in hashes]
             marks = np.array([mark(h) for h in hashes], np.uint64).reshape(-1, 2).view(np.int64)
+            lists = []
+            for name, values in zip(names, hashes):
+                lists.append(list_names(values[:0] if name in seen else values, min_percent))
+                seen.add(name)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch["doc_id"], batch["text_hash"], pa.array(map(len, hashes), pa.int64()),
-                    pa.array([xxhash.xxh3_128_digest(h.tobytes()) for h in hashes], pa.binary()),
-                    pa.array(marks[:, 0]), pa.array(marks[:, 1]),
-                    _lists([h[:SKETCH] for h in hashes]), _lists([list_names(h, min_percent) for h in hashes]),
+                    batch["doc_id"], batch["text_hash"], pa.array(map(len, hashes), pa.int64()), pa.array(np.array(names, np.uint64).view(np.int64)),
+                    pa.array(marks[:, 0]), pa.array(marks[:, 1]), _lists(lists),
                 ],
-                ["doc_id", "text_hash", "n", "digest", "mark_1", "mark_2", "sketch", "lists"],
+                ["doc_id", "text_hash", "n", "set", "mark_1", "mark_2", "lists"],
             )
 
     read = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    schema = read.drop("text").schema.add("n", "long").add("digest", "binary").add("mark_1", "long").add("mark_2", "long")
-    schema = schema.add("sketch", ArrayType(LongType())).add("lists", ArrayType(LongType()))
-    return read.mapInArrow(digest, schema)
+    schema = read.drop("text").schema.add("n", "long").add("set", "long").add("mark_1", "long").add("mark_2", "long")
+    return read.mapInArrow(digest, schema.add("lists", ArrayType(LongType())))
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -150,20 +153,25 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(written)
 
 
-def _both_ends(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """pairs (a, b, ...) with table's columns for both rows, named a_ and b_; only rows in pairs are moved."""
-    needed = table.join(pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct(), "row", "left_semi")
-    for x in "ab":
-        pairs = pairs.join(needed.select(F.col("row").alias(x), *(F.col(c).alias(f"{x}_{c}") for c in table.columns if c != "row")), x)
-    return pairs
+def _texts(sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """(set, text) for sets (set, text_hash, ...).
 
+    A filter of fixed size holds back most other texts before any is moved.
+    """
 
-def _texts(sets: DataFrame, documents: DataFrame) -> DataFrame:
-    """(row, text) for sets (row, doc_id, text_hash)."""
-    wanted = _stored(sets.select("row", F.col("doc_id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash")), "wanted-texts")
-    same = F.col("doc_id").eqNullSafe(F.col("wanted_id")) & (F.xxhash64("text") == F.col("wanted_hash"))
-    # Repeated rows have the same text.
-    return documents.select("doc_id", "text").join(wanted, same).select("row", "text").dropDuplicates(["row"])
+    def slot(of: str) -> Column:
+        # Bitmap functions count from 1.
+        return F.pmod(of, F.lit(FILTER_BITS)) + 1
+
+    wanted = sets.groupBy(F.bitmap_bucket_number(slot("text_hash")).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(slot("text_hash"))).alias("bits")
+    )
+    place = F.bitmap_bit_position(slot("hash"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(place / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("long")
+    in_filter = (F.bitmap_bucket_number(slot("hash")) == F.col("part")) & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    read = documents.select(F.xxhash64("text").alias("hash"), "text").join(F.broadcast(wanted), in_filter, "left_semi")
+    texts = read.groupBy("hash").agg(F.first("text").alias("text"))
+    return texts.join(sets.select("set", "text_hash"), F.col("hash") == F.col("text_hash")).select("set", "text")
 
 
 def _near(a: str, b: str, min_percent: int) -> Column:
@@ -173,32 +181,6 @@ def _near(a: str, b: str, min_percent: int) -> Column:
     return in_size & (differing <= MAX_MARK_BITS)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, documents: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """The pairs (a, b) of rows whose sets are similar enough."""
-    shared = F.size(F.array_intersect("a_sketch", "b_sketch"))
-    lowest = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, SKETCH)
-    estimate = F.size(F.array_intersect(lowest, F.array_intersect("a_sketch", "b_sketch"))) / F.size(lowest)
-    whole = F.greatest("a_n", "b_n") <= SKETCH
-    similar = F.when(whole, shared * 100 >= (F.col("a_n") + F.col("b_n") - shared) * min_percent).otherwise(estimate >= min_percent / 100 - MARGIN)
-    # Sketches that hold whole sets are final, the others still need their texts.
-    likely = _stored(_both_ends(pairs, sets.select("row", "n", "sketch")).filter(similar).select("a", "b", whole.alias("whole")), "likely-duplicates")
-    unsure = likely.filter("NOT whole").select("a", "b")
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["a_text"], batch["b_text"]):
-                x, y = _shingles(_words(x.as_py()), size), _shingles(_words(y.as_py()), size)
-                both = len(x & y)
-                keep.append(both * 100 >= (len(x) + len(y) - both) * min_percent)
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    ends = unsure.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    texts = _texts(sets.join(ends, "row").select("row", "doc_id", "text_hash"), documents)
-    compared = _both_ends(unsure, texts).select("a", "b", "a_text", "b_text").mapInArrow(compare, "a long, b long")
-    return likely.filter("whole").select("a", "b").union(compared)
-
-
 def _of_several_groups(rows: DataFrame, whole: str) -> DataFrame:
     """(whole, main): the largest component of each list or family in rows that has several."""
     return (
@@ -240,35 +222,82 @@ def linked_groups(sets: list[np.ndarray], groups: np.ndarray, min_percent: int =
     return names[least[group]]
 
 
-def _links_in_families(families: DataFrame, sets: DataFrame, documents: DataFrame, size: int, min_percent: int) -> DataFrame:
-    """Pairs (a, b) of components that similar sets link, for families (row, family, component) of sets.
+def _compared(dealt: DataFrame, texts: DataFrame, block: list[str], size: int, min_percent: int) -> DataFrame:
+    """Pairs (a, b) of components that similar sets link, for sets (set, component, ...) dealt into blocks."""
+
+    def compare(sets: pa.Table) -> pa.Table:
+        groups = sets["component"].to_numpy()
+        least = linked_groups([shingle_hashes(t.as_py(), size) for t in sets["text"]], groups, min_percent)
+        links = np.unique(np.stack([groups, least])[:, groups != least], axis=1)
+        return pa.table({"a": links[0], "b": links[1]})
+
+    return dealt.select("set", "component", *block).join(texts, "set").groupBy(*block).applyInArrow(compare, "a long, b long")
 
-    Each family's rows outside its main component are dealt into blocks, and
+
+def _links_inside_blocks(families: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
+    """Pairs (a, b) of similar sets, for families (set, family, blocks) dealt into so many blocks.
+
+    Each block lends one set to the others of its family, so that a group
+    that is spread over all blocks holds together.
+    """
+    dealt = families.withColumn("block", F.pmod(F.xxhash64("set"), "blocks")).withColumn("component", F.col("set"))
+    lent = (
+        dealt.filter("blocks > 1").groupBy("family", "blocks", F.col("block").alias("own")).agg(F.min("set").alias("set"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("block != own").withColumn("component", F.col("set"))
+    )
+    columns = ["set", "component", "family", "block"]
+    return _compared(dealt.select(columns).union(lent.select(columns)), texts, ["family", "block"], size, min_percent)
+
+
+def _links_across_blocks(families: DataFrame, texts: DataFrame, size: int, min_percent: int) -> DataFrame:
+    """Pairs (a, b) of components that similar sets link, for families (set, family, component, n).
+
+    Each family's sets outside its main component are dealt into blocks, and
     so are those inside. Each block from outside meets all other blocks.
     """
     inside = F.col("component") == F.col("main")
-    rows = _stored(families.join(_of_several_groups(families, "family"), "family").join(sets.select("row", "doc_id", "text_hash", "n"), "row"), "families")
-    weight = F.col("n") + SET_SIZE
+    rows = families.join(_of_several_groups(families, "family"), "family")
 
     def blocks(of):
-        return F.ceil(F.sum(F.when(of, weight)) / BLOCK_SIZE)
+        return F.ceil(F.sum(F.when(of, F.col("n") + SET_SIZE)) / BLOCK_SIZE)
 
     numbers = rows.groupBy("family").agg(blocks(~inside).alias("outer"), blocks(inside).alias("inner"))
-    mixed = F.xxhash64("row")
+    mixed = F.xxhash64("set")
     block = F.when(inside, F.col("outer") + F.pmod(mixed, "inner")).otherwise(F.pmod(mixed, "outer"))
     met = F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1)
     dealt = (
         rows.join(numbers, "family").withColumn("block", block).withColumn("other", F.explode(met)).filter("block != other")
-        .select("row", "family", "component", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+        .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")})
     )
+    return _compared(dealt, texts, ["family", "one", "two"], size, min_percent)
 
-    def compare(block: pa.Table) -> pa.Table:
-        groups = block["component"].to_numpy()
-        least = linked_groups([shingle_hashes(t.as_py(), size) for t in block["text"]], groups, min_percent)
-        links = np.unique(np.stack([groups, least])[:, groups != least], axis=1)
-        return pa.table({"a": links[0], "b": links[1]})
 
-    return dealt.join(_texts(rows, documents), "row").groupBy("family", "one", "two").applyInArrow(compare, "a long, b long")
+def _families(all_sets: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
+    """(node, component) for the sets that could be linked to others: similar ones are in one component."""
+    marks = sets.select("set", "n", "mark_1", "mark_2")
+
+    def marked(prefix: str, name: str) -> DataFrame:
+        return marks.select(F.col("set").alias(name), *(F.col(c).alias(prefix + c) for c in ("n", "mark_1", "mark_2")))
+
+    members = all_sets.select(F.explode("lists").alias("list"), "set")
+    shared = members.groupBy("list").agg(F.min("set").alias("a"), F.max("set").alias("last"), F.count(F.lit(1)).alias("size")).filter("a != last").drop("last")
+    together = _stored(members.join(_stored(shared, "shared-lists"), "list").distinct(), "list-members")
+    met = together.filter("set != a").select("a", F.col("set").alias("b")).distinct()
+    pairs = met.join(marked("a_", "a"), "a").join(marked("b_", "b"), "b").filter(_near("a_", "b_", min_percent)).select("a", "b")
+    families = connected_components(pairs)
+
+    # Lists of three or more whose members are not all in one family yet.
+    grouped = together.filter("size > 2").join(families, F.col("set") == F.col("node"), "left").select(
+        "list", "set", F.coalesce("component", "set").alias("component")
+    )
+    mixed = _stored(grouped.join(_of_several_groups(grouped, "list"), "list").join(marks, "set"), "lists-of-several-families")
+    outside = mixed.filter("component != main").select("list", *(F.col(c).alias(f"other_{c}") for c in mixed.columns if c != "list"))
+    across = (F.col("component") != F.col("other_component")) & _near("", "other_", min_percent)
+    further = (
+        mixed.alias("g").join(outside.alias("o"), (F.col("g.list") == F.col("o.list")) & across)
+        .select(F.least("component", "other_component").alias("node"), F.greatest("component", "other_component").alias("component")).distinct()
+    )
+    return connected_components(families.union(further))
 
 
 def near_duplicate_groups(documents: DataFrame, size: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -280,38 +309,24 @@ def near_duplicate_groups(documents: DataFrame, size: int = SHINGLE_WORDS, min_p
     one, however many documents have them. Rows that share a doc_id, or have
     none, are separate documents; a group without any id has component NULL.
     """
-    all_sets = _stored(sketches(documents, size, min_percent).withColumn("row", F.monotonically_increasing_id()), "sketches")
+    all_sets = _stored(sketches(documents, size, min_percent), "sketches")
     filled = all_sets.filter("n > 0")
-    firsts = _stored(filled.groupBy("digest").agg(F.min("row").alias("row"), F.min("doc_id").alias("first")), "different-sets")
-    sets = filled.join(firsts.select("row"), "row", "left_semi")
-    marks = sets.select("row", "n", "mark_1", "mark_2")
-
-    members = sets.select(F.explode("lists").alias("list"), "row")
-    shared = _stored(members.groupBy("list").agg(F.min("row").alias("a"), F.count(F.lit(1)).alias("size")).filter("size > 1"), "shared-lists")
-    met = members.join(shared, "list").filter("row != a").select("a", F.col("row").alias("b")).distinct()
-    pairs = _stored(_both_ends(met, marks).filter(_near("a_", "b_", min_percent)).select("a", "b"), "pairs")
-    links = _confirmed(pairs, sets, documents, size, min_percent).checkpoint()
+    lowest = (F.min(c).alias(c) for c in ("n", "mark_1", "mark_2", "text_hash"))
+    sets = _stored(filled.groupBy("set").agg(F.min("doc_id").alias("first"), *lowest), "different-sets")
+
+    families = _families(filled, sets, min_percent).select(F.col("node").alias("set"), F.col("component").alias("family"))
+    families = families.join(sets.select("set", "n", "text_hash"), "set")
+    blocks = families.groupBy("family").agg(F.ceil(F.sum(F.col("n") + SET_SIZE) / BLOCK_SIZE).alias("blocks"))
+    families = _stored(families.join(blocks, "family"), "families")
+    texts = _stored(_texts(families, documents), "texts-of-families")
+    links = _links_inside_blocks(families, texts, size, min_percent).checkpoint()
     groups = connected_components(links)
+    large = families.filter("blocks > 1")
+    if not large.isEmpty():
+        split = large.join(groups, F.col("set") == F.col("node"), "left").select("set", "family", "n", F.coalesce("component", "set").alias("component"))
+        groups = connected_components(links.union(_links_across_blocks(_stored(split, "large-families"), texts, size, min_percent)))
 
-    # Lists of three or more whose members are not all in one family yet.
-    families = connected_components(pairs)
-    grouped = members.join(shared.filter("size > 2").select("list"), "list", "left_semi").join(families, F.col("row") == F.col("node"), "left").select(
-        "list", "row", F.coalesce("component", "row").alias("component")
-    )
-    mixed = _stored(grouped.join(_of_several_groups(grouped, "list"), "list").join(marks, "row"), "lists-of-several-families")
-    outside = mixed.filter("component != main").select("list", *(F.col(c).alias(f"other_{c}") for c in mixed.columns if c != "list"))
-    across = (F.col("component") != F.col("other_component")) & _near("", "other_", min_percent)
-    further = (
-        mixed.alias("g").join(outside.alias("o"), (F.col("g.list") == F.col("o.list")) & across)
-        .select(F.least("component", "other_component").alias("node"), F.greatest("component", "other_component").alias("component")).distinct()
-    )
-    families = connected_components(families.union(further)).select(F.col("node").alias("row"), F.col("component").alias("family"))
-    split = families.join(groups, F.col("row") == F.col("node"), "left").select("row", "family", F.coalesce("component", "row").alias("component"))
-    more = _links_in_families(split, sets, documents, size, min_percent)
-    groups = connected_components(links.union(more))
-
-    named = firsts.join(groups, F.col("row") == F.col("node"), "left").select("digest", "first", F.coalesce("component", "row").alias("component"))
-    lowest = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    found = named.join(lowest, "component").select("digest", "component_id")
+    named = sets.join(groups, F.col("set") == F.col("node"), "left").select("set", "first", F.coalesce("component", "set").alias("component"))
+    found = named.join(named.groupBy("component").agg(F.min("first").alias("component_id")), "component").select("set", "component_id")
     alone = all_sets.filter("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id"))
-    return filled.select("doc_id", "n", "digest").join(found, "digest").select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(alone)
+    return filled.select("doc_id", "n", "set").join(found, "set").select("doc_id", F.col("n").alias("n_shingles"), "component_id").union(alone)

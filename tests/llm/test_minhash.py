@@ -1,5 +1,6 @@
 """Near duplicates by word pairs against a comparison of all sets, on made-up texts."""
 
+import os
 import random
 
 import numpy as np
@@ -112,3 +113,18 @@ def test_an_empty_table_gives_no_rows(spark):
 @pytest.mark.parametrize("text", [None, "", " \t"])
 def test_texts_without_words_have_no_shingles(text):
     assert len(minhash.shingle_hashes(text)) == 0 and len(minhash.list_names(minhash.shingle_hashes(text))) == 0
+
+
+def test_texts_without_near_copies_are_stored_in_little_room(spark, monkeypatch):
+    texts = [" ".join(f"{rng.choice(COMMON)}{rng.randrange(40)}" for _ in range(400)) for _ in range(300)]
+    stored, store = [], minhash._stored
+
+    def weighed(rows, name):
+        table = store(rows, name)
+        stored.extend(os.path.getsize(f.removeprefix("file://")) for f in table.inputFiles())
+        return table
+
+    monkeypatch.setattr(minhash, "_stored", weighed)
+    rows = list(enumerate(texts + [texts[0] + " tail"]))
+    assert found(spark, rows) == plain_groups(rows)
+    assert sum(stored) < 0.6 * sum(map(len, texts)), stored
